@@ -18,14 +18,19 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, or an error if none is set."""
+    """The shared folder for job outputs.
+
+    This is the session's checkpoint folder (``spark.checkpoint.dir``); without one, the
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on shared
+    storage for managed tables.
+    """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their outputs"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not base:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
     return base.rstrip("/")
 
 
@@ -47,3 +52,16 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = side.count()
     return F.broadcast(side) if n <= max_rows else side
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for a scan that has fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and pass through unchanged.  An input with fewer
+    splits than cores is at most a few splits in size, so the round-robin repartition
+    that lets per-row parsing use all cores is cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
