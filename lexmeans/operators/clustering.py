@@ -21,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,15 +154,6 @@ class KMeansRun:
     final: dict = field(default_factory=dict)
 
 
-def _set_rows(current: dict, previous: dict | None, groups) -> list[tuple]:
-    rows = []
-    for g in groups:
-        cents = sorted(current[g].items())
-        prev = sorted(previous[g].items()) if previous is not None and g in previous else None
-        rows.append((g, cents, prev))
-    return rows
-
-
 def run_kmeans(
     points: DataFrame,
     seeds: DataFrame | dict,
@@ -177,8 +170,9 @@ def run_kmeans(
     ``points`` has ``group`` and ``features``; ``seeds`` is a centroid table or a dict
     ``{group: {cluster_id: vector}}``.  ``iterations`` and ``start_iteration`` may be
     per-group dicts.  Each iteration is one Spark job over the persisted points: the
-    current centroids are broadcast as data, the aggregate returns k rows per group, and
-    a fresh plan is built for the next iteration, so lineage never grows.  Only
+    current centroids travel with the task as data, each task assigns its points with
+    vectorized numpy and emits partial sums, the merged aggregate returns k rows per
+    group, and a fresh plan is built for the next iteration, so lineage never grows.  Only
     centroids, counts and errors reach the driver, never points.
 
     With ``until_stable`` a group stops after the first iteration (from the second on)
@@ -207,13 +201,6 @@ def run_kmeans(
         result.iterations[g] = 0
     previous: dict | None = None
     frozen: dict = {}  # group -> (centroids with members, sse) at its fixed point
-    set_schema = T.StructType(
-        [
-            T.StructField(group, group_type),
-            T.StructField("centroids", CENTROID_ARRAY),
-            T.StructField("previous", CENTROID_ARRAY),
-        ]
-    )
     cached = points.select(group, "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         round_no = 0
@@ -224,41 +211,15 @@ def run_kmeans(
             sse: dict = {}
             if computing:
                 dims = max(len(v) for g in computing for v in current[g].values())
-                n_cents = sum(len(current[g]) for g in computing)
-                sets = spark.createDataFrame(_set_rows(current, previous, computing), set_schema)
-                attached = attach_centroid_sets(cached, sets, group, n_cents)
-                best = nearest_centroid(F.col("features"), F.col("centroids"))
-                cols = [group, "features", best.alias("best")]
-                if until_stable:
-                    cols.append(
-                        F.when(
-                            F.col("previous").isNotNull(),
-                            nearest_centroid(F.col("features"), F.col("previous"))["cluster_id"],
-                        ).alias("prev_id")
-                    )
-                assigned = attached.select(*cols)
-                aggs = [
-                    F.count(F.lit(1)).alias("n"),
-                    F.sum(F.col("best.distance") * F.col("best.distance")).alias("sse"),
-                    *[s.alias(f"_s{i}") for i, s in enumerate(coordinate_sums("features", dims))],
-                ]
-                if until_stable:
-                    aggs.append(
-                        F.count(
-                            F.when(
-                                F.col("prev_id").isNotNull() & (F.col("prev_id") != F.col("best.cluster_id")), 1
-                            )
-                        ).alias("moved")
-                    )
-                stats = assigned.groupBy(group, F.col("best.cluster_id").alias("cluster_id")).agg(*aggs)
-                for r in stats.collect():
+                cur = {g: current[g] for g in computing}
+                prev = {g: previous[g] for g in computing if g in previous} if until_stable and previous else None
+                for r in iteration_stats(cached, group, cur, prev, dims):
                     g, cid, n = r[group], int(r["cluster_id"]), int(r["n"])
                     d = len(current[g][cid])
                     vec = [r[f"_s{i}"] / n for i in range(d)]
                     updates.setdefault(g, {})[cid] = (vec, n)
                     sse[g] = sse.get(g, 0.0) + (r["sse"] or 0.0)
-                    if until_stable:
-                        changed[g] = changed.get(g, 0) + int(r["moved"])
+                    changed[g] = changed.get(g, 0) + int(r["moved"])
             completed: dict = {}
             for g in sorted(active):
                 it = first.get(g, 0) + round_no
@@ -294,6 +255,109 @@ def run_kmeans(
     return result
 
 
+# ----------------------------------------------------------------------------- vectorized step
+
+
+def nearest_ids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centroid for each row of ``points`` and its distance.
+
+    Squared differences are added coordinate by coordinate, in the same order as the
+    column expression, so distances are bit-identical to :func:`nearest_centroid`;
+    ``argmin`` keeps the first minimum, i.e. the lowest id when ids are sorted.
+    """
+    acc = np.zeros((points.shape[0], centroids.shape[0]))
+    for i in range(centroids.shape[1]):
+        diff = points[:, i : i + 1] - centroids[None, :, i]
+        acc += diff * diff
+    dist = np.sqrt(acc)
+    idx = np.argmin(dist, axis=1)
+    return idx, dist[np.arange(points.shape[0]), idx]
+
+
+def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
+    """A ``mapInPandas`` function: per task, partial counts, sums and errors per cluster.
+
+    Each task emits at most k rows per group, so the shuffle that merges them is tiny.
+    """
+    tables = {
+        g: (np.array(sorted(c), dtype=np.int64), np.array([c[k] for k in sorted(c)], dtype=np.float64))
+        for g, c in current.items()
+    }
+    prev_tables = None
+    if previous is not None:
+        prev_tables = {
+            g: (np.array(sorted(c), dtype=np.int64), np.array([c[k] for k in sorted(c)], dtype=np.float64))
+            for g, c in previous.items()
+            if c
+        }
+
+    def run(batches):
+        for pdf in batches:
+            frames = []
+            for g, part in pdf.groupby(group, sort=False):
+                if g not in tables:
+                    continue
+                ids, cents = tables[g]
+                pts = np.stack(part["features"].to_numpy())
+                idx, dist = nearest_ids(pts, cents)
+                k = len(ids)
+                n = np.bincount(idx, minlength=k)
+                sse = np.bincount(idx, weights=dist * dist, minlength=k)
+                sums = np.zeros((k, dims))
+                for i in range(pts.shape[1]):
+                    sums[:, i] = np.bincount(idx, weights=pts[:, i], minlength=k)
+                moved = np.zeros(k, dtype=np.int64)
+                if prev_tables is not None and g in prev_tables:
+                    pids, pcents = prev_tables[g]
+                    pidx, _ = nearest_ids(pts, pcents)
+                    moved = np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
+                keep = n > 0
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            group: g,
+                            "cluster_id": ids[keep].astype(np.int32),
+                            "n": n[keep].astype(np.int64),
+                            "sse": sse[keep],
+                            "moved": moved[keep],
+                            "sums": list(sums[keep]),
+                        }
+                    )
+                )
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    return run
+
+
+def iteration_stats(
+    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int
+) -> list:
+    """Counts, coordinate sums, squared error and moved points per (group, cluster).
+
+    Assignment runs in vectorized numpy inside each task over Arrow batches; the partial
+    rows are merged with a Spark aggregation.  Returns the collected rows (k per group).
+    """
+    schema = T.StructType(
+        [
+            T.StructField(group, points.schema[group].dataType),
+            T.StructField("cluster_id", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("sse", T.DoubleType()),
+            T.StructField("moved", T.LongType()),
+            T.StructField("sums", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    partial = points.mapInPandas(_partial_stats(group, current, previous, dims), schema)
+    merged = partial.groupBy(group, "cluster_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("sse").alias("sse"),
+        F.sum("moved").alias("moved"),
+        *[s.alias(f"_s{i}") for i, s in enumerate(coordinate_sums("sums", dims))],
+    )
+    return merged.collect()
+
+
 def history_frame(spark, run: KMeansRun, group: str = "dataset") -> DataFrame:
     schema = T.StructType(
         [
