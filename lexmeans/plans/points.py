@@ -16,6 +16,7 @@ from lexmeans.functions.vectors import (
     VECTOR_STATUS_OK,
     VECTOR_STATUS_WRONG_DIMENSION,
     coordinate_sums,
+    parse_vector_column,
 )
 from lexmeans.operators import clustering as K
 from lexmeans.session import new_output_dir
@@ -252,3 +253,41 @@ def cluster_profile(spark: SparkSession, tables_dir: str, iterations: int = 10)
         F.avg("distance").alias("mean_distance"),
         F.max("distance").alias("max_distance"),
     )
+
+
+def kmeans_random_seeds(
+    spark: SparkSession, tables_dir: str, k: int = 8, iterations: int = 10, seed: int = 42
+) -> DataFrame:
+    """K-means without seed files: ``dataset, cluster_id, centroid, members``.
+
+    A data set's dimension is the most common length of its well-formed lines.  The
+    starting centroids are ``k`` distinct points chosen pseudo-randomly but
+    reproducibly: the points with the smallest ``xxhash64(features, seed)``.  The
+    ``row_number`` filter keeps at most ``k`` candidates per task before the shuffle.
+    """
+    raw = V.point_lines(spark, tables_dir).select("point_line_id", GROUP, "value")
+    parsed = parse_vector_column(raw, "value", ["point_line_id", GROUP]).where(
+        F.col("status") == VECTOR_STATUS_OK
+    )
+    lengths = parsed.groupBy(GROUP, F.size("features").alias("dims")).count()
+    mode = Window.partitionBy(GROUP).orderBy(F.desc("count"), F.asc("dims"))
+    dims = lengths.withColumn("r", F.row_number().over(mode)).where("r = 1").select(GROUP, "dims")
+    points = parsed.join(F.broadcast(dims), GROUP).where(F.size("features") == F.col("dims")).select(
+        "point_line_id", GROUP, "features"
+    )
+    order = Window.partitionBy(GROUP).orderBy(F.xxhash64("features", F.lit(seed)), "features")
+    starts = (
+        points.select(GROUP, "features")
+        .distinct()
+        .withColumn("cluster_id", F.row_number().over(order).cast("int"))
+        .where(F.col("cluster_id") <= k)
+        .select(GROUP, "cluster_id", F.col("features").alias("centroid"))
+    )
+    run = K.run_kmeans(points, starts, iterations, GROUP)
+    history = K.history_frame(spark, run, GROUP)
+    last = Window.partitionBy(GROUP)
+    return (
+        history.withColumn("last", F.max("iteration").over(last))
+        .where(F.col("iteration") == F.col("last"))
+        .select(GROUP, "cluster_id", "centroid", "members")
+    )
