@@ -202,6 +202,7 @@ def run_kmeans(
     previous: dict | None = None
     frozen: dict = {}  # group -> (centroids with members, sse) at its fixed point
     cached = points.select(group, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    n_partitions = cached.rdd.getNumPartitions()
     try:
         round_no = 0
         while active:
@@ -213,10 +214,10 @@ def run_kmeans(
                 dims = max(len(v) for g in computing for v in current[g].values())
                 cur = {g: current[g] for g in computing}
                 prev = {g: previous[g] for g in computing if g in previous} if until_stable and previous else None
-                for r in iteration_stats(cached, group, cur, prev, dims):
+                for r in iteration_stats(cached, group, cur, prev, dims, n_partitions):
                     g, cid, n = r[group], int(r["cluster_id"]), int(r["n"])
                     d = len(current[g][cid])
-                    vec = [r[f"_s{i}"] / n for i in range(d)]
+                    vec = [r["sums"][i] / n for i in range(d)]
                     updates.setdefault(g, {})[cid] = (vec, n)
                     sse[g] = sse.get(g, 0.0) + (r["sse"] or 0.0)
                     changed[g] = changed.get(g, 0) + int(r["moved"])
@@ -330,13 +331,21 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
     return run
 
 
+# Largest number of per-task partial rows (tasks x centroids) merged on the driver instead
+# of by a Spark aggregation.
+DRIVER_MERGE_LIMIT = 200_000
+
+
 def iteration_stats(
-    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int
-) -> list:
+    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int, n_partitions: int | None = None
+) -> list[dict]:
     """Counts, coordinate sums, squared error and moved points per (group, cluster).
 
-    Assignment runs in vectorized numpy inside each task over Arrow batches; the partial
-    rows are merged with a Spark aggregation.  Returns the collected rows (k per group).
+    Assignment runs in vectorized numpy inside each task over Arrow batches and each task
+    emits at most one row per centroid.  When tasks x centroids is within
+    ``DRIVER_MERGE_LIMIT`` the partial rows are collected and added up directly (one
+    stage); otherwise a Spark aggregation merges them first.  Returns one dict per
+    non-empty cluster: ``group, cluster_id, n, sse, moved, sums``.
     """
     schema = T.StructType(
         [
@@ -349,13 +358,34 @@ def iteration_stats(
         ]
     )
     partial = points.mapInPandas(_partial_stats(group, current, previous, dims), schema)
-    merged = partial.groupBy(group, "cluster_id").agg(
+    n_centroids = sum(len(c) for c in current.values())
+    if n_partitions is not None and n_partitions * n_centroids <= DRIVER_MERGE_LIMIT:
+        merged: dict = {}
+        for r in partial.collect():
+            key = (r[group], r["cluster_id"])
+            acc = merged.get(key)
+            if acc is None:
+                merged[key] = {
+                    group: r[group], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"],
+                    "moved": r["moved"], "sums": np.array(r["sums"], dtype=np.float64),
+                }
+            else:
+                acc["n"] += r["n"]
+                acc["sse"] += r["sse"]
+                acc["moved"] += r["moved"]
+                acc["sums"] += np.array(r["sums"], dtype=np.float64)
+        return [dict(v, sums=v["sums"].tolist()) for v in merged.values()]
+    agg = partial.groupBy(group, "cluster_id").agg(
         F.sum("n").alias("n"),
         F.sum("sse").alias("sse"),
         F.sum("moved").alias("moved"),
         *[s.alias(f"_s{i}") for i, s in enumerate(coordinate_sums("sums", dims))],
     )
-    return merged.collect()
+    return [
+        {group: r[group], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"], "moved": r["moved"],
+         "sums": [r[f"_s{i}"] for i in range(dims)]}
+        for r in agg.collect()
+    ]
 
 
 def history_frame(spark, run: KMeansRun, group: str = "dataset") -> DataFrame:

@@ -7,6 +7,8 @@ finite numbers with that dimension; every line is its own point, repeats include
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -212,10 +214,17 @@ def kmeans_history(
     raw = V.point_lines(spark, tables_dir).select("point_line_id", GROUP, "value")
     V.rejected_points(raw, _dims(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/rejected")
 
-    def save(iteration: int, centroids: dict) -> None:
-        _write_iteration(spark, out, iteration, centroids)
+    # Each iteration is written while the next one is computed; all writes are awaited
+    # (and their errors raised) before the job returns.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        pending = []
+
+        def save(iteration: int, centroids: dict) -> None:
+            pending.append(pool.submit(_write_iteration, spark, out, iteration, centroids))
 
-    run = _run(spark, tables_dir, iterations, on_iteration=save)
+        run = _run(spark, tables_dir, iterations, on_iteration=save)
+        for f in pending:
+            f.result()
     return K.history_frame(spark, run, GROUP)
 
 
