@@ -78,3 +78,10 @@ def sort_counts(counts: DataFrame) -> DataFrame:
         .select("word", "cnt", (F.col("offset") + F.col("n_in_bucket")).cast("long").alias("pos"))
         .orderBy("pos")
     )
+
+
+def top_words(df: DataFrame, text: str = "text", n: int = 20, ties: str = "collapse") -> DataFrame:
+    """Text column to its top ``n`` words in one lazy plan: ``rank, word, cnt``."""
+    from lexmeans.operators.words import word_count
+
+    return top_counts(word_count(df, text), n, ties=ties)
