@@ -119,9 +119,9 @@ def test_centroid_file_round_trip(spark, tmp_path):
 # ----------------------------------------------------------------------------- stored tables
 
 
-@pytest.fixture(scope="module")
-def stored(duck):
-    con = duck("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def stored(request, duck):
+    con = duck(request.param)
     seed_rows = [tuple(r.values()) for r in duck_records(con, "SELECT dataset, file_name, line_no, value FROM seed_lines")]
     point_rows = [tuple(r.values()) for r in duck_records(con, "SELECT point_line_id, dataset, value FROM point_lines")]
     dims = R.dims_of(seed_rows)
@@ -130,11 +130,12 @@ def stored(duck):
         "dims": dims,
         "points": R.points_of(point_rows, dims),
         "rows": point_rows,
+        "scale": request.param,
     }
 
 
 def test_seeds_and_points(spark, stored):
-    d = tables_dir("sf0.01")
+    d = tables_dir(stored["scale"])
     seeds = {(r.dataset, r.cluster_id): r.centroid for r in P.read_seeds(spark, d).collect()}
     assert seeds == {(ds, c): v for ds, cs in stored["seeds"].items() for c, v in cs.items()}
     pts = {r.point_line_id: (r.dataset, r.features) for r in P.read_points(spark, d).collect()}
@@ -150,7 +151,7 @@ def test_seeds_and_points(spark, stored):
 
 
 def test_point_summary(spark, stored):
-    rows = {r.dataset: r for r in P.point_summary(spark, tables_dir("sf0.01")).collect()}
+    rows = {r.dataset: r for r in P.point_summary(spark, tables_dir(stored["scale"])).collect()}
     for ds, r in rows.items():
         vecs = [v for (g, v) in stored["points"].values() if g == ds]
         assert r.points == len(vecs) and r.dims == stored["dims"][ds]
@@ -161,7 +162,7 @@ def test_point_summary(spark, stored):
 
 
 def test_assignment_margin_and_farthest(spark, stored):
-    d = tables_dir("sf0.01")
+    d = tables_dir(stored["scale"])
     got = {r.point_line_id: (r.cluster_id, r.distance) for r in P.assign_clusters(spark, d).collect()}
     assert len(got) == len(stored["points"])
     for pid, (ds, vec) in stored["points"].items():
@@ -193,7 +194,7 @@ def _points_by_dataset(stored):
 
 
 def test_kmeans_matches_brute_force(spark, stored):
-    d = tables_dir("sf0.01")
+    d = tables_dir(stored["scale"])
     hist = {(r.dataset, r.iteration, r.cluster_id): (r.centroid, r.members) for r in P.kmeans_history(spark, d).collect()}
     costs = {(r.dataset, r.iteration): (r.sse, r.clusters) for r in P.kmeans_cost_history(spark, d).collect()}
     final = {(r.dataset, r.cluster_id): r.centroid for r in P.kmeans_final(spark, d, iterations=10).collect()}
@@ -217,7 +218,7 @@ def test_kmeans_matches_brute_force(spark, stored):
 
 
 def test_kmeans_until_stable_and_profile(spark, stored):
-    d = tables_dir("sf0.01")
+    d = tables_dir(stored["scale"])
     rows = P.kmeans_until_stable(spark, d).collect()
     prof = {(r.dataset, r.cluster_id): r for r in P.cluster_profile(spark, d).collect()}
     for ds, vecs in _points_by_dataset(stored).items():
@@ -245,7 +246,7 @@ def test_kmeans_until_stable_and_profile(spark, stored):
 
 
 def test_write_centroids_lines(spark, stored):
-    rows = P.write_centroids(spark, tables_dir("sf0.01")).collect()
+    rows = P.write_centroids(spark, tables_dir(stored["scale"])).collect()
     for r in rows:
         head, body = r.line.split("\t")
         assert int(head) == r.cluster_id and body.endswith(",")

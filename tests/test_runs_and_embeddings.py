@@ -16,9 +16,9 @@ from tests.conftest import tables_dir
 PART = re.compile(r"^runs/[0-9]+/i([0-9]+)/part-[^/]*$")
 
 
-@pytest.fixture(scope="module")
-def saved(duck):
-    con = duck("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def saved(request, duck):
+    con = duck(request.param)
     cents: dict = {}
     for r in duck_records(con, "SELECT run_id, file_path, value FROM centroid_lines"):
         m = PART.match(r["file_path"])
@@ -31,18 +31,18 @@ def saved(duck):
             fields = fields[:-1]
         cents.setdefault((r["run_id"], int(m.group(1))), {})[int(head)] = [float(x) for x in fields]
     runs = {r["run_id"]: r for r in duck_records(con, "SELECT * FROM kmeans_runs")}
-    return cents, runs
+    return cents, runs, request.param
 
 
 def test_read_centroids(spark, saved):
-    cents, _ = saved
-    got = {(r.run_id, r.iteration, r.cluster_id): r.centroid for r in RU.read_centroids(spark, tables_dir("sf0.01")).collect()}
+    cents, _, scale = saved
+    got = {(r.run_id, r.iteration, r.cluster_id): r.centroid for r in RU.read_centroids(spark, tables_dir(scale)).collect()}
     assert got == {(run, it, c): v for (run, it), cs in cents.items() for c, v in cs.items()}
 
 
 def test_drift_and_convergence(spark, saved):
-    cents, _ = saved
-    d = tables_dir("sf0.01")
+    cents, _, scale = saved
+    d = tables_dir(scale)
     drift = {(r.run_id, r.iteration, r.cluster_id): r.moved for r in RU.centroid_drift(spark, d).collect()}
     expected = {}
     for (run, it), cs in cents.items():
@@ -61,8 +61,8 @@ def test_drift_and_convergence(spark, saved):
 
 
 def test_registry_and_dropped(spark, saved, duck):
-    cents, runs = saved
-    d = tables_dir("sf0.01")
+    cents, runs, scale = saved
+    d = tables_dir(scale)
     rows = {r.run_id: r for r in RU.reconcile_run_registry(spark, d).collect()}
     assert rows.keys() == runs.keys()
     for run, reg in runs.items():
@@ -72,7 +72,7 @@ def test_registry_and_dropped(spark, saved, duck):
         r = rows[run]
         assert (r.saved_iterations, r.last_saved, r.complete) == (len(its), last, complete)
         assert r.consistent == (complete == (reg["status"] == "finished"))
-    seed_rows = [tuple(x.values()) for x in duck_records(duck("sf0.01"), "SELECT dataset, file_name, line_no, value FROM seed_lines")]
+    seed_rows = [tuple(x.values()) for x in duck_records(duck(scale), "SELECT dataset, file_name, line_no, value FROM seed_lines")]
     seeds = R.seeds_of(seed_rows)
     dropped = {(r.run_id, r.cluster_id): r.last_seen for r in RU.dropped_clusters(spark, d).collect()}
     expected = {}
@@ -88,9 +88,9 @@ def test_registry_and_dropped(spark, saved, duck):
 
 
 def test_step_from_saved_and_resume(spark, saved, duck):
-    cents, runs = saved
-    d = tables_dir("sf0.01")
-    con = duck("sf0.01")
+    cents, runs, scale = saved
+    d = tables_dir(scale)
+    con = duck(scale)
     seed_rows = [tuple(x.values()) for x in duck_records(con, "SELECT dataset, file_name, line_no, value FROM seed_lines")]
     point_rows = [tuple(x.values()) for x in duck_records(con, "SELECT point_line_id, dataset, value FROM point_lines")]
     pts = R.points_of(point_rows, R.dims_of(seed_rows))
@@ -123,10 +123,10 @@ def test_step_from_saved_and_resume(spark, saved, duck):
             assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(r.centroid, vec))
 
 
-@pytest.fixture(scope="module")
-def vectors(duck):
-    rows = duck_records(duck("sf0.01"), "SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, label FROM embeddings")
-    return {r["vec_id"]: (r["e"], r["label"]) for r in rows}
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def vectors(request, duck):
+    rows = duck_records(duck(request.param), "SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, label FROM embeddings")
+    return request.param, {r["vec_id"]: (r["e"], r["label"]) for r in rows}
 
 
 def _valid(vectors):
@@ -138,7 +138,8 @@ def _valid(vectors):
 
 
 def test_embedding_assign_and_kmeans(spark, vectors):
-    d = tables_dir("sf0.01")
+    scale, vectors = vectors
+    d = tables_dir(scale)
     valid, seeds = _valid(vectors)
     got = {r.vec_id: (r.cluster_id, r.distance) for r in E.embedding_assign(spark, d).collect()}
     assert got.keys() == valid.keys()
@@ -167,7 +168,8 @@ def test_embedding_assign_and_kmeans(spark, vectors):
 
 
 def test_nearest_label_centroid(spark, vectors):
-    rows = {r.vec_id: r for r in E.nearest_label_centroid(spark, tables_dir("sf0.01")).collect()}
+    scale, vectors = vectors
+    rows = {r.vec_id: r for r in E.nearest_label_centroid(spark, tables_dir(scale)).collect()}
     labelled = {i: (v, l) for i, (v, l) in vectors.items()
                 if v is not None and l is not None and all(x is not None and math.isfinite(x) for x in v)}
     lengths = [len(v) for v, _ in labelled.values()]
