@@ -43,19 +43,6 @@ def is_blank_line(value: Column | str) -> Column:
     return strip_trailing_cr(value).rlike("^ *$")
 
 
-def parse_vector(value: Column | str) -> Column:
-    """A struct ``(status, features)``: ``blank``, ``bad_number`` or ``ok`` with the values.
-
-    For a whole table prefer :func:`parse_vector_column`, which evaluates the split once.
-    """
-    fields = vector_fields(value)
-    values = F.transform(fields, _field_value)
-    return F.struct(
-        _status(is_blank_line(value), values).alias("status"),
-        F.when(_status(is_blank_line(value), values) == VECTOR_STATUS_OK, values).alias("features"),
-    )
-
-
 def _field_value(f: Column) -> Column:
     """The finite value of one field, or null if the field is not a number."""
     v = F.when(f.rlike(NUMBER_PATTERN), F.regexp_replace(f, "[dDfF]$", "").try_cast("double"))

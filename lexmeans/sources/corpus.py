@@ -7,7 +7,6 @@ first delivery and shares its ``line_id``.  Every counting job reads each line o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexmeans.functions.text import strip_trailing_cr
 from lexmeans.session import read_table
@@ -33,13 +32,3 @@ def read_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines, "file_name", "line_no", "text").select(
         "line_id", "file_name", "line_no", strip_trailing_cr("text").alias("line")
     )
-
-
-def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per line of the text files under ``paths`` (column ``line``)."""
-    return spark.read.text(paths).withColumnRenamed("value", "line")
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add the path of the file each row was read from (``file_path``)."""
-    return df.withColumn("file_path", F.col("_metadata.file_path"))
