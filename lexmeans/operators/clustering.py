@@ -164,6 +164,7 @@ def run_kmeans(
     until_stable: bool = False,
     stop_at_fixed_point: bool = True,
     on_iteration: Callable[[int, dict], None] | None = None,
+    max_rounds: int | None = None,
 ) -> KMeansRun:
     """Seeded k-means per group for a fixed number of iterations (or until stable).
 
@@ -182,7 +183,8 @@ def run_kmeans(
     result as running on.
 
     ``on_iteration(iteration, {group: {cluster_id: (centroid, members)}})`` is called
-    after each completed iteration, for example to write it out.
+    after each completed iteration, for example to write it out.  ``max_rounds`` stops
+    the loop early (a time box); ``iterations`` in the result tells how far each group got.
     """
     spark = points.sparkSession
     group_type = points.schema[group].dataType
@@ -205,7 +207,7 @@ def run_kmeans(
     n_partitions = cached.rdd.getNumPartitions()
     try:
         round_no = 0
-        while active:
+        while active and (max_rounds is None or round_no < max_rounds):
             computing = sorted(g for g in active if g not in frozen)
             updates: dict = {}
             changed: dict = {}

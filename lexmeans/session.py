@@ -65,3 +65,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob ``pattern`` (empty if none), on any file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path)
+    return [s.getPath().toString() for s in statuses] if statuses else []

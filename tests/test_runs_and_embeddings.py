@@ -186,3 +186,17 @@ def test_nearest_label_centroid(spark, vectors):
     expected = {i: R.nearest(v, means)[0] for i, (v, l) in valid.items() if i % 2 == 1}
     assert {i: r.predicted for i, r in rows.items()} == expected
     assert all(r.correct == (r.predicted == r.label) for r in rows.values())
+
+
+def test_resume_can_itself_be_restarted(spark, tmp_path):
+    d = tables_dir("sf0.01")
+    one_shot = {(r.run_id, r.cluster_id): (r.last_iteration, r.centroid) for r in RU.kmeans_resume(spark, d).collect()}
+    out = str(tmp_path / "resume")
+    RU.kmeans_resume(spark, d, out_dir=out, max_rounds=1).collect()
+    assert not (tmp_path / "resume" / "register").exists()
+    again = {(r.run_id, r.cluster_id): (r.last_iteration, r.centroid) for r in RU.kmeans_resume(spark, d, out_dir=out).collect()}
+    assert again.keys() == one_shot.keys()
+    for k, (it, vec) in one_shot.items():
+        assert again[k][0] == it
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(again[k][1], vec))
+    assert (tmp_path / "resume" / "register").exists()
