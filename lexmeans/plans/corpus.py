@@ -17,6 +17,7 @@ from lexmeans.session import new_output_dir
 from lexmeans.sources.corpus import corpus_lines, distinct_lines
 from lexmeans.sources.corpus import read_lines as corpus_as_lines
 from lexmeans.sources.count_files import good_counts, write_counts
+from lexmeans.sources.vectors import write_lines
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 86_400_000_000
@@ -122,15 +123,14 @@ def write_corpus_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def top_words(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 20) -> DataFrame:
     """The ``n`` highest distinct word counts, one word each: ``rank, word, cnt``.
 
-    The list is written as one ``word<TAB>cnt`` file in ascending count order, and the
-    result is read back from that file.  Counts in the list are distinct, so the rank is
-    recovered from the count alone.
+    The list (at most ``n`` rows, so it is safe to bring to the driver) is written as
+    one ``word<TAB>cnt`` file in ascending count order, from rank n up to rank 1.
     """
     path = out_dir or new_output_dir(spark, "top-words")
-    top = top_counts(corpus_word_counts(spark, tables_dir), n)
-    write_counts(top, path, ascending_count=True)
-    back = _read_back_counts(spark, path)
-    return top_counts(back, n).select("rank", "word", "cnt")
+    top = top_counts(corpus_word_counts(spark, tables_dir), n).collect()
+    ascending = sorted(top, key=lambda r: r["cnt"])
+    write_lines(spark, [(f"{r['word']}\t{r['cnt']}",) for r in ascending], path)
+    return spark.createDataFrame(top, "rank int, word string, cnt bigint")
 
 
 def top_words_rows_ties(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

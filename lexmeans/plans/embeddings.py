@@ -1,7 +1,7 @@
 """Jobs over the shared ``embeddings`` table: seeded k-means, label purity, label centroids.
 
 Vectors are ``embedding`` read as doubles.  A row is valid when its vector is not null,
-every element is finite and its length equals the reference length (the seeds' length
+every element is finite and its length equals the expected length (the seeds' length
 for clustering, the most common length for the label model).  Seeds are the valid rows
 with ``vec_id`` 0 to 9, with ``cluster_id = vec_id + 1``.
 """
