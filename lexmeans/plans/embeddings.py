@@ -119,3 +119,18 @@ def nearest_label_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("cluster_id").alias("predicted"),
         (F.col("cluster_id") == F.col("label")).alias("correct"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+EMBEDDING_ASSIGN_SQL = (
+    "WITH v AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS f FROM embeddings WHERE embedding IS NOT NULL), "
+    "finite AS (SELECT * FROM v WHERE len(list_filter(f, lambda x: x IS NULL OR NOT isfinite(x))) = 0), "
+    "n AS (SELECT arg_min(len(f), vec_id) AS n FROM finite WHERE vec_id BETWEEN 0 AND 9), "
+    "valid AS (SELECT finite.* FROM finite, n WHERE len(f) = n.n), "
+    "seeds AS (SELECT CAST(vec_id + 1 AS INTEGER) AS cluster_id, f AS c FROM valid WHERE vec_id BETWEEN 0 AND 9), "
+    "pairs AS (SELECT valid.vec_id, seeds.cluster_id, sqrt(list_reduce(list_transform(list_zip(valid.f, seeds.c), "
+    "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS distance FROM valid, seeds) "
+    "SELECT vec_id, cluster_id, distance FROM pairs "
+    "QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster_id) = 1"
+)

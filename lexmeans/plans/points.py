@@ -300,3 +300,92 @@ def kmeans_random_seeds(
         .where(F.col("iteration") == F.col("last"))
         .select(GROUP, "cluster_id", "centroid", "members")
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the stored tables that state what the jobs above return.
+# Squared differences are added left to right, as the jobs do, so distances agree exactly.
+
+
+def _parsed_lines_sql(table: str, keep: str) -> str:
+    """CTE ``<table>_parsed``: ``keep, value, blank, vals, ok`` for every line of ``table``."""
+    return (
+        f"{table}_s AS (SELECT {keep}, value, "
+        f"CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS v FROM {table}), "
+        f"{table}_f AS (SELECT *, regexp_full_match(v, ' *') AS blank, "
+        "list_filter(list_transform(CASE WHEN contains(v, ',') THEN string_split(v, ',') "
+        "ELSE regexp_split_to_array(v, ' +') END, lambda x: trim(x, ' ')), lambda x: x <> '') AS fields "
+        f"FROM {table}_s), "
+        f"{table}_parsed AS (SELECT *, list_transform(fields, lambda x: CASE WHEN "
+        "regexp_full_match(x, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?') "
+        "THEN TRY_CAST(regexp_replace(x, '[dDfF]$', '') AS DOUBLE) END) AS vals, "
+        f"len(list_filter(list_transform(fields, lambda x: CASE WHEN "
+        "regexp_full_match(x, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?') "
+        "THEN TRY_CAST(regexp_replace(x, '[dDfF]$', '') AS DOUBLE) END), "
+        "lambda y: y IS NULL OR NOT isfinite(y))) = 0 AS ok "
+        f"FROM {table}_f)"
+    )
+
+
+_SEEDS_CTE = (
+    _parsed_lines_sql("seed_lines", "dataset, file_name, line_no")
+    + ", seeds AS (SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY file_name, line_no) AS INTEGER) "
+    "AS cluster_id, vals AS centroid, len(fields) AS n FROM seed_lines_parsed WHERE NOT blank), "
+    "dims AS (SELECT dataset, n AS dims FROM seeds WHERE cluster_id = 1)"
+)
+
+_POINTS_CTE = (
+    _SEEDS_CTE
+    + ", "
+    + _parsed_lines_sql("point_lines", "point_line_id, dataset")
+    + ", points AS (SELECT p.point_line_id, p.dataset, p.vals AS features FROM point_lines_parsed p "
+    "JOIN dims d ON p.dataset = d.dataset WHERE NOT p.blank AND p.ok AND len(p.vals) = d.dims)"
+)
+
+_DISTANCES_CTE = (
+    _POINTS_CTE
+    + ", pairs AS (SELECT p.point_line_id, p.dataset, p.features, s.cluster_id, "
+    "sqrt(list_reduce(list_transform(list_zip(p.features, s.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2])), "
+    "lambda a, b: a + b)) AS distance FROM points p JOIN seeds s ON p.dataset = s.dataset), "
+    "nearest AS (SELECT * FROM pairs QUALIFY row_number() OVER "
+    "(PARTITION BY point_line_id ORDER BY distance, cluster_id) = 1)"
+)
+
+SEEDS_SQL = "WITH " + _SEEDS_CTE + " SELECT dataset, cluster_id, centroid FROM seeds"
+
+POINTS_SQL = "WITH " + _POINTS_CTE + " SELECT point_line_id, dataset, features FROM points"
+
+REJECTED_POINTS_SQL = (
+    "WITH " + _SEEDS_CTE + ", " + _parsed_lines_sql("point_lines", "point_line_id, dataset")
+    + " SELECT p.point_line_id, p.dataset, p.value, "
+    "CASE WHEN NOT p.ok THEN 'bad_number' ELSE 'wrong_dimension' END AS reason "
+    "FROM point_lines_parsed p LEFT JOIN dims d ON p.dataset = d.dataset "
+    "WHERE NOT p.blank AND (NOT p.ok OR d.dims IS NULL OR len(p.vals) <> d.dims)"
+)
+
+CENTROID_DISTANCES_SQL = (
+    "WITH " + _DISTANCES_CTE + " SELECT point_line_id, dataset, cluster_id, distance FROM pairs"
+)
+
+NEAREST_SEED_SQL = (
+    "WITH " + _DISTANCES_CTE + " SELECT point_line_id, dataset, cluster_id, distance FROM nearest"
+)
+
+CLUSTER_SUMS_SQL = (
+    "WITH " + _DISTANCES_CTE
+    + ", coords AS (SELECT dataset, cluster_id, point_line_id, unnest(features) AS x, "
+    "generate_subscripts(features, 1) AS i FROM nearest), "
+    "sums AS (SELECT dataset, cluster_id, i, sum(x) AS s, count(*) AS n FROM coords GROUP BY ALL) "
+    "SELECT dataset, cluster_id, list(s ORDER BY i) AS total, CAST(max(n) AS BIGINT) AS n "
+    "FROM sums GROUP BY dataset, cluster_id"
+)
+
+ONE_STEP_SQL = (
+    "WITH " + _DISTANCES_CTE
+    + ", coords AS (SELECT dataset, cluster_id, point_line_id, unnest(features) AS x, "
+    "generate_subscripts(features, 1) AS i FROM nearest), "
+    "means AS (SELECT dataset, cluster_id, i, avg(x) AS m, count(*) AS n FROM coords GROUP BY ALL) "
+    "SELECT dataset, cluster_id, list(m ORDER BY i) AS centroid, CAST(max(n) AS BIGINT) AS members "
+    "FROM means GROUP BY dataset, cluster_id"
+)
