@@ -56,26 +56,34 @@ def merge_top_counts(
     return top_counts(merged, n, by, ties)
 
 
-def sort_counts(counts: DataFrame) -> DataFrame:
+def sort_counts(counts: DataFrame, work_dir: str) -> DataFrame:
     """The vocabulary in UTF-8 byte order of ``word`` with its 1-based position ``pos``.
 
-    Positions are computed without a single-partition window: words are bucketed by their
-    first two UTF-8 bytes (at most 65,537 buckets, an order-preserving key), bucket sizes
-    give each bucket's offset, and a window per bucket numbers its words.  The offset
-    table is bounded by the bucket count, so broadcasting it is safe at any scale.
+    Positions are computed without a single-partition window and without trusting any
+    key distribution: the counts are range-partitioned by word (Spark samples the bounds,
+    so partitions are balanced even when many words share a prefix) and sorted within
+    each partition; ``monotonically_increasing_id`` then tags each row with its partition
+    and its index inside it.  That numbered table is written to ``work_dir`` so the tags
+    stay fixed, the per-partition sizes (one row per partition, a bounded broadcast)
+    give each partition's offset, and ``pos`` is offset plus index.
     """
-    bucket = F.substring(F.encode("word", "UTF-8"), 1, 2)
-    keyed = counts.select("word", "cnt", bucket.alias("bucket"))
-    sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    spark = counts.sparkSession
+    tagged = (
+        counts.select("word", "cnt")
+        .repartitionByRange("word")
+        .sortWithinPartitions("word")
+        .withColumn("_tag", F.monotonically_increasing_id())
+    )
+    tagged.write.mode("errorifexists").parquet(work_dir)
+    numbered = spark.read.parquet(work_dir).withColumn("_part", F.shiftrightunsigned("_tag", 33))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "bucket",
-        (F.sum("size").over(Window.orderBy("bucket")) - F.col("size")).alias("offset"),
+        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )
-    within = Window.partitionBy("bucket").orderBy("word")
-    numbered = keyed.withColumn("n_in_bucket", F.row_number().over(within))
+    index = F.col("_tag") - F.shiftleft(F.col("_part"), 33)
     return (
-        numbered.join(F.broadcast(offsets), "bucket")
-        .select("word", "cnt", (F.col("offset") + F.col("n_in_bucket")).cast("long").alias("pos"))
+        numbered.join(F.broadcast(offsets), "_part")
+        .select("word", "cnt", (F.col("_offset") + index + 1).cast("long").alias("pos"))
         .orderBy("pos")
     )
 

@@ -68,9 +68,13 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_word_counts(spark, tables_dir)
 
 
-def sort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vocabulary in UTF-8 byte order with positions: ``word, cnt, pos``."""
-    return sort_vocabulary(corpus_word_counts(spark, tables_dir))
+def sort_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The vocabulary in UTF-8 byte order with positions: ``word, cnt, pos``.
+
+    The numbered vocabulary is written under ``work_dir`` (a new folder in the shared
+    folder by default) so that positions are fixed once computed.
+    """
+    return sort_vocabulary(corpus_word_counts(spark, tables_dir), work_dir or new_output_dir(spark, "vocabulary"))
 
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

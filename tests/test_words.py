@@ -81,10 +81,19 @@ def test_merge_counts_any_split(spark):
     assert {tuple(r) for r in merge_counts(c).collect()} == {("a", 7), ("b", 3)}
 
 
-def test_sort_counts_positions(spark):
+def test_sort_counts_positions(spark, tmp_path):
     words = ["b", "", "A", "é", "ab", "a", "z", "Ω", "zz"]
     c = _counts(spark, [(w, 1) for w in words])
-    got = [(r.word, r.pos) for r in sort_counts(c).collect()]
+    got = [(r.word, r.pos) for r in sort_counts(c, str(tmp_path / "v")).collect()]
+    expected = sorted(words, key=lambda w: w.encode("utf-8"))
+    assert got == [(w, i + 1) for i, w in enumerate(expected)]
+
+
+def test_sort_counts_with_one_crowded_prefix(spark, tmp_path):
+    # Most words share one long prefix; positions must still be exact and dense.
+    words = [f"th{i:05d}" for i in range(3000)] + [f"x{i}" for i in range(50)] + ["", "é"]
+    c = _counts(spark, [(w, 1) for w in words]).repartition(7)
+    got = [(r.word, r.pos) for r in sort_counts(c, str(tmp_path / "v")).collect()]
     expected = sorted(words, key=lambda w: w.encode("utf-8"))
     assert got == [(w, i + 1) for i, w in enumerate(expected)]
 
