@@ -425,3 +425,19 @@ def cost_frame(spark, run: KMeansRun, group: str = "dataset") -> DataFrame:
         ]
     )
     return spark.createDataFrame(run.costs, schema)
+
+
+def kmeans(points: DataFrame, seeds: DataFrame, iterations: int, group: str = "dataset") -> DataFrame:
+    """Final centroids ``(group, cluster_id, centroid)`` after ``iterations`` Lloyd iterations.
+
+    With 0 iterations the seeds are returned unchanged.
+    """
+    return final_frame(points.sparkSession, run_kmeans(points, seeds, iterations, group), group)
+
+
+def kmeans_history(points: DataFrame, seeds: DataFrame, iterations: int, group: str = "dataset") -> DataFrame:
+    """Every iteration's centroids ``(group, iteration, cluster_id, centroid, members)``.
+
+    With 0 iterations the history is empty.
+    """
+    return history_frame(points.sparkSession, run_kmeans(points, seeds, iterations, group), group)

@@ -56,3 +56,8 @@ def word_count(
 def merge_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum partial counts per word (and group)."""
     return counts.groupBy(*by, "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+def word_count_raw(df: DataFrame, text: str = "text", by: Sequence[str] = ()) -> DataFrame:
+    """Word counts of lower-cased text with punctuation kept (no punctuation replacement)."""
+    return word_count(df, text, by, normalized=False)

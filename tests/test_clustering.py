@@ -263,3 +263,13 @@ def test_vectorized_step_equals_column_expressions(spark):
         exp_vec, exp_n = by_expr[(g, cid)]
         assert n == exp_n and all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15) for a, b in zip(vec, exp_vec))
     assert len(run.history) == len(by_expr)
+
+
+def test_kmeans_operators_zero_and_more_iterations(spark):
+    pts = _frame(spark, [("a", i, [x]) for i, x in enumerate([0.0, 2.0, 10.0, 12.0])])
+    cents = _cents(spark, [("a", 1, [0.0]), ("a", 2, [2.0])])
+    assert {r.cluster_id: r.centroid for r in K.kmeans(pts, cents, 0, "g").collect()} == {1: [0.0], 2: [2.0]}
+    assert K.kmeans_history(pts, cents, 0, "g").count() == 0
+    assert {r.cluster_id: r.centroid for r in K.kmeans(pts, cents, 5, "g").collect()} == {1: [1.0], 2: [11.0]}
+    hist = K.kmeans_history(pts, cents, 5, "g")
+    assert hist.count() == 10 and {r.iteration for r in hist.collect()} == set(range(5))

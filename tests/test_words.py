@@ -113,3 +113,10 @@ def test_count_line_parser(spark):
     for i in (5, 6, 7, 8, 12):
         assert got[i][2] == "bad_count", lines[i]
     assert got[11] == ("H i", 7, None)
+
+
+def test_word_count_raw_keeps_punctuation(spark):
+    from lexmeans.operators.words import word_count_raw
+
+    df = spark.createDataFrame([("Don't stop-me_now!",), ("don't",)], "text string")
+    assert {tuple(r) for r in word_count_raw(df).collect()} == {("don't", 2), ("stop-me_now!", 1)}
