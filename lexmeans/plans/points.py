@@ -31,6 +31,16 @@ def _seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.read_seeds(V.seed_lines(spark, tables_dir))
 
 
+def _seed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seeds, read once and held as a small local table (k rows per data set).
+
+    Jobs that join points to seeds use this, so the broadcast side is built from rows
+    already counted instead of re-parsing the seed lines inside every plan.
+    """
+    rows = _seeds(spark, tables_dir).collect()
+    return spark.createDataFrame(rows, f"{GROUP} string, cluster_id int, centroid array<double>")
+
+
 def _dims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.seed_dimensions(V.seed_lines(spark, tables_dir))
 
@@ -112,21 +122,21 @@ def point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centroid_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance of every point to every seed of its data set: ``point_line_id, dataset, cluster_id, distance``."""
-    return K.centroid_distances(_points(spark, tables_dir), _seeds(spark, tables_dir), GROUP).select(
+    return K.centroid_distances(_points(spark, tables_dir), _seed_table(spark, tables_dir), GROUP).select(
         "point_line_id", GROUP, "cluster_id", "distance"
     )
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest seed of every point: ``point_line_id, dataset, cluster_id, distance``."""
-    return K.assign_clusters(_points(spark, tables_dir), _seeds(spark, tables_dir), GROUP).select(
+    return K.assign_clusters(_points(spark, tables_dir), _seed_table(spark, tables_dir), GROUP).select(
         "point_line_id", GROUP, "cluster_id", "distance"
     )
 
 
 def nearest_centroid_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest and second-nearest seed distances: ``point_line_id, dataset, cluster_id, nearest, second, margin``."""
-    two = K.nearest_two(_points(spark, tables_dir), _seeds(spark, tables_dir), GROUP)
+    two = K.nearest_two(_points(spark, tables_dir), _seed_table(spark, tables_dir), GROUP)
     return two.select(
         "point_line_id", GROUP, "cluster_id", "nearest", "second",
         (F.col("second") - F.col("nearest")).alias("margin"),
@@ -139,7 +149,7 @@ def farthest_points(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     The ``row_number`` filter lets Spark keep ``n`` rows per cluster in each task
     before the shuffle, so a large cluster costs n rows per task.
     """
-    assigned = K.assign_clusters(_points(spark, tables_dir), _seeds(spark, tables_dir), GROUP)
+    assigned = K.assign_clusters(_points(spark, tables_dir), _seed_table(spark, tables_dir), GROUP)
     w = Window.partitionBy(GROUP, "cluster_id").orderBy(F.desc("distance"), F.asc("point_line_id"))
     ranked = assigned.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(GROUP, "cluster_id", F.col("rank").cast("int"), "point_line_id", "distance")
@@ -147,14 +157,14 @@ def farthest_points(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 def cluster_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Element-wise sum and count per seed cluster: ``dataset, cluster_id, total, n``."""
-    seeds = _seeds(spark, tables_dir)
+    seeds = _seed_table(spark, tables_dir)
     assigned = K.assign_clusters(_points(spark, tables_dir), seeds, GROUP)
     return K.cluster_sums(assigned, GROUP, K.max_dimension(seeds, "centroid"))
 
 
 def kmeans_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One update from the seeds: ``dataset, cluster_id, centroid, members``."""
-    seeds = _seeds(spark, tables_dir)
+    seeds = _seed_table(spark, tables_dir)
     assigned = K.assign_clusters(_points(spark, tables_dir), seeds, GROUP)
     return K.update_centroids(assigned, GROUP, K.max_dimension(seeds, "centroid"))
 
