@@ -273,3 +273,26 @@ def test_kmeans_operators_zero_and_more_iterations(spark):
     assert {r.cluster_id: r.centroid for r in K.kmeans(pts, cents, 5, "g").collect()} == {1: [1.0], 2: [11.0]}
     hist = K.kmeans_history(pts, cents, 5, "g")
     assert hist.count() == 10 and {r.iteration for r in hist.collect()} == set(range(5))
+
+
+def test_kmeans_random_seeds_properties(spark, duck):
+    d = tables_dir("sf0.01")
+    rows = P.kmeans_random_seeds(spark, d, k=5, iterations=4).collect()
+    point_rows = [tuple(r.values()) for r in duck_records(duck("sf0.01"), "SELECT point_line_id, dataset, value FROM point_lines")]
+    by_ds: dict = {}
+    for pid, ds, value in point_rows:
+        status, vec = R.parse_line(value)
+        if status == "ok":
+            by_ds.setdefault(ds, []).append(vec)
+    for ds, vecs in by_ds.items():
+        lengths = [len(v) for v in vecs]
+        dims = max(set(lengths), key=lambda n: (lengths.count(n), -n))
+        valid = [v for v in vecs if len(v) == dims]
+        mine = [r for r in rows if r.dataset == ds]
+        assert 0 < len(mine) <= 5 and all(1 <= r.cluster_id <= 5 for r in mine)
+        assert sum(r.members for r in mine) == len(valid)
+        assert all(len(r.centroid) == dims for r in mine)
+        # Ids never change: one more Lloyd step can only keep or drop them.
+        cents = {r.cluster_id: r.centroid for r in mine}
+        (_, nxt, _), = R.lloyd(valid, cents, 1)
+        assert set(nxt) <= set(cents)
