@@ -444,3 +444,21 @@ NORMALIZED_LINES_SQL = (
     + _LOWER_SQL.format(t="text")
     + f", {_PUNCT_SQL}, ' ', 'g') AS text FROM corpus_lines"
 )
+
+HOURLY_WORD_COUNT_SQL = (
+    "WITH lines AS (SELECT DISTINCT line_id, text, "
+    "to_timestamp(floor(epoch_us(written_at) / 3600000000) * 3600) AS window_start FROM corpus_lines), "
+    + _words_sql("window_start")
+    + " SELECT window_start, word, CAST(count(*) AS BIGINT) AS cnt FROM words GROUP BY window_start, word"
+)
+
+TOKENS_SQL = (
+    "WITH lines AS (SELECT DISTINCT line_id, text FROM corpus_lines), "
+    "pieces AS (SELECT line_id, regexp_extract_all(regexp_replace("
+    + _LOWER_SQL.format(t="text")
+    + f", {_PUNCT_SQL}, ' ', 'g'), '[^ \\t\\n\\r\\f]+') AS p FROM lines) "
+    f"SELECT line_id, CAST(generate_subscripts(p, 1) AS INTEGER) AS token_no, trim(unnest(p), {_CONTROL_SQL}) AS word "
+    "FROM pieces"
+)
+
+STORED_LINES_SQL = "SELECT DISTINCT * FROM corpus_lines"

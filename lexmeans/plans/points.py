@@ -399,3 +399,18 @@ ONE_STEP_SQL = (
     "SELECT dataset, cluster_id, list(m ORDER BY i) AS centroid, CAST(max(n) AS BIGINT) AS members "
     "FROM means GROUP BY dataset, cluster_id"
 )
+
+NEAREST_MARGIN_SQL = (
+    "WITH " + _DISTANCES_CTE
+    + ", ranked AS (SELECT *, row_number() OVER (PARTITION BY point_line_id ORDER BY distance, cluster_id) AS r "
+    "FROM pairs) SELECT a.point_line_id, a.dataset, a.cluster_id, a.distance AS nearest, b.distance AS second, "
+    "b.distance - a.distance AS margin FROM ranked a LEFT JOIN ranked b "
+    "ON a.point_line_id = b.point_line_id AND b.r = 2 WHERE a.r = 1"
+)
+
+FARTHEST_POINTS_SQL = (
+    "WITH " + _DISTANCES_CTE
+    + " SELECT dataset, cluster_id, CAST(row_number() OVER (PARTITION BY dataset, cluster_id "
+    "ORDER BY distance DESC, point_line_id) AS INTEGER) AS rank, point_line_id, distance FROM nearest "
+    "QUALIFY rank <= 10"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexmeans.operators.ranking import merge_top_counts as merge_candidates
 from lexmeans.operators.ranking import top_counts as rank_counts
-from lexmeans.plans.corpus import corpus_word_counts
+from lexmeans.plans.corpus import WORD_COUNT_SQL, corpus_word_counts
 from lexmeans.session import new_output_dir, read_table
 from lexmeans.sources.count_files import bad_counts, good_counts, parse_counts
 
@@ -162,3 +162,12 @@ DAY_TOP_COUNTS_SQL = (
     "CAST(cnt AS BIGINT) AS cnt FROM (SELECT day, cnt, max(word) AS word FROM counts GROUP BY day, cnt) "
     "QUALIFY rank <= 20"
 )
+
+NEW_TOTALS_SQL = (
+    _PARSED_SQL
+    + ", old AS (SELECT word, sum(cnt) AS old_cnt FROM parsed WHERE reason IS NULL GROUP BY word), "
+    "added AS (SELECT word, cnt AS added FROM (" + WORD_COUNT_SQL + ")) "
+    "SELECT coalesce(o.word, a.word) AS word, CAST(coalesce(old_cnt, 0) AS BIGINT) AS old_cnt, "
+    "CAST(coalesce(added, 0) AS BIGINT) AS added, CAST(coalesce(old_cnt, 0) + coalesce(added, 0) AS BIGINT) AS cnt "
+    "FROM old o FULL OUTER JOIN added a ON o.word = a.word"
+)

@@ -82,3 +82,22 @@ def test_approx_distinct_words_within_tolerance(spark, duck):
     assert est.keys() == exact.keys()
     for f, n in exact.items():
         assert abs(est[f] - n) <= 0.05 * n, (f, est[f], n)
+
+
+MORE = [
+    (C.hourly_word_count, C.HOURLY_WORD_COUNT_SQL, ["window_start", "word"]),
+    (C.tokenize_lines, C.TOKENS_SQL, ["line_id", "token_no"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, duck, scale, job, sql, key):
+    assert_same_rows(spark_records(job(spark, tables_dir(scale))), duck_records(duck(scale), sql), key)
+
+
+def test_upsert_matches_sql(spark, duck):
+    from lexmeans.plans import tallies as T
+
+    actual = spark_records(T.upsert_word_totals(spark, tables_dir("sf0.01")))
+    assert_same_rows(actual, duck_records(duck("sf0.01"), T.NEW_TOTALS_SQL), ["word"])

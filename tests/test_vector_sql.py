@@ -31,3 +31,19 @@ def test_job_matches_sql(spark, duck, scale, job, sql, key):
     actual = spark_records(job(spark, tables_dir(scale)))
     expected = duck_records(duck(scale), sql)
     assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
+
+
+MORE = [
+    (P.nearest_centroid_margin, P.NEAREST_MARGIN_SQL, ["point_line_id"]),
+    (P.farthest_points, P.FARTHEST_POINTS_SQL, ["dataset", "cluster_id", "rank"]),
+    (RU.converged_runs, RU.CONVERGED_RUNS_SQL, ["run_id"]),
+    (RU.dropped_clusters, RU.DROPPED_CLUSTERS_SQL, ["run_id", "cluster_id"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, duck, scale, job, sql, key):
+    actual = spark_records(job(spark, tables_dir(scale)))
+    expected = duck_records(duck(scale), sql)
+    assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
