@@ -134,3 +134,18 @@ EMBEDDING_ASSIGN_SQL = (
     "SELECT vec_id, cluster_id, distance FROM pairs "
     "QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster_id) = 1"
 )
+
+LABEL_MEAN_PREDICTIONS_SQL = (
+    "WITH v AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS f FROM embeddings "
+    "WHERE embedding IS NOT NULL AND label IS NOT NULL), "
+    "finite AS (SELECT * FROM v WHERE len(list_filter(f, lambda x: x IS NULL OR NOT isfinite(x))) = 0), "
+    "common AS (SELECT len(f) AS n FROM finite GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), "
+    "valid AS (SELECT finite.* FROM finite, common WHERE len(f) = common.n), "
+    "coords AS (SELECT label, unnest(f) AS x, generate_subscripts(f, 1) AS i FROM valid WHERE vec_id % 2 = 0), "
+    "means AS (SELECT label, list(m ORDER BY i) AS c FROM (SELECT label, i, avg(x) AS m FROM coords GROUP BY ALL) "
+    "GROUP BY label), "
+    "pairs AS (SELECT t.vec_id, t.label, m.label AS predicted, sqrt(list_reduce(list_transform(list_zip(t.f, m.c), "
+    "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS d FROM valid t, means m WHERE t.vec_id % 2 = 1) "
+    "SELECT vec_id, label, predicted, predicted = label AS correct FROM pairs "
+    "QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY d, predicted) = 1"
+)

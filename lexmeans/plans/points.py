@@ -414,3 +414,18 @@ FARTHEST_POINTS_SQL = (
     "ORDER BY distance DESC, point_line_id) AS INTEGER) AS rank, point_line_id, distance FROM nearest "
     "QUALIFY rank <= 10"
 )
+
+POINT_SUMMARY_SQL = (
+    "WITH " + _SEEDS_CTE + ", " + _parsed_lines_sql("point_lines", "point_line_id, dataset")
+    + ", lines AS (SELECT p.*, d.dims, CASE WHEN p.blank THEN 'blank' WHEN p.ok AND len(p.vals) = d.dims THEN 'ok' "
+    "ELSE 'bad' END AS status FROM point_lines_parsed p LEFT JOIN dims d ON p.dataset = d.dataset), "
+    "coords AS (SELECT dataset, unnest(vals) AS x, generate_subscripts(vals, 1) AS i FROM lines WHERE status = 'ok'), "
+    "means AS (SELECT dataset, list(m ORDER BY i) AS mean FROM (SELECT dataset, i, avg(x) AS m FROM coords GROUP BY ALL) "
+    "GROUP BY dataset) "
+    "SELECT l.dataset, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE status = 'blank') AS BIGINT) AS blank, "
+    "CAST(count(*) FILTER (WHERE status = 'bad') AS BIGINT) AS malformed, "
+    "CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS points, "
+    "CAST(count(DISTINCT CASE WHEN status = 'ok' THEN vals END) AS BIGINT) AS distinct_points, "
+    "CAST(any_value(l.dims) AS INTEGER) AS dims, any_value(m.mean) AS mean "
+    "FROM lines l LEFT JOIN means m ON l.dataset = m.dataset GROUP BY l.dataset"
+)

@@ -47,3 +47,19 @@ def test_more_jobs_match_sql(spark, duck, scale, job, sql, key):
     actual = spark_records(job(spark, tables_dir(scale)))
     expected = duck_records(duck(scale), sql)
     assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
+
+
+LAST = [
+    (RU.kmeans_step_from_saved, RU.STEP_FROM_SAVED_SQL, ["run_id", "cluster_id"]),
+    (RU.assign_to_saved_centroids, RU.SCORED_WITH_LATEST_MODEL_SQL, ["point_line_id"]),
+    (E.nearest_label_centroid, E.LABEL_MEAN_PREDICTIONS_SQL, ["vec_id"]),
+    (P.point_summary, P.POINT_SUMMARY_SQL, ["dataset"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", LAST, ids=[c[0].__name__ for c in LAST])
+def test_last_jobs_match_sql(spark, duck, scale, job, sql, key):
+    actual = spark_records(job(spark, tables_dir(scale)))
+    expected = duck_records(duck(scale), sql)
+    assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
