@@ -59,11 +59,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs arrive in many splits and pass through unchanged.  An input with fewer
     splits than cores is at most a few splits in size, so the round-robin repartition
-    that lets per-row parsing use all cores is cheap.
+    that lets per-row parsing use all cores is cheap.  The target is capped by
+    ``spark.sql.shuffle.partitions`` so a large cluster does not cut a small input into
+    thousands of near-empty tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
