@@ -14,12 +14,15 @@ JVM heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmeans.operators.ranking import top_counts
 from lexmeans.operators.words import count_words, tokenize
+from lexmeans.session import existing_paths
 
 CORPUS_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, lang string, text string, "
@@ -66,19 +69,27 @@ def _changelog_writer(changes_dir: str, top_dir: str | None, n: int):
 
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        updates.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{changes_dir}/batch={batch_id}"
-        )
-        if top_dir is not None:
+        # A replayed micro-batch carries the same rows.  Each attempt writes its own
+        # folder and a batch with a committed attempt is skipped, so every batch lands
+        # exactly once and an attempt cut off mid-write (no _SUCCESS, no visible files)
+        # neither blocks the replay nor needs removing.
+        if not _committed(spark, f"{changes_dir}/batch={batch_id}"):
+            updates.withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
+                f"{changes_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+            )
+        if top_dir is not None and not _committed(spark, f"{top_dir}/batch={batch_id}"):
             current = latest_counts(spark, changes_dir)
-            top_counts(current, n).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{top_dir}/batch={batch_id}"
+            top_counts(current, n).withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
+                f"{top_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
             )
 
     return write
 
 
+def _committed(spark: SparkSession, batch_dir: str) -> bool:
+    return bool(existing_paths(spark, f"{batch_dir}/attempt=*/_SUCCESS"))
+
+
 def latest_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The counts table: for each word, the count written by the latest batch."""
     changes = spark.read.parquet(changes_dir)
