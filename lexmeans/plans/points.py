@@ -429,3 +429,60 @@ POINT_SUMMARY_SQL = (
     "CAST(any_value(l.dims) AS INTEGER) AS dims, any_value(m.mean) AS mean "
     "FROM lines l LEFT JOIN means m ON l.dataset = m.dataset GROUP BY l.dataset"
 )
+
+
+def _kmeans_chain_sql(iterations: int) -> str:
+    """CTEs ``m0 .. m{n-1}``: the centroids and member counts after each iteration."""
+    parts = [_POINTS_CTE, "c0 AS (SELECT dataset, cluster_id, centroid FROM seeds)"]
+    for t in range(iterations):
+        parts.append(
+            f"a{t} AS (SELECT p.dataset, p.point_line_id, p.features, c.cluster_id, "
+            "sqrt(list_reduce(list_transform(list_zip(p.features, c.centroid), "
+            "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS d "
+            f"FROM points p JOIN c{t} c ON p.dataset = c.dataset "
+            "QUALIFY row_number() OVER (PARTITION BY p.point_line_id ORDER BY d, c.cluster_id) = 1)"
+        )
+        parts.append(
+            f"x{t} AS (SELECT dataset, cluster_id, unnest(features) AS x, generate_subscripts(features, 1) AS i, "
+            f"d FROM a{t})"
+        )
+        parts.append(
+            f"m{t} AS (SELECT dataset, cluster_id, list(m ORDER BY i) AS centroid, CAST(max(n) AS BIGINT) AS members, "
+            f"CAST({t} AS INTEGER) AS iteration FROM (SELECT dataset, cluster_id, i, avg(x) AS m, count(*) AS n "
+            f"FROM x{t} GROUP BY ALL) GROUP BY dataset, cluster_id)"
+        )
+        parts.append(f"c{t + 1} AS (SELECT dataset, cluster_id, centroid FROM m{t})")
+    return "WITH " + ", ".join(parts)
+
+
+KMEANS_HISTORY_SQL = (
+    _kmeans_chain_sql(10)
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT dataset, iteration, cluster_id, centroid, members FROM m{t}" for t in range(10)
+    )
+)
+
+KMEANS_FINAL_SQL = _kmeans_chain_sql(20) + " SELECT dataset, cluster_id, centroid FROM m19"
+
+KMEANS_COST_SQL = (
+    _kmeans_chain_sql(10)
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT a.dataset, CAST({t} AS INTEGER) AS iteration, sum(a.d * a.d) AS sse, "
+        f"CAST((SELECT count(*) FROM m{t} WHERE m{t}.dataset = a.dataset) AS INTEGER) AS clusters "
+        f"FROM a{t} a GROUP BY a.dataset"
+        for t in range(10)
+    )
+)
+
+CLUSTER_PROFILE_SQL = (
+    _kmeans_chain_sql(10)
+    + ", fin AS (SELECT p.dataset, p.point_line_id, c.cluster_id, "
+    "sqrt(list_reduce(list_transform(list_zip(p.features, c.centroid), "
+    "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS d "
+    "FROM points p JOIN c10 c ON p.dataset = c.dataset "
+    "QUALIFY row_number() OVER (PARTITION BY p.point_line_id ORDER BY d, c.cluster_id) = 1) "
+    "SELECT dataset, cluster_id, CAST(count(*) AS BIGINT) AS members, avg(d) AS mean_distance, "
+    "max(d) AS max_distance FROM fin GROUP BY dataset, cluster_id"
+)
