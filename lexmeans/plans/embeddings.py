@@ -149,3 +149,42 @@ LABEL_MEAN_PREDICTIONS_SQL = (
     "SELECT vec_id, label, predicted, predicted = label AS correct FROM pairs "
     "QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY d, predicted) = 1"
 )
+
+_VALID_EMBEDDINGS_CTE = (
+    "v AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS f FROM embeddings WHERE embedding IS NOT NULL), "
+    "finite AS (SELECT * FROM v WHERE len(list_filter(f, lambda x: x IS NULL OR NOT isfinite(x))) = 0), "
+    "n AS (SELECT arg_min(len(f), vec_id) AS n FROM finite WHERE vec_id BETWEEN 0 AND 9), "
+    "valid AS (SELECT finite.* FROM finite, n WHERE len(f) = n.n), "
+    "c0 AS (SELECT CAST(vec_id + 1 AS INTEGER) AS cluster_id, f AS centroid FROM valid WHERE vec_id BETWEEN 0 AND 9)"
+)
+
+
+def _embedding_chain_sql(iterations: int) -> str:
+    parts = [_VALID_EMBEDDINGS_CTE]
+    for t in range(iterations):
+        parts.append(
+            f"a{t} AS (SELECT p.vec_id, p.f, c.cluster_id, sqrt(list_reduce(list_transform(list_zip(p.f, c.centroid), "
+            f"lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS d FROM valid p, c{t} c "
+            "QUALIFY row_number() OVER (PARTITION BY p.vec_id ORDER BY d, c.cluster_id) = 1)"
+        )
+        parts.append(
+            f"m{t} AS (SELECT cluster_id, list(m ORDER BY i) AS centroid, CAST(max(n) AS BIGINT) AS members "
+            f"FROM (SELECT cluster_id, i, avg(x) AS m, count(*) AS n FROM (SELECT cluster_id, unnest(f) AS x, "
+            f"generate_subscripts(f, 1) AS i FROM a{t}) GROUP BY ALL) GROUP BY cluster_id)"
+        )
+        parts.append(f"c{t + 1} AS (SELECT cluster_id, centroid FROM m{t})")
+    return "WITH " + ", ".join(parts)
+
+
+EMBEDDING_KMEANS_SQL = _embedding_chain_sql(10) + " SELECT cluster_id, centroid, members FROM m9"
+
+LABEL_PURITY_SQL = (
+    _embedding_chain_sql(10)
+    + ", fin AS (SELECT p.vec_id, p.label, c.cluster_id, sqrt(list_reduce(list_transform(list_zip(p.f, c.centroid), "
+    "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda x, y: x + y)) AS d FROM valid p, c10 c WHERE p.label IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY p.vec_id ORDER BY d, c.cluster_id) = 1), "
+    "per AS (SELECT cluster_id, label, count(*) AS n FROM fin GROUP BY ALL) "
+    "SELECT cluster_id, CAST(sum(n) OVER (PARTITION BY cluster_id) AS BIGINT) AS members, label AS majority_label, "
+    "n / sum(n) OVER (PARTITION BY cluster_id) AS purity FROM per "
+    "QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, label) = 1"
+)

@@ -79,3 +79,17 @@ def test_iterative_jobs_match_sql(spark, duck, scale, job, sql, key):
     actual = spark_records(job(spark, tables_dir(scale)))
     expected = duck_records(duck(scale), sql)
     assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
+
+
+EMBEDDING_CHAINS = [
+    (E.embedding_kmeans, E.EMBEDDING_KMEANS_SQL, ["cluster_id"]),
+    (E.cluster_label_purity, E.LABEL_PURITY_SQL, ["cluster_id"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", EMBEDDING_CHAINS, ids=[c[0].__name__ for c in EMBEDDING_CHAINS])
+def test_embedding_chains_match_sql(spark, duck, scale, job, sql, key):
+    actual = spark_records(job(spark, tables_dir(scale)))
+    expected = duck_records(duck(scale), sql)
+    assert_same_rows(actual, expected, key, rel=1e-9, abs_=1e-12)
