@@ -486,3 +486,25 @@ CLUSTER_PROFILE_SQL = (
     "SELECT dataset, cluster_id, CAST(count(*) AS BIGINT) AS members, avg(d) AS mean_distance, "
     "max(d) AS max_distance FROM fin GROUP BY dataset, cluster_id"
 )
+
+
+def _until_stable_sql(cap: int) -> str:
+    chain = _kmeans_chain_sql(cap)
+    moved = " UNION ALL ".join(
+        f"SELECT a.dataset, {t} AS t, count(*) FILTER (WHERE a.cluster_id <> b.cluster_id) AS moved "
+        f"FROM a{t} a JOIN a{t - 1} b ON a.point_line_id = b.point_line_id GROUP BY a.dataset"
+        for t in range(1, cap)
+    )
+    finals = " UNION ALL ".join(f"SELECT {t} AS t, dataset, cluster_id, centroid FROM m{t}" for t in range(cap))
+    return (
+        chain
+        + f", moves AS ({moved}), "
+        + f"stop AS (SELECT d.dataset, coalesce(min(m.t) FILTER (WHERE m.moved = 0), {cap - 1}) AS t "
+        "FROM dims d LEFT JOIN moves m ON d.dataset = m.dataset GROUP BY d.dataset), "
+        + f"finals AS ({finals}) "
+        "SELECT f.dataset, CAST(s.t + 1 AS INTEGER) AS iterations, f.cluster_id, f.centroid "
+        "FROM finals f JOIN stop s ON f.dataset = s.dataset AND f.t = s.t"
+    )
+
+
+KMEANS_UNTIL_STABLE_SQL = _until_stable_sql(100)

@@ -70,6 +70,7 @@ ITERATIVE = [
     (P.kmeans_final, P.KMEANS_FINAL_SQL, ["dataset", "cluster_id"]),
     (P.kmeans_cost_history, P.KMEANS_COST_SQL, ["dataset", "iteration"]),
     (P.cluster_profile, P.CLUSTER_PROFILE_SQL, ["dataset", "cluster_id"]),
+    (P.kmeans_until_stable, P.KMEANS_UNTIL_STABLE_SQL, ["dataset", "cluster_id"]),
 ]
 
 
