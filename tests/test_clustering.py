@@ -296,3 +296,16 @@ def test_kmeans_random_seeds_properties(spark, duck):
         cents = {r.cluster_id: r.centroid for r in mine}
         (_, nxt, _), = R.lloyd(valid, cents, 1)
         assert set(nxt) <= set(cents)
+
+
+def test_salted_join_beyond_broadcast_limit_gives_same_assignment(spark, monkeypatch):
+    pts = _frame(spark, [("a", i, [float(i % 17), float(i % 5)]) for i in range(300)]
+                 + [("b", 1000 + i, [float(i)]) for i in range(40)]).repartition(5)
+    cents = _cents(spark, [("a", 1, [0.0, 0.0]), ("a", 2, [10.0, 4.0]), ("a", 3, [16.0, 0.0]),
+                           ("b", 7, [3.0]), ("b", 9, [30.0])])
+    broadcast = {(r.pid, r.cluster_id, r.distance) for r in K.assign_clusters(pts, cents, "g").collect()}
+    monkeypatch.setattr(K, "BROADCAST_ROW_LIMIT", 1)
+    salted_df = K.assign_clusters(pts, cents, "g")
+    assert "_salt" in salted_df._jdf.queryExecution().executedPlan().toString()
+    salted = {(r.pid, r.cluster_id, r.distance) for r in salted_df.collect()}
+    assert salted == broadcast and len(salted) == 340
