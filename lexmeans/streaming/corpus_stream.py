@@ -64,8 +64,8 @@ def ingest_lines(
     _finish(query)
 
 
-def _changelog_writer(changes_dir: str, top_dir: str | None, n: int):
-    """``foreachBatch`` sink: append each batch's changed counts, then publish the top list."""
+def _changelog_writer(changes_dir: str):
+    """``foreachBatch`` sink: append each batch's changed counts to the changelog once."""
 
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -77,11 +77,6 @@ def _changelog_writer(changes_dir: str, top_dir: str | None, n: int):
             updates.withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
                 f"{changes_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
             )
-        if top_dir is not None and not _committed(spark, f"{top_dir}/batch={batch_id}"):
-            current = latest_counts(spark, changes_dir)
-            top_counts(current, n).withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
-                f"{top_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-            )
 
     return write
 
@@ -108,22 +103,58 @@ def running_word_counts(
     landing_dir: str,
     changes_dir: str,
     checkpoint_dir: str,
-    top_dir: str | None = None,
-    n: int = 20,
     files_per_batch: int | None = 1,
 ) -> None:
     """Keep word counts of all distinct lines up to date as lines arrive.
 
     A stateful aggregation counts words; every micro-batch emits the words whose count
     changed (update mode) and appends them to a changelog under ``changes_dir``, from
-    which :func:`latest_counts` reads the current table.  With ``top_dir``, the current
-    top ``n`` distinct counts are published after each batch.
+    which :func:`latest_counts` reads the current table.
     """
     lines = read_arrivals(spark, landing_dir, files_per_batch).dropDuplicates(["line_id"])
     counts = count_words(tokenize(lines.select("text"), "text"))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(changes_dir, top_dir, n))
+        .foreachBatch(_changelog_writer(changes_dir))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(query)
+
+
+def _top_list_writer(top_dir: str, n: int):
+    """``foreachBatch`` sink: rank the full current counts and publish the top list once."""
+
+    def write(counts: DataFrame, batch_id: int) -> None:
+        spark = counts.sparkSession
+        if not _committed(spark, f"{top_dir}/batch={batch_id}"):
+            top_counts(counts, n).withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
+                f"{top_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+            )
+
+    return write
+
+
+def running_top_words(
+    spark: SparkSession,
+    landing_dir: str,
+    top_dir: str,
+    checkpoint_dir: str,
+    n: int = 20,
+    files_per_batch: int | None = 1,
+) -> None:
+    """Publish the current top ``n`` distinct word counts after every micro-batch.
+
+    The word counts live in the aggregation's state store; in complete output mode each
+    batch hands the whole current count table to the sink, which ranks it with a bounded
+    top-k.  The cost per batch is set by the vocabulary, not by the stream's history.
+    """
+    lines = read_arrivals(spark, landing_dir, files_per_batch).dropDuplicates(["line_id"])
+    counts = count_words(tokenize(lines.select("text"), "text"))
+    query = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(_top_list_writer(top_dir, n))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

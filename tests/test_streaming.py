@@ -40,11 +40,13 @@ def test_ingest_and_counts_survive_restart(spark, tmp_path):
     _stage(spark, str(landing / "p1"), first)
     lines, ck, changes, top = (str(tmp_path / n) for n in ("lines", "ck-lines", "changes", "top"))
     S.ingest_lines(spark, f"{landing}/*", lines, ck)
-    S.running_word_counts(spark, f"{landing}/*", changes, str(tmp_path / "ck-counts"), top_dir=top, n=3)
+    S.running_word_counts(spark, f"{landing}/*", changes, str(tmp_path / "ck-counts"))
+    S.running_top_words(spark, f"{landing}/*", top, str(tmp_path / "ck-top"), n=3)
     assert S.latest_counts(spark, changes).where(F.col("word") == "cat").first().cnt == 2
     _stage(spark, str(landing / "p2"), second)
     S.ingest_lines(spark, f"{landing}/*", lines, ck)
-    S.running_word_counts(spark, f"{landing}/*", changes, str(tmp_path / "ck-counts"), top_dir=top, n=3)
+    S.running_word_counts(spark, f"{landing}/*", changes, str(tmp_path / "ck-counts"))
+    S.running_top_words(spark, f"{landing}/*", top, str(tmp_path / "ck-top"), n=3)
 
     stored = spark.read.schema(S.CORPUS_SCHEMA).parquet(lines)
     assert sorted(r.line_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
