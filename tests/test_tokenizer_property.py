@@ -11,7 +11,7 @@ from lexmeans.functions.text import PUNCTUATION
 from lexmeans.operators.words import tokenize
 
 ALPHABET = (
-    "abcXYZ019 \t\n\r\f\x0b\x01\x00\xa0​"
+    "abcXYZ019 \t\n\r\f\x0b\x01\x00\xa0\u200b"
     + PUNCTUATION
     + "éÉçÇüÜßΣσςİıΩω&@+{}~`"
 )
