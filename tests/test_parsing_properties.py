@@ -1,4 +1,4 @@
-"""The Spark tokenizer against a plain-Python statement of the word rules, on generated text."""
+"""The Spark tokenizer and vector parser against plain-Python statements of their rules."""
 
 from __future__ import annotations
 
@@ -35,3 +35,18 @@ def test_tokenizer_matches_python(spark, texts):
     for i, text in enumerate(texts):
         words = [w for _, w in sorted(got.get(i, []))]
         assert words == python_words(text), repr(text)
+
+
+VECTOR_ALPHABET = "0123456789+-.eEdDfF, \t\rxN"
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(alphabet=VECTOR_ALPHABET, max_size=24), min_size=1, max_size=200))
+def test_vector_parser_matches_python(spark, lines):
+    from lexmeans.functions.vectors import parse_vector_column
+    from tests.reference_kmeans import parse_line
+
+    df = spark.createDataFrame(list(enumerate(lines)), "id long, value string")
+    got = {r.id: (r.status, r.features) for r in parse_vector_column(df, "value", ["id"]).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == parse_line(line), repr(line)
