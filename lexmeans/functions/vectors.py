@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from lexmeans.functions.text import strip_trailing_cr
 
 # One numeric field of a vector line.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
 
 VECTOR_STATUS_BLANK = "blank"
 VECTOR_STATUS_BAD = "bad_number"
@@ -40,12 +40,12 @@ def vector_fields(value: Column | str) -> Column:
 
 
 def is_blank_line(value: Column | str) -> Column:
-    return strip_trailing_cr(value).rlike("^ *$")
+    return strip_trailing_cr(value).rlike(r"^ *\z")
 
 
 def _field_value(f: Column) -> Column:
     """The finite value of one field, or null if the field is not a number."""
-    v = F.when(f.rlike(NUMBER_PATTERN), F.regexp_replace(f, "[dDfF]$", "").try_cast("double"))
+    v = F.when(f.rlike(NUMBER_PATTERN), F.regexp_replace(f, r"[dDfF]\z", "").try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(math.inf)), v)
 
 

@@ -190,7 +190,7 @@ def _read_back_iterations(spark: SparkSession, out: str, iterations: list[int])
         "value", F.col("_metadata.file_path").alias("path")
     )
     cluster_id, centroid = V.parse_centroid_line(F.col("value"))
-    m = F.regexp_extract("path", r"/([^/]+)/i([0-9]+)/part-[^/]*$", 1)
+    m = F.regexp_extract("path", r"/([^/]+)/i([0-9]+)/part-[^/]*\z", 1)
     return lines.select(
         m.alias(GROUP),
         cluster_id.alias("cluster_id"),

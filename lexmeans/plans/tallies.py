@@ -77,7 +77,7 @@ def merge_top_counts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
     job's full counts because a word lives in one part file of a job.
     """
     parsed = _parsed(spark, tables_dir).withColumn(
-        "job", F.regexp_extract("shard", r"^(.*)/[^/]*$", 1)
+        "job", F.regexp_extract("shard", r"^(.*)/[^/]*\z", 1)
     )
     per_file = parsed.groupBy("job", "shard", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
     candidates = rank_counts(per_file, n, ["job", "shard"]).select("job", "word", "cnt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexmeans.functions.text import strip_trailing_cr
 
 # A count is an optional sign and ASCII digits, nothing else (no spaces, no fraction).
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_count_line(line: Column | str) -> Column:

@@ -160,13 +160,13 @@ def parse_centroid_line(line) -> tuple:
     """
     text = strip_trailing_cr(line)
     head = F.substring_index(text, "\t", 1)
-    body = F.regexp_extract(text, "^[^\t]*\t(.*)$", 1)
+    body = F.regexp_extract(text, r"(?s)^[^\t]*\t(.*)\z", 1)
     fields = F.split(body, ",", -1)
     fields = F.when(F.element_at(fields, -1) == "", F.slice(fields, 1, F.size(fields) - 1)).otherwise(fields)
     values = F.transform(fields, lambda f: f.try_cast("double"))
     ok = (
         (F.instr(text, "\t") > 0)
-        & head.rlike("^[+-]?[0-9]+$")
+        & head.rlike(r"^[+-]?[0-9]+\z")
         & (F.size(fields) > 0)
         & F.forall(values, lambda v: v.isNotNull())
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$")
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?")
 
 
 def parse_line(value: str):
@@ -19,7 +19,7 @@ def parse_line(value: str):
     fields = [f for f in fields if f != ""]
     values = []
     for f in fields:
-        if not NUMBER.match(f):
+        if not NUMBER.fullmatch(f):
             return "bad_number", None
         v = float(f[:-1] if f[-1] in "dDfF" else f)
         if math.isnan(v) or math.isinf(v):

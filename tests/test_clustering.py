@@ -23,7 +23,7 @@ def _parse(spark, lines):
 
 def test_vector_line_cases(spark):
     lines = ["1 2 3", "1  2  3", "1,2,3,", "1, 2, 3", "1,,2,3", "1e-3 2d 3f", "1,2 3", "1\t2\t3",
-             "NaN 0 0", "", "   ", "\r", "1 2 3\r", "n/a", "1e999 0 0", ".5 -1. +2"]
+             "NaN 0 0", "", "   ", "\r", "1 2 3\r", "n/a", "1e999 0 0", ".5 -1. +2", "1 2 3\r\r", "  \r\r"]
     got = _parse(spark, lines)
     for i in range(5):
         assert got[i] == ("ok", [1.0, 2.0, 3.0]), lines[i]
@@ -34,6 +34,8 @@ def test_vector_line_cases(spark):
         assert got[i][0] == "blank"
     assert got[12] == ("ok", [1.0, 2.0, 3.0])
     assert got[15] == ("ok", [0.5, -1.0, 2.0])
+    # After one CR is dropped, a second CR is part of the last field or line.
+    assert got[16][0] == "bad_number" and got[17][0] == "bad_number"
 
 
 def _frame(spark, rows, group="g"):

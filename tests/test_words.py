@@ -101,7 +101,7 @@ def test_sort_counts_with_one_crowded_prefix(spark, tmp_path):
 def test_count_line_parser(spark):
     lines = [
         "a\t3\tx", "a", "a\tx", "b\t+4", "c\t-2\r", "d\t 5", "e\t1.5", "f\t",
-        "g\t99999999999999999999", "", "  ", "H i\t7", "n\tNaN",
+        "g\t99999999999999999999", "", "  ", "H i\t7", "n\tNaN", "p\t12\r\r", "q\t12\n",
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "id long, line string")
     got = {r.id: (r.word, r.cnt, r.reason) for r in parse_counts(df, keep=("id",)).collect()}
@@ -110,7 +110,7 @@ def test_count_line_parser(spark):
     assert got[2][2] == "bad_count"
     assert got[3] == ("b", 4, None)
     assert got[4] == ("c", -2, None)
-    for i in (5, 6, 7, 8, 12):
+    for i in (5, 6, 7, 8, 12, 13, 14):
         assert got[i][2] == "bad_count", lines[i]
     assert got[11] == ("H i", 7, None)
 
