@@ -1,0 +1,51 @@
+"""Intermediate tables in the shared folder, and running totals over a sorted table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lexmeans.session import new_output_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared storage, and read back.
+
+    Cuts the lineage: a lost executor costs a read of the files, not a recomputation, and
+    columns that depend on how rows were partitioned keep their values.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def running_totals(rows: DataFrame, order: Sequence[Column], weights: Mapping[str, str]) -> DataFrame:
+    """Adds, for each ``weights`` item ``name: column``, the column's sum over all earlier rows.
+
+    ``order`` names the sort order; rows equal in it follow each other in any order.  The
+    rows are range-partitioned (sampled bounds, so partitions stay even; rows with equal
+    keys are split by their place in the input), summed inside each partition, and
+    shifted by the totals of the partitions before it: one small row per partition is all
+    that comes together.
+    """
+    keys = {f"_order{i}": column for i, column in enumerate(order)}
+    keyed = rows.withColumns({**keys, "_place": F.monotonically_increasing_id()})
+    sort = [*keys, "_place"]
+    tagged = (
+        keyed.repartitionByRange(*sort)
+        .sortWithinPartitions(*sort)
+        .drop(*sort)
+        .withColumn("_tag", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftrightunsigned("_tag", 33))
+    )
+    tagged = stored(tagged, "sorted-rows")
+    parts = tagged.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{n}") for n, c in weights.items()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        "_part", *(F.coalesce(F.sum(f"_sum_{n}").over(before), F.lit(0)).alias(f"_start_{n}") for n in weights)
+    )
+    inside = Window.partitionBy("_part").orderBy("_tag").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {n: F.col(f"_start_{n}") + F.coalesce(F.sum(c).over(inside), F.lit(0)) for n, c in weights.items()}
+    return tagged.join(F.broadcast(starts), "_part").select(*rows.columns, *(s.alias(n) for n, s in sums.items()))
