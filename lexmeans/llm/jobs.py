@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, source_mixing, url_rules
+from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, source_mixing, url_rules
 from lexmeans.session import read_table
 
 URL_RULES = [
@@ -68,3 +68,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% or more of their 5-word sequences."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
