@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, source_mixing, url_rules
+from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, ngram_model, source_mixing, toxicity, url_rules
 from lexmeans.session import read_table
 
 URL_RULES = [
@@ -73,3 +73,23 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% or more of their 5-word sequences."""
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the doc_ids is kept out of the learning."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.train(docs, labels, ~held_out))
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the doc_ids is kept out of the counts."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
