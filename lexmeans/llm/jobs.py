@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, ngram_model, source_mixing, toxicity, url_rules
+from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, multi_index, ngram_model, source_mixing, toxicity, url_rules
 from lexmeans.session import read_table
 
 URL_RULES = [
@@ -93,3 +93,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return multi_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
