@@ -7,8 +7,8 @@ the pairs that meet by chance, and the rest are compared once on their whole tex
 
 Equal word sequences form one class and are compared as one document.  Classes that meet at
 an n-gram are first compared with one of them only.  Where that links them all, as in a large
-group of near copies, no other pair is needed to know the group; where it doesn't, the pairs
-that are not yet connected follow.  So every link that joins two groups is found, without
+group of near copies, no other pair is needed to know the group; where it doesn't, a few more
+partners are tried, and then all pairs that are not yet connected.  So every link that joins two groups is found, without
 listing all pairs within a group.
 """
 
@@ -30,6 +30,8 @@ FREQUENCY_CELLS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
 # Cells of the histogram that the suffix filter compares.
 SUFFIX_CELLS = 256
+# Turns: members of a connected group that each other class is compared with before all the rest.
+PARTNERS = (16, 64)
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
@@ -196,9 +198,11 @@ def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, width: int
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _unconnected_pairs(meetings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(meetings: DataFrame, components: DataFrame, percent: int, partners: int | None) -> DataFrame:
     """Pairs that meet at an n-gram, could match, and lie in different components.
 
+    With ``partners``, each class meets only so many of the largest component at its n-gram.
+
     At least one of such a pair is outside the component with most classes at the n-gram, so
     only those outside are paired with all: a large connected group costs its size, not its
     square.
@@ -217,7 +221,17 @@ def _unconnected_pairs(meetings: DataFrame, components: DataFrame, percent: int)
         .where("groups > 1")
     )
     outside = placed.join(largest, "gram").where("component != largest")
-    other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "place", "component")))
+    met = placed
+    if partners is not None:
+        # One order for all n-grams: a class meets the same partners at each of them.
+        order = Window.partitionBy("gram").orderBy(F.xxhash64("class_id"), "class_id")
+        met = (
+            placed.join(largest, "gram")
+            .where("component = largest")
+            .withColumn("_n", F.row_number().over(order))
+            .where(F.col("_n") <= partners)
+        )
+    other = met.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "place", "component")))
     return (
         outside.join(other, "gram")
         .where("component != other_component")
@@ -248,10 +262,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     texts = stored(_class_texts(docs, described, meetings.select("class_id").distinct()), "compared-texts")
     links = stored(verified_links(first_pairs, texts, percent, width), "links")
     components = stored(connected_components(links), "near-groups")
-    more_pairs = stored(_unconnected_pairs(meetings, components, percent).join(first_pairs, ["a", "b"], "left_anti"), "more-pairs")
-    if not more_pairs.isEmpty():
-        links = links.union(stored(verified_links(more_pairs, texts, percent, width), "links"))
-        components = stored(connected_components(links), "near-groups")
+    tried = first_pairs
+    # Most classes of a large group link with one of a few partners; the last turn has no limit.
+    for partners in (*PARTNERS, None):
+        pairs = _unconnected_pairs(meetings, components, percent, partners).join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "more-pairs")
+        if not pairs.isEmpty():
+            tried = tried.union(pairs)
+            links = links.union(stored(verified_links(pairs, texts, percent, width), "links"))
+            components = stored(connected_components(links), "near-groups")
     grouped = described.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "group", F.coalesce("component", "class_id")
     )
