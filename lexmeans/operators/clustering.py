@@ -66,12 +66,24 @@ def attach_centroid_sets(
     if n_centroids is None:
         n_centroids = sets.select(F.sum(F.size("centroids"))).first()[0] or 0
     if n_centroids <= BROADCAST_ROW_LIMIT:
-        return points.join(F.broadcast(sets), group)
+        return _checked(points.join(F.broadcast(sets), group, "left"), group)
     salted_sets = sets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     salted_points = points.withColumn(
         "_salt", F.pmod(F.xxhash64(*points.columns), F.lit(SALT_BUCKETS)).cast("int")
     )
-    return salted_points.join(salted_sets, [group, "_salt"]).drop("_salt")
+    return _checked(salted_points.join(salted_sets, [group, "_salt"], "left").drop("_salt"), group)
+
+
+def _checked(attached: DataFrame, group: str) -> DataFrame:
+    """Fails the job on a point without centroids or with other dimensions than theirs."""
+    name = F.coalesce(F.col(group).cast("string"), F.lit("null"))
+    fits = F.forall("centroids", lambda c: F.size(c["centroid"]) == F.size("features"))
+    return attached.withColumn(
+        "centroids",
+        F.when(F.col("centroids").isNull(), F.raise_error(F.concat(F.lit("no centroids for group "), name)))
+        .when(~fits, F.raise_error(F.concat(F.lit("dimensions of a point and a centroid differ in group "), name)))
+        .otherwise(F.col("centroids")),
+    )
 
 
 def assign_clusters(points: DataFrame, centroids: DataFrame, group: str = "dataset") -> DataFrame:
@@ -164,7 +176,6 @@ def run_kmeans(
     until_stable: bool = False,
     stop_at_fixed_point: bool = True,
     on_iteration: Callable[[int, dict], None] | None = None,
-    max_rounds: int | None = None,
 ) -> KMeansRun:
     """Seeded k-means per group for a fixed number of iterations (or until stable).
 
@@ -183,8 +194,7 @@ def run_kmeans(
     result as running on.
 
     ``on_iteration(iteration, {group: {cluster_id: (centroid, members)}})`` is called
-    after each completed iteration, for example to write it out.  ``max_rounds`` stops
-    the loop early (a time box); ``iterations`` in the result tells how far each group got.
+    after each completed iteration, for example to write it out.
     """
     spark = points.sparkSession
     group_type = points.schema[group].dataType
@@ -204,10 +214,9 @@ def run_kmeans(
     previous: dict | None = None
     frozen: dict = {}  # group -> (centroids with members, sse) at its fixed point
     cached = points.select(group, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    n_partitions = cached.rdd.getNumPartitions()
     try:
         round_no = 0
-        while active and (max_rounds is None or round_no < max_rounds):
+        while active:
             computing = sorted(g for g in active if g not in frozen)
             updates: dict = {}
             changed: dict = {}
@@ -216,7 +225,7 @@ def run_kmeans(
                 dims = max(len(v) for g in computing for v in current[g].values())
                 cur = {g: current[g] for g in computing}
                 prev = {g: previous[g] for g in computing if g in previous} if until_stable and previous else None
-                for r in iteration_stats(cached, group, cur, prev, dims, n_partitions):
+                for r in iteration_stats(cached, group, cur, prev, dims):
                     g, cid, n = r[group], int(r["cluster_id"]), int(r["n"])
                     d = len(current[g][cid])
                     vec = [r["sums"][i] / n for i in range(d)]
@@ -255,6 +264,11 @@ def run_kmeans(
             round_no += 1
     finally:
         cached.unpersist()
+    if not until_stable:
+        # A group without points has no clusters left, but every iteration is reported.
+        for g, done_rounds in result.iterations.items():
+            for it in range(done_rounds, want.get(g, 0)):
+                result.costs.append((g, first.get(g, 0) + it, 0.0, 0))
     return result
 
 
@@ -295,59 +309,51 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
         }
 
     def run(batches):
+        # group -> counts, errors and moved points per centroid, and coordinate sums
+        totals: dict = {}
         for pdf in batches:
-            frames = []
             for g, part in pdf.groupby(group, sort=False):
                 if g not in tables:
                     continue
                 ids, cents = tables[g]
+                k = len(ids)
+                if g not in totals:
+                    totals[g] = (np.zeros(k, np.int64), np.zeros(k), np.zeros(k, np.int64), np.zeros((k, dims)))
+                n, sse, moved, sums = totals[g]
                 pts = np.stack(part["features"].to_numpy())
                 idx, dist = nearest_ids(pts, cents)
-                k = len(ids)
-                n = np.bincount(idx, minlength=k)
-                sse = np.bincount(idx, weights=dist * dist, minlength=k)
-                sums = np.zeros((k, dims))
+                n += np.bincount(idx, minlength=k)
+                sse += np.bincount(idx, weights=dist * dist, minlength=k)
                 for i in range(pts.shape[1]):
-                    sums[:, i] = np.bincount(idx, weights=pts[:, i], minlength=k)
-                moved = np.zeros(k, dtype=np.int64)
+                    sums[:, i] += np.bincount(idx, weights=pts[:, i], minlength=k)
                 if prev_tables is not None and g in prev_tables:
                     pids, pcents = prev_tables[g]
                     pidx, _ = nearest_ids(pts, pcents)
-                    moved = np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
-                keep = n > 0
-                frames.append(
-                    pd.DataFrame(
-                        {
-                            group: g,
-                            "cluster_id": ids[keep].astype(np.int32),
-                            "n": n[keep].astype(np.int64),
-                            "sse": sse[keep],
-                            "moved": moved[keep],
-                            "sums": list(sums[keep]),
-                        }
-                    )
-                )
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
+                    moved += np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
+        for g, (n, sse, moved, sums) in totals.items():
+            keep = n > 0
+            yield pd.DataFrame(
+                {
+                    group: g,
+                    "cluster_id": tables[g][0][keep].astype(np.int32),
+                    "n": n[keep],
+                    "sse": sse[keep],
+                    "moved": moved[keep],
+                    "sums": list(sums[keep]),
+                }
+            )
 
     return run
 
 
-# Largest number of per-task partial rows (tasks x centroids) merged on the driver instead
-# of by a Spark aggregation.
-DRIVER_MERGE_LIMIT = 200_000
-
-
 def iteration_stats(
-    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int, n_partitions: int | None = None
+    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int
 ) -> list[dict]:
     """Counts, coordinate sums, squared error and moved points per (group, cluster).
 
     Assignment runs in vectorized numpy inside each task over Arrow batches and each task
-    emits at most one row per centroid.  When tasks x centroids is within
-    ``DRIVER_MERGE_LIMIT`` the partial rows are collected and added up directly (one
-    stage); otherwise a Spark aggregation merges them first.  Returns one dict per
-    non-empty cluster: ``group, cluster_id, n, sse, moved, sums``.
+    emits at most one row per centroid; a Spark aggregation merges them.  Returns one dict
+    per non-empty cluster: ``group, cluster_id, n, sse, moved, sums``.
     """
     schema = T.StructType(
         [
@@ -360,23 +366,6 @@ def iteration_stats(
         ]
     )
     partial = points.mapInPandas(_partial_stats(group, current, previous, dims), schema)
-    n_centroids = sum(len(c) for c in current.values())
-    if n_partitions is not None and n_partitions * n_centroids <= DRIVER_MERGE_LIMIT:
-        merged: dict = {}
-        for r in partial.collect():
-            key = (r[group], r["cluster_id"])
-            acc = merged.get(key)
-            if acc is None:
-                merged[key] = {
-                    group: r[group], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"],
-                    "moved": r["moved"], "sums": np.array(r["sums"], dtype=np.float64),
-                }
-            else:
-                acc["n"] += r["n"]
-                acc["sse"] += r["sse"]
-                acc["moved"] += r["moved"]
-                acc["sums"] += np.array(r["sums"], dtype=np.float64)
-        return [dict(v, sums=v["sums"].tolist()) for v in merged.values()]
     agg = partial.groupBy(group, "cluster_id").agg(
         F.sum("n").alias("n"),
         F.sum("sse").alias("sse"),

@@ -36,8 +36,15 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(_tokens(spark, tables_dir))
 
 
-def _read_back_counts(spark: SparkSession, path: str) -> DataFrame:
-    return good_counts(spark.read.text(path).withColumnRenamed("value", "line"))
+def _kept_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """``counts`` stored once, to be written as text and returned.
+
+    A text reader would drop a byte order mark at the start of a file, where the mark is
+    part of the first word.
+    """
+    path = new_output_dir(spark, "kept-counts")
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 # ----------------------------------------------------------------------------- lines
@@ -105,20 +112,21 @@ def hourly_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count lower-cased words with punctuation kept and write byte-sorted count files.
 
-    Returns the counts read back from the written files: ``word, cnt``.
+    Returns the counts as written: ``word, cnt``.
     """
     path = out_dir or new_output_dir(spark, "word-count")
     lines = _lines(spark, tables_dir, "text")
-    counts = count_words(tokenize(lines, "text", normalized=False))
+    counts = _kept_counts(spark, count_words(tokenize(lines, "text", normalized=False)))
     write_counts(counts, path, sort_by_word=True)
-    return _read_back_counts(spark, path)
+    return counts
 
 
 def write_corpus_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus word counts as ``word<TAB>cnt`` files; return the lines written."""
     path = out_dir or new_output_dir(spark, "counts")
-    write_counts(corpus_word_counts(spark, tables_dir), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    counts = _kept_counts(spark, corpus_word_counts(spark, tables_dir))
+    write_counts(counts, path)
+    return counts.select(F.concat("word", F.lit("\t"), F.col("cnt").cast("string")).alias("line"))
 
 
 # ----------------------------------------------------------------------------- rankings
@@ -206,7 +214,8 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: ``file_name, lines, wordless_lines, tokens, words, first_written, last_written``."""
     lines = _lines(spark, tables_dir, "text", "file_name", "written_at")
-    n_words = F.coalesce(F.size(pieces("text")), F.lit(0))
+    # The size of null is null or -1, depending on the session.
+    n_words = F.when(F.col("text").isNull(), 0).otherwise(F.size(pieces("text")))
     per_line = lines.select("file_name", "written_at", n_words.alias("n"))
     totals = per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -231,15 +240,15 @@ def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words per file with a HyperLogLog++ sketch: ``file_name, words_est``.
+def approx_distinct_words(spark: SparkSession, tables_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct words per file with a HyperLogLog sketch: ``file_name, words_est``.
 
-    Memory per file and task is the sketch (a few kilobytes at ``rsd=0.01``), however
-    large the file; the relative standard error is about ``rsd``.
+    Memory per file and task is the sketch (``2**log_size`` small cells), however large the
+    file.  The relative standard error is below 1%, and small counts are exact.
     """
     tokens = _tokens(spark, tables_dir, "file_name")
     return tokens.groupBy("file_name").agg(
-        F.approx_count_distinct("word", rsd).cast("long").alias("words_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", F.lit(log_size))).alias("words_est")
     )
 
 

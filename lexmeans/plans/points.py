@@ -192,7 +192,8 @@ def _read_back_iterations(spark: SparkSession, out: str, iterations: list[int])
     cluster_id, centroid = V.parse_centroid_line(F.col("value"))
     m = F.regexp_extract("path", r"/([^/]+)/i([0-9]+)/part-[^/]*\z", 1)
     return lines.select(
-        m.alias(GROUP),
+        # Paths are encoded like links, but a plus sign stands for itself.
+        F.url_decode(F.regexp_replace(m, r"\+", "%2B")).alias(GROUP),
         cluster_id.alias("cluster_id"),
         centroid.alias("centroid"),
         F.col("value").alias("line"),

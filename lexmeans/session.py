@@ -20,15 +20,11 @@ BROADCAST_ROW_LIMIT = 100_000
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 
-    This is the session's checkpoint folder (``spark.checkpoint.dir``); without one, the
-    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on shared
-    storage for managed tables.
+    This is the session's checkpoint folder (``spark.checkpoint.dir``).
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir")
     return base.rstrip("/")

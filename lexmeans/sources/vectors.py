@@ -147,8 +147,8 @@ def centroid_text(cluster_id: int, centroid: list[float]) -> str:
 
 
 def write_lines(spark: SparkSession, lines: list[tuple[str]], path: str) -> str:
-    """Write a few driver-side text lines as one file under a new folder ``path``."""
-    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(path)
+    """Write a few driver-side text lines as one more file in the folder ``path``."""
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(path)
     return path
 
 
@@ -163,16 +163,17 @@ def parse_centroid_line(line) -> tuple:
     body = F.regexp_extract(text, r"(?s)^[^\t]*\t(.*)\z", 1)
     fields = F.split(body, ",", -1)
     fields = F.when(F.element_at(fields, -1) == "", F.slice(fields, 1, F.size(fields) - 1)).otherwise(fields)
-    values = F.transform(fields, lambda f: f.try_cast("double"))
+    decimal = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+    values = F.transform(fields, lambda f: F.when(f.rlike(decimal), f.try_cast("double")))
     ok = (
         (F.instr(text, "\t") > 0)
         & head.rlike(r"^[+-]?[0-9]+\z")
         & (F.size(fields) > 0)
-        & F.forall(values, lambda v: v.isNotNull())
+        & F.forall(values, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
     )
     fail = F.raise_error(F.concat(F.lit("malformed centroid line: "), text))
     cluster_id = F.when(ok, head.cast("int")).otherwise(fail.cast("int"))
-    centroid = F.when(ok, values)
+    centroid = F.when(ok, values).otherwise(fail.cast("array<double>"))
     return cluster_id, centroid
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 
 from lexmeans.functions.vectors import java_double_text, parse_vector_column
@@ -311,3 +312,20 @@ def test_salted_join_beyond_broadcast_limit_gives_same_assignment(spark, monkeyp
     assert "_salt" in salted_df._jdf.queryExecution().executedPlan().toString()
     salted = {(r.pid, r.cluster_id, r.distance) for r in salted_df.collect()}
     assert salted == broadcast and len(salted) == 340
+
+
+def test_points_that_cannot_be_assigned_fail_the_job(spark):
+    points = spark.createDataFrame([("a", [0.0, 1.0])], "dataset string, features array<double>")
+    for group, centroid in (("a", [0.0]), ("b", [0.0, 1.0])):
+        centroids = spark.createDataFrame([(group, 1, centroid)], "dataset string, cluster_id int, centroid array<double>")
+        for operator in (K.assign_clusters, K.centroid_distances):
+            with pytest.raises(Exception, match="centroid"):
+                operator(points, centroids).collect()
+
+
+def test_a_task_sends_one_row_per_centroid_whatever_its_batches():
+    batches = [pd.DataFrame({"dataset": ["a", "a"], "features": [[float(i)], [9.0]]}) for i in range(5)]
+    rows = pd.concat(K._partial_stats("dataset", {"a": {1: [0.0], 2: [10.0]}}, None, 1)(iter(batches)))
+    assert list(rows["cluster_id"]) == [1, 2]
+    assert list(rows["n"]) == [5, 5]
+    assert [s[0] for s in rows["sums"]] == [10.0, 45.0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 
 import pytest
@@ -188,12 +189,25 @@ def test_nearest_label_centroid(spark, vectors):
     assert all(r.correct == (r.predicted == r.label) for r in rows.values())
 
 
-def test_resume_can_itself_be_restarted(spark, tmp_path):
+def test_resume_can_itself_be_restarted(spark, tmp_path, monkeypatch):
     d = tables_dir("sf0.01")
     one_shot = {(r.run_id, r.cluster_id): (r.last_iteration, r.centroid) for r in RU.kmeans_resume(spark, d).collect()}
     out = str(tmp_path / "resume")
-    RU.kmeans_resume(spark, d, out_dir=out, max_rounds=1).collect()
-    assert not (tmp_path / "resume" / "register").exists()
+    written, write = [], RU._write_iteration
+
+    def stop_later(spark, out, iteration, centroids, path_of):
+        if written:
+            raise InterruptedError
+        written.append((path_of(next(iter(centroids))), iteration))
+        write(spark, out, iteration, centroids, path_of)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RU, "_write_iteration", stop_later)
+        RU.kmeans_resume(spark, d, out_dir=out)
+    # What writes that were stopped leave behind.
+    path, iteration = written[0]
+    for folder in (f"{path}/i{iteration + 1}", f"{out}/register"):
+        os.makedirs(f"{folder}/_temporary/0")
     again = {(r.run_id, r.cluster_id): (r.last_iteration, r.centroid) for r in RU.kmeans_resume(spark, d, out_dir=out).collect()}
     assert again.keys() == one_shot.keys()
     for k, (it, vec) in one_shot.items():
