@@ -239,12 +239,12 @@ def kmeans_history(
     return K.history_frame(spark, run, GROUP)
 
 
-def _write_iteration(spark: SparkSession, out: str, iteration: int, centroids: dict, path_of=None) -> None:
+def _write_iteration(spark: SparkSession, out: str, iteration: int, centroids: dict, path_of=None, mode: str = "errorifexists") -> None:
     """Write one iteration's centroids (already on the driver: k per group) as text lines."""
     for group_value, cents in sorted(centroids.items()):
         lines = [(V.centroid_text(cid, vec),) for cid, (vec, _) in sorted(cents.items())]
         target = path_of(group_value) if path_of else f"{out}/{group_value}"
-        V.write_lines(spark, lines, f"{target}/i{iteration}")
+        V.write_lines(spark, lines, f"{target}/i{iteration}", mode)
 
 
 def kmeans_cost_history(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:

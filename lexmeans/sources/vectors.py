@@ -146,9 +146,9 @@ def centroid_text(cluster_id: int, centroid: list[float]) -> str:
     return f"{cluster_id}\t" + "".join(java_double_text(float(x)) + "," for x in centroid)
 
 
-def write_lines(spark: SparkSession, lines: list[tuple[str]], path: str) -> str:
-    """Write a few driver-side text lines as one more file in the folder ``path``."""
-    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(path)
+def write_lines(spark: SparkSession, lines: list[tuple[str]], path: str, mode: str = "errorifexists") -> str:
+    """Write a few driver-side text lines as one file in the folder ``path``."""
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode(mode).text(path)
     return path
 
 

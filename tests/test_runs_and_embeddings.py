@@ -195,11 +195,11 @@ def test_resume_can_itself_be_restarted(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "resume")
     written, write = [], RU._write_iteration
 
-    def stop_later(spark, out, iteration, centroids, path_of):
+    def stop_later(spark, out, iteration, centroids, path_of, mode):
         if written:
             raise InterruptedError
         written.append((path_of(next(iter(centroids))), iteration))
-        write(spark, out, iteration, centroids, path_of)
+        write(spark, out, iteration, centroids, path_of, mode)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(RU, "_write_iteration", stop_later)
