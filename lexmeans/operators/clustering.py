@@ -33,7 +33,7 @@ from lexmeans.functions.vectors import (
     nearest_centroid,
     scored_centroids,
 )
-from lexmeans.session import BROADCAST_ROW_LIMIT
+from lexmeans.session import BROADCAST_BYTE_LIMIT
 
 CENTROID_STRUCT = T.StructType(
     [
@@ -54,18 +54,16 @@ def centroid_sets(centroids: DataFrame, group: str) -> DataFrame:
     )
 
 
-def attach_centroid_sets(
-    points: DataFrame, sets: DataFrame, group: str, n_centroids: int | None = None
-) -> DataFrame:
+def attach_centroid_sets(points: DataFrame, sets: DataFrame, group: str) -> DataFrame:
     """Join each point to its group's centroid set.
 
-    Broadcast when the number of centroids is within the limit (counted here if not
-    given); otherwise each set is copied into ``SALT_BUCKETS`` salted rows and points
+    Broadcast when the bytes of all centroids, counted first, are within the limit;
+    otherwise each set is copied into ``SALT_BUCKETS`` salted rows and points
     pick a bucket by a hash of their own values, so no task receives a whole group.
     """
-    if n_centroids is None:
-        n_centroids = sets.select(F.sum(F.size("centroids"))).first()[0] or 0
-    if n_centroids <= BROADCAST_ROW_LIMIT:
+    # Eight bytes for each coordinate, and as much as four of them for what holds a centroid.
+    numbers = F.aggregate("centroids", F.lit(0).cast("long"), lambda n, c: n + F.size(c["centroid"]) + 4)
+    if 8 * (sets.select(F.sum(numbers)).first()[0] or 0) <= BROADCAST_BYTE_LIMIT:
         return _checked(points.join(F.broadcast(sets), group, "left"), group)
     salted_sets = sets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     salted_points = points.withColumn(
@@ -172,6 +170,7 @@ def run_kmeans(
     iterations: int | dict,
     group: str = "dataset",
     *,
+    data: dict | None = None,
     start_iteration: int | dict = 0,
     until_stable: bool = False,
     stop_at_fixed_point: bool = True,
@@ -187,6 +186,9 @@ def run_kmeans(
     group, and a fresh plan is built for the next iteration, so lineage never grows.  Only
     centroids, counts and errors reach the driver, never points.
 
+    Several sets of centroids can share points: ``seeds`` then has a key for each set, and
+    ``data`` names the group whose points it clusters.  Every point is held once.
+
     With ``until_stable`` a group stops after the first iteration (from the second on)
     in which no point changed cluster; ``iterations`` is then the cap.  Otherwise a
     group that reaches an exact fixed point (same ids and vectors as the iteration
@@ -225,8 +227,8 @@ def run_kmeans(
                 dims = max(len(v) for g in computing for v in current[g].values())
                 cur = {g: current[g] for g in computing}
                 prev = {g: previous[g] for g in computing if g in previous} if until_stable and previous else None
-                for r in iteration_stats(cached, group, cur, prev, dims):
-                    g, cid, n = r[group], int(r["cluster_id"]), int(r["n"])
+                for r in iteration_stats(cached, group, cur, prev, dims, data):
+                    g, cid, n = r["model"], int(r["cluster_id"]), int(r["n"])
                     d = len(current[g][cid])
                     vec = [r["sums"][i] / n for i in range(d)]
                     updates.setdefault(g, {})[cid] = (vec, n)
@@ -282,6 +284,8 @@ def nearest_ids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray,
     column expression, so distances are bit-identical to :func:`nearest_centroid`;
     ``argmin`` keeps the first minimum, i.e. the lowest id when ids are sorted.
     """
+    if points.shape[1] != centroids.shape[1]:
+        raise ValueError(f"points have {points.shape[1]} dimensions, centroids {centroids.shape[1]}")
     acc = np.zeros((points.shape[0], centroids.shape[0]))
     for i in range(centroids.shape[1]):
         diff = points[:, i : i + 1] - centroids[None, :, i]
@@ -291,11 +295,16 @@ def nearest_ids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray,
     return idx, dist[np.arange(points.shape[0]), idx]
 
 
-def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
+def _partial_stats(group: str, current: dict, previous: dict | None, dims: int, data: dict | None = None):
     """A ``mapInPandas`` function: per task, partial counts, sums and errors per cluster.
 
-    Each task emits at most k rows per group, so the shuffle that merges them is tiny.
+    Each task emits at most k rows per set of centroids, so the shuffle that merges them is
+    tiny.  ``model`` is the place of the set in ``current``.
     """
+    users: dict = {}
+    for g in current:
+        users.setdefault(data[g] if data else g, []).append(g)
+    places = {g: place for place, g in enumerate(current)}
     tables = {
         g: (np.array(sorted(c), dtype=np.int64), np.array([c[k] for k in sorted(c)], dtype=np.float64))
         for g, c in current.items()
@@ -309,32 +318,33 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
         }
 
     def run(batches):
-        # group -> counts, errors and moved points per centroid, and coordinate sums
+        # set -> counts, errors and moved points per centroid, and coordinate sums
         totals: dict = {}
         for pdf in batches:
-            for g, part in pdf.groupby(group, sort=False):
-                if g not in tables:
+            for name, part in pdf.groupby(group, sort=False):
+                if name not in users:
                     continue
-                ids, cents = tables[g]
-                k = len(ids)
-                if g not in totals:
-                    totals[g] = (np.zeros(k, np.int64), np.zeros(k), np.zeros(k, np.int64), np.zeros((k, dims)))
-                n, sse, moved, sums = totals[g]
                 pts = np.stack(part["features"].to_numpy())
-                idx, dist = nearest_ids(pts, cents)
-                n += np.bincount(idx, minlength=k)
-                sse += np.bincount(idx, weights=dist * dist, minlength=k)
-                for i in range(pts.shape[1]):
-                    sums[:, i] += np.bincount(idx, weights=pts[:, i], minlength=k)
-                if prev_tables is not None and g in prev_tables:
-                    pids, pcents = prev_tables[g]
-                    pidx, _ = nearest_ids(pts, pcents)
-                    moved += np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
+                for g in users[name]:
+                    ids, cents = tables[g]
+                    k = len(ids)
+                    if g not in totals:
+                        totals[g] = (np.zeros(k, np.int64), np.zeros(k), np.zeros(k, np.int64), np.zeros((k, dims)))
+                    n, sse, moved, sums = totals[g]
+                    idx, dist = nearest_ids(pts, cents)
+                    n += np.bincount(idx, minlength=k)
+                    sse += np.bincount(idx, weights=dist * dist, minlength=k)
+                    for i in range(pts.shape[1]):
+                        sums[:, i] += np.bincount(idx, weights=pts[:, i], minlength=k)
+                    if prev_tables is not None and g in prev_tables:
+                        pids, pcents = prev_tables[g]
+                        pidx, _ = nearest_ids(pts, pcents)
+                        moved += np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
         for g, (n, sse, moved, sums) in totals.items():
             keep = n > 0
             yield pd.DataFrame(
                 {
-                    group: g,
+                    "model": places[g],
                     "cluster_id": tables[g][0][keep].astype(np.int32),
                     "n": n[keep],
                     "sse": sse[keep],
@@ -347,33 +357,26 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int):
 
 
 def iteration_stats(
-    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int
+    points: DataFrame, group: str, current: dict, previous: dict | None, dims: int, data: dict | None = None
 ) -> list[dict]:
-    """Counts, coordinate sums, squared error and moved points per (group, cluster).
+    """Counts, coordinate sums, squared error and moved points per set of centroids and cluster.
 
     Assignment runs in vectorized numpy inside each task over Arrow batches and each task
     emits at most one row per centroid; a Spark aggregation merges them.  Returns one dict
-    per non-empty cluster: ``group, cluster_id, n, sse, moved, sums``.
+    per non-empty cluster: ``model`` (the set's key in ``current``), ``cluster_id, n, sse,
+    moved, sums``.
     """
-    schema = T.StructType(
-        [
-            T.StructField(group, points.schema[group].dataType),
-            T.StructField("cluster_id", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("sse", T.DoubleType()),
-            T.StructField("moved", T.LongType()),
-            T.StructField("sums", T.ArrayType(T.DoubleType())),
-        ]
-    )
-    partial = points.mapInPandas(_partial_stats(group, current, previous, dims), schema)
-    agg = partial.groupBy(group, "cluster_id").agg(
+    schema = "model int, cluster_id int, n long, sse double, moved long, sums array<double>"
+    partial = points.mapInPandas(_partial_stats(group, current, previous, dims, data), schema)
+    names = list(current)
+    agg = partial.groupBy("model", "cluster_id").agg(
         F.sum("n").alias("n"),
         F.sum("sse").alias("sse"),
         F.sum("moved").alias("moved"),
         *[s.alias(f"_s{i}") for i, s in enumerate(coordinate_sums("sums", dims))],
     )
     return [
-        {group: r[group], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"], "moved": r["moved"],
+        {"model": names[r["model"]], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"], "moved": r["moved"],
          "sums": [r[f"_s{i}"] for i in range(dims)]}
         for r in agg.collect()
     ]

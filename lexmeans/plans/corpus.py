@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.functions.text import normalize, pieces
+from lexmeans.functions.text import normalize, pieces, strip_piece
 from lexmeans.operators.ranking import sort_counts as sort_vocabulary
 from lexmeans.operators.ranking import top_counts
 from lexmeans.operators.words import count_words, tokenize
-from lexmeans.session import new_output_dir
+from lexmeans.session import new_output_dir, stored
 from lexmeans.sources.corpus import corpus_lines, distinct_lines
 from lexmeans.sources.corpus import read_lines as corpus_as_lines
 from lexmeans.sources.count_files import good_counts, write_counts
@@ -36,17 +36,6 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(_tokens(spark, tables_dir))
 
 
-def _kept_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """``counts`` stored once, to be written as text and returned.
-
-    A text reader would drop a byte order mark at the start of a file, where the mark is
-    part of the first word.
-    """
-    path = new_output_dir(spark, "kept-counts")
-    counts.write.parquet(path)
-    return spark.read.schema(counts.schema).parquet(path)
-
-
 # ----------------------------------------------------------------------------- lines
 
 
@@ -116,7 +105,8 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     path = out_dir or new_output_dir(spark, "word-count")
     lines = _lines(spark, tables_dir, "text")
-    counts = _kept_counts(spark, count_words(tokenize(lines, "text", normalized=False)))
+    # Not read back from the text: a reader would drop a byte order mark that begins a word.
+    counts = stored(count_words(tokenize(lines, "text", normalized=False)), "kept-counts")
     write_counts(counts, path, sort_by_word=True)
     return counts
 
@@ -124,7 +114,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def write_corpus_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus word counts as ``word<TAB>cnt`` files; return the lines written."""
     path = out_dir or new_output_dir(spark, "counts")
-    counts = _kept_counts(spark, corpus_word_counts(spark, tables_dir))
+    counts = stored(corpus_word_counts(spark, tables_dir), "kept-counts")
     write_counts(counts, path)
     return counts.select(F.concat("word", F.lit("\t"), F.col("cnt").cast("string")).alias("line"))
 
@@ -214,29 +204,23 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: ``file_name, lines, wordless_lines, tokens, words, first_written, last_written``."""
     lines = _lines(spark, tables_dir, "text", "file_name", "written_at")
-    # The size of null is null or -1, depending on the session.
-    n_words = F.when(F.col("text").isNull(), 0).otherwise(F.size(pieces("text")))
-    per_line = lines.select("file_name", "written_at", n_words.alias("n"))
-    totals = per_line.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("n") == 0, 1)).alias("wordless_lines"),
-        F.sum("n").cast("long").alias("tokens"),
+    # A line without words stays as one row without a place; other lines count by their first word.
+    placed = lines.select("file_name", "written_at", F.posexplode_outer(pieces("text")).alias("place", "piece"))
+    wordless = F.col("place").isNull()
+    per_word = placed.groupBy("file_name", strip_piece("piece").alias("word")).agg(
+        F.count_if(wordless | (F.col("place") == 0)).alias("lines"),
+        F.count_if(wordless).alias("wordless_lines"),
+        F.count("place").alias("tokens"),
         F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"),
     )
-    distinct_words = (
-        count_words(tokenize(lines, "text", ["file_name"]), ["file_name"])
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("words"))
-    )
-    return totals.join(distinct_words, "file_name", "left").select(
-        "file_name",
-        "lines",
-        "wordless_lines",
-        "tokens",
-        F.coalesce("words", F.lit(0)).cast("long").alias("words"),
-        "first_written",
-        "last_written",
+    return per_word.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("wordless_lines").alias("wordless_lines"),
+        F.sum("tokens").alias("tokens"),
+        F.count("word").alias("words"),
+        F.min("first_written").alias("first_written"),
+        F.max("last_written").alias("last_written"),
     )
 
 

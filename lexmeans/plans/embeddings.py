@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmeans.operators import clustering as K
-from lexmeans.session import read_table, spread
+from lexmeans.session import read_table, spread, stored
 
 GROUP = "space"
 SEED_IDS = range(10)
@@ -110,7 +110,8 @@ def nearest_label_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     length = common["n"] if common else -1
     valid = vectors.where(F.size("features") == F.lit(length))
     train = valid.where(F.col("vec_id") % 2 == 0).select(GROUP, F.col("label").alias("cluster_id"), "features")
-    model = K.update_centroids(train, GROUP, length).select(GROUP, "cluster_id", "centroid")
+    # Read twice: once for its size, once to be joined.
+    model = stored(K.update_centroids(train, GROUP, length).select(GROUP, "cluster_id", "centroid"), "label-means")
     test = valid.where(F.col("vec_id") % 2 == 1).select("vec_id", "label", GROUP, "features")
     predicted = K.assign_clusters(test, model, GROUP)
     return predicted.select(

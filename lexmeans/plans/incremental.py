@@ -9,47 +9,45 @@ of a cut-off is counted once, and no line is skipped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.operators.words import count_words, merge_counts, tokenize
+from lexmeans.operators.words import count_words, tokenize
 from lexmeans.plans.corpus import DAY_MICROS, TOKENS_SQL
 from lexmeans.session import existing_paths, new_output_dir
 from lexmeans.sources.corpus import corpus_lines
 
 REPORTED = ("lines", "tokens", "new_words", "vocabulary", "total")
 RUN_SCHEMA = "day int, folder string, " + ", ".join(f"{c} long" for c in REPORTED)
-TOTALS_SCHEMA = "word string, cnt long, first_day int"
+TOTALS_SCHEMA = "word string, cnt long, first_run int"
 
 # Cut-off between the first and the second run of the checkpointed count.
 DEFAULT_CUT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
-def count_increment(lines: DataFrame, state_in: str | None, state_out: str) -> None:
-    """Count ``lines`` not processed before and save the new state under ``state_out``.
+def count_arrivals(arrived: DataFrame, earlier: Sequence[str], folder: str, run: int) -> None:
+    """Count the lines of ``arrived`` that no run saved in the folders ``earlier`` has counted.
 
-    ``state_in`` (if any) holds ``ids`` and ``counts`` from the previous run.  New lines
-    are found with an anti-join on ``line_id`` (a keyed shuffle join, no broadcast of the
-    growing id set).
+    Writes to ``folder`` the ids of these lines (``ids``) and then the word totals of all runs
+    so far (``totals``, with the number of the run that met the word first).  New lines are
+    found with an anti-join on ``line_id`` (a keyed shuffle join, no broadcast of the growing
+    id set).
     """
-    spark = lines.sparkSession
-    fresh = lines.select("line_id", "text").distinct()
-    if state_in is not None:
-        seen = spark.read.parquet(f"{state_in}/ids")
-        fresh = fresh.join(seen, "line_id", "left_anti")
-    fresh = fresh.persist()
-    try:
-        new_counts = count_words(tokenize(fresh, "text"))
-        ids = fresh.select("line_id")
-        if state_in is not None:
-            ids = spark.read.parquet(f"{state_in}/ids").unionByName(ids)
-            new_counts = merge_counts(spark.read.parquet(f"{state_in}/counts").unionByName(new_counts))
-        ids.write.mode("errorifexists").parquet(f"{state_out}/ids")
-        new_counts.write.mode("errorifexists").parquet(f"{state_out}/counts")
-    finally:
-        fresh.unpersist()
+    spark = arrived.sparkSession
+    ids = arrived.select("line_id").distinct()
+    if earlier:
+        seen = spark.read.schema("line_id long").parquet(*(f"{f}/ids" for f in earlier))
+        ids = ids.join(seen, "line_id", "left_anti")
+    ids.write.parquet(f"{folder}/ids")
+    ids = spark.read.schema("line_id long").parquet(f"{folder}/ids")
+    fresh = arrived.select("line_id", "text").distinct().join(ids, "line_id", "left_semi")
+    words = count_words(tokenize(fresh, "text")).withColumn("first_run", F.lit(run))
+    if earlier:
+        words = words.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(f"{earlier[-1]}/totals"))
+    words.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.min("first_run").alias("first_run")).write.parquet(f"{folder}/totals")
 
 
 def word_count_checkpointed(
@@ -58,13 +56,23 @@ def word_count_checkpointed(
     """Count lines arriving before ``cut``, stop, restart from the saved state, finish.
 
     Returns the final ``word, cnt``, equal to one batch count over all distinct lines.
+    Called again with the same ``state_dir``, it keeps the runs that were saved whole and
+    does only the others.
     """
     root = state_dir or new_output_dir(spark, "incremental")
     lines = corpus_lines(spark, tables_dir)
-    cut_col = F.lit(cut).cast("timestamp")
-    count_increment(lines.where(F.col("arrived_at") < cut_col), None, f"{root}/run-1")
-    count_increment(lines.where(F.col("arrived_at") >= cut_col), f"{root}/run-1", f"{root}/run-2")
-    return spark.read.parquet(f"{root}/run-2/counts")
+    before = F.col("arrived_at") < F.lit(cut).cast("timestamp")
+    folders: list[str] = []
+    for run, arrived in enumerate((lines.where(before), lines.where(~before)), 1):
+        # The totals are written last.
+        saved = existing_paths(spark, f"{root}/run-{run}-*/totals/_SUCCESS")
+        if saved:
+            folders.append(saved[0].removesuffix("/totals/_SUCCESS"))
+            continue
+        folder = f"{root}/run-{run}-{uuid.uuid4().hex[:12]}"
+        count_arrivals(arrived, folders, folder, run)
+        folders.append(folder)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{folders[-1]}/totals").select("word", "cnt")
 
 
 def word_count_daily_runs(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -90,25 +98,15 @@ def word_count_daily_runs(spark: SparkSession, tables_dir: str, state_dir: str |
         folder = f"{root}/{today}-{uuid.uuid4().hex[:12]}"
         start, end = (F.timestamp_micros(F.lit(d * DAY_MICROS)) for d in (today, today + 1))
         arrived = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        ids = arrived.select("line_id").distinct()
-        if folders:
-            seen = spark.read.schema("line_id long").parquet(*(f"{f}/ids" for f in folders))
-            ids = ids.join(seen, "line_id", "left_anti")
-        ids.write.parquet(f"{folder}/ids")
+        count_arrivals(arrived, folders, folder, today)
         ids = spark.read.schema("line_id long").parquet(f"{folder}/ids")
-        fresh = arrived.select("line_id", "text").distinct().join(ids, "line_id", "left_semi")
-        words = count_words(tokenize(fresh, "text")).withColumn("first_day", F.lit(today))
-        if folders:
-            words = words.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(f"{folders[-1]}/totals"))
-        words = words.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.min("first_day").alias("first_day"))
-        words.write.parquet(f"{folder}/totals")
         report = (
             spark.read.schema(TOTALS_SCHEMA)
             .parquet(f"{folder}/totals")
             .agg(
                 F.coalesce(F.sum("cnt"), F.lit(0)).alias("total"),
                 F.count(F.lit(1)).alias("vocabulary"),
-                F.count_if(F.col("first_day") == today).alias("new_words"),
+                F.count_if(F.col("first_run") == today).alias("new_words"),
             )
             .first()
         )

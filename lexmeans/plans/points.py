@@ -59,20 +59,16 @@ def read_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     Writes two parquet tables under ``out_dir``: ``points`` (the parsed points) and
     ``rejected`` (malformed and wrong-dimension lines with id, text and reason).
-    Returns the points table as written.
+    Reads the input once for each, so that nothing has to be held.  Returns the points table
+    as written.
     """
     out = out_dir or new_output_dir(spark, "points")
     raw = V.point_lines(spark, tables_dir).select("point_line_id", GROUP, "value")
-    parsed = V.parse_points(raw, _dims(spark, tables_dir)).persist()
-    try:
-        parsed.where(F.col("status") == VECTOR_STATUS_OK).select(
-            "point_line_id", GROUP, "features"
-        ).write.mode("errorifexists").parquet(f"{out}/points")
-        parsed.where(F.col("status").isin(VECTOR_STATUS_BAD, VECTOR_STATUS_WRONG_DIMENSION)).select(
-            "point_line_id", GROUP, "value", F.col("status").alias("reason")
-        ).write.mode("errorifexists").parquet(f"{out}/rejected")
-    finally:
-        parsed.unpersist()
+    parsed = V.parse_points(raw, _dims(spark, tables_dir))
+    parsed.where(F.col("status") == VECTOR_STATUS_OK).select("point_line_id", GROUP, "features").write.parquet(f"{out}/points")
+    parsed.where(F.col("status").isin(VECTOR_STATUS_BAD, VECTOR_STATUS_WRONG_DIMENSION)).select(
+        "point_line_id", GROUP, "value", F.col("status").alias("reason")
+    ).write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/points")
 
 

@@ -34,20 +34,13 @@ def read_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Parse count lines: ``tally_id, shard, word, cnt`` for every line that parses.
 
     Writes ``<out>/counts`` (the parsed table) and ``<out>/rejected`` (malformed lines
-    with id, text and reason) as parquet, parsing the input once; returns the counts
-    table as written.
+    with id, text and reason) as parquet, reading the input once for each, so that nothing
+    has to be held; returns the counts table as written.
     """
     out = out_dir or new_output_dir(spark, "tallies")
-    parsed = parse_counts(tally_lines(spark, tables_dir), keep=("tally_id", "shard")).persist()
-    try:
-        parsed.where(F.col("reason").isNull()).select("tally_id", "shard", "word", "cnt").write.mode(
-            "errorifexists"
-        ).parquet(f"{out}/counts")
-        parsed.where(F.col("reason").isNotNull()).select("tally_id", "shard", "line", "reason").write.mode(
-            "errorifexists"
-        ).parquet(f"{out}/rejected")
-    finally:
-        parsed.unpersist()
+    parsed = parse_counts(tally_lines(spark, tables_dir), keep=("tally_id", "shard"))
+    parsed.where(F.col("reason").isNull()).select("tally_id", "shard", "word", "cnt").write.parquet(f"{out}/counts")
+    parsed.where(F.col("reason").isNotNull()).select("tally_id", "shard", "line", "reason").write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/counts")
 
 

@@ -10,11 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest number of rows a derived side table (centroid sets, per-group dimensions) may
-# hold before it is joined without a broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+# Centroid sets that take more bytes than this are joined without a broadcast.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,14 +38,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``side`` only after counting that it has at most ``max_rows``.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared storage, and read back.
 
-    The count runs a small job over a derived table; beyond the limit the side is left
-    to the planner's shuffle join.
+    Cuts the lineage: a lost executor costs a read of the files, not a recomputation, and
+    columns that depend on how rows were partitioned keep their values.
     """
-    n = side.count()
-    return F.broadcast(side) if n <= max_rows else side
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

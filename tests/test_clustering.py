@@ -307,7 +307,7 @@ def test_salted_join_beyond_broadcast_limit_gives_same_assignment(spark, monkeyp
     cents = _cents(spark, [("a", 1, [0.0, 0.0]), ("a", 2, [10.0, 4.0]), ("a", 3, [16.0, 0.0]),
                            ("b", 7, [3.0]), ("b", 9, [30.0])])
     broadcast = {(r.pid, r.cluster_id, r.distance) for r in K.assign_clusters(pts, cents, "g").collect()}
-    monkeypatch.setattr(K, "BROADCAST_ROW_LIMIT", 1)
+    monkeypatch.setattr(K, "BROADCAST_BYTE_LIMIT", 1)
     salted_df = K.assign_clusters(pts, cents, "g")
     assert "_salt" in salted_df._jdf.queryExecution().executedPlan().toString()
     salted = {(r.pid, r.cluster_id, r.distance) for r in salted_df.collect()}

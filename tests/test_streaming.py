@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexmeans.operators.ranking import top_counts
 from lexmeans.operators.words import word_count
-from lexmeans.plans.incremental import count_increment
+from lexmeans.plans.incremental import count_arrivals, word_count_checkpointed
 from lexmeans.streaming import corpus_stream as S
 
 T0 = datetime(2026, 3, 10, 8, 0, 0)
@@ -77,8 +77,21 @@ def test_watermark_drops_lines_after_their_hour_closed(spark, tmp_path):
 def test_incremental_count_counts_each_line_once(spark, tmp_path):
     first, second = _rows()
     state = str(tmp_path / "state")
-    count_increment(spark.createDataFrame(first, S.CORPUS_SCHEMA), None, f"{state}/1")
-    count_increment(spark.createDataFrame(second, S.CORPUS_SCHEMA), f"{state}/1", f"{state}/2")
-    got = {r.word: r.cnt for r in spark.read.parquet(f"{state}/2/counts").collect()}
+    count_arrivals(spark.createDataFrame(first, S.CORPUS_SCHEMA), [], f"{state}/1", 1)
+    count_arrivals(spark.createDataFrame(second, S.CORPUS_SCHEMA), [f"{state}/1"], f"{state}/2", 2)
+    got = {r.word: r.cnt for r in spark.read.parquet(f"{state}/2/totals").collect()}
     assert got == _batch(spark, first + second)
-    assert spark.read.parquet(f"{state}/2/ids").count() == 6
+    assert spark.read.parquet(f"{state}/2/ids").count() == 2
+
+
+def test_checkpointed_count_goes_on_after_a_stop(spark, tmp_path):
+    first, second = _rows()
+    tables, state = tmp_path / "tables", tmp_path / "state"
+    spark.createDataFrame(first + second, S.CORPUS_SCHEMA).write.parquet(str(tables / "corpus_lines.parquet"))
+    cut = T0 + timedelta(hours=2)
+    # A run that was stopped after its ids were written.
+    (state / "run-1-stopped" / "ids").mkdir(parents=True)
+    for _ in range(2):
+        counts = word_count_checkpointed(spark, str(tables), str(state), cut)
+        assert {r.word: r.cnt for r in counts.collect()} == _batch(spark, first + second)
+    assert len(list(state.glob("run-*"))) == 3
