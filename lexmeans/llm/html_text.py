@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them to the elements
 around it, the nearest most.  An element's score is discounted by the share of its text that
-lies in links.  The element with the best score holds the article; siblings that score well
-beside it belong to it.
+lies in links.  The element with the best score shows where the article is: all of the
+``article`` or ``main`` around it belongs to the article.  What stands beside that, short or
+long, belongs to it as well unless it mostly consists of links.
 """
 
 from __future__ import annotations
@@ -46,19 +47,19 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-# A sibling joins the article from this share of the best score on.
-SIBLING_SHARE = 0.2
+# From this share of link text on, something beside the article only points to other pages.
+LINK_SHARE = 0.5
 
 
 class Element:
     """An element with the range of text blocks inside it and what its score is made of."""
 
-    __slots__ = ("tag", "parent", "dropped", "in_article", "points", "chars", "link_chars", "links", "spans")
+    __slots__ = ("tag", "parent", "dropped", "in_article", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
-        self.points, self.chars, self.link_chars, self.links = 0.0, 0, 0, 0
+        self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / max(self.chars, 1))
@@ -78,14 +79,14 @@ def _beside_article(tag: str, attrs: dict[str, str | None], in_article: bool) ->
 
 
 class PageTree(HTMLParser):
-    """Reads a page into text blocks, each with the element that holds it."""
+    """Reads a page into text blocks, each with the element that holds it and its share of link text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.here = Element("", None, False)
-        self.blocks: list[tuple[str, Element]] = []
+        self.blocks: list[tuple[str, Element, float]] = []
         self.pieces: list[str] = []
-        self.linked, self.in_link, self.links = 0, 0, 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -93,7 +94,8 @@ class PageTree(HTMLParser):
         while holder.parent and holder.tag in INLINE:
             holder = holder.parent
         if text and not holder.dropped:
-            self.blocks.append((text, holder))
+            linked = min(self.linked, len(text))
+            self.blocks.append((text, holder, linked / len(text)))
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             # The block's own element doesn't compete: a container gathers several.
             above, level = (holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder), 1
@@ -104,10 +106,9 @@ class PageTree(HTMLParser):
             above = holder
             while above:
                 above.chars += len(text)
-                above.link_chars += min(self.linked, len(text))
-                above.links += self.links
+                above.link_chars += linked
                 above = above.parent
-        self.pieces, self.linked, self.links = [], 0, 0
+        self.pieces, self.linked = [], 0
 
     def close_to(self, element: Element) -> None:
         """Leaves ``element`` and everything open inside it."""
@@ -142,8 +143,6 @@ class PageTree(HTMLParser):
             # Text before a dropped part of the line stays.
             self.pieces.append("")
         self.here = Element(tag, self.here, dropped)
-        if tag == "a":
-            self.links += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -171,21 +170,12 @@ class PageTree(HTMLParser):
 PARAGRAPHS = frozenset("p pre blockquote li dt dd td th tr h1 h2 h3 h4 h5 h6 figcaption caption".split())
 
 
-def _inside(element: Element, kept: set[Element]) -> bool:
-    while element:
-        if element in kept:
-            return True
+def _belongs(element: Element, link_share: float, article: Element, around: set[Element]) -> bool:
+    """Whether a block in ``element`` is part of the article; ``around`` holds what encloses ``article``."""
+    while element is not article and element not in around:
+        link_share = element.link_chars / element.chars
         element = element.parent
-    return False
-
-
-def _link_list(element: Element, top: set[Element]) -> bool:
-    """Whether a list or box inside the article only points to other pages."""
-    while element and element not in top:
-        if element.tag in ("ul", "ol", "table", "div", "section") and element.links > 2 and 2 * element.link_chars > element.chars:
-            return True
-        element = element.parent
-    return False
+    return element is article or link_share < LINK_SHARE
 
 
 def main_text(html: str) -> str:
@@ -199,17 +189,20 @@ def main_text(html: str) -> str:
     tree.close()
     tree.end_block()
     scored: dict[Element, None] = {}
-    for _, element in tree.blocks:
+    for _, element, _ in tree.blocks:
         while element and element not in scored:
             scored[element] = None
             element = element.parent
     if not scored:
         return ""
-    best = max(scored, key=lambda e: e.score())
-    kept = {best} | {
-        e for e in scored if e.parent is best.parent and e is not best and e.score() > SIBLING_SHARE * best.score()
-    }
-    return "\n".join(text for text, e in tree.blocks if _inside(e, kept) and not _link_list(e, kept))
+    article = above = max(scored, key=lambda e: e.score())
+    while above := above.parent:
+        if above.tag in ("article", "main"):
+            article = above
+    around, above = set(), article
+    while above := above.parent:
+        around.add(above)
+    return "\n".join(text for text, e, link_share in tree.blocks if _belongs(e, link_share, article, around))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

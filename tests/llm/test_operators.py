@@ -161,6 +161,18 @@ def test_article_text_without_what_surrounds_it():
     assert [html_text.main_text(h) for h in ("", "<p>", "plain  text", "<nav>only</nav>")] == ["", "", "plain text", ""]
 
 
+def test_short_parts_and_references_stay_in_the_article():
+    body = "".join(f"<p>Paragraph {i}, with commas, and enough words to count for something.</p>" for i in range(10))
+    lines = [f"Paragraph {i}, with commas, and enough words to count for something." for i in range(10)]
+    links = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(4))
+    sources = [f"Source {i}" for i in range(4)]
+    page = f"<body><article><h1>Headline</h1><p>Lead</p><div>{body}</div><section><p>Short</p></section><ul>{links}</ul></article></body>"
+    assert html_text.main_text(page).split("\n") == ["Headline", "Lead", *lines, "Short", *sources]
+    # Without an article element, lists of links outside the text's own element are menus.
+    page = f"<body><ul>{links}</ul><h1>Headline</h1>Loose<div><div>{body}</div><section><p>Short</p></section></div></body>"
+    assert html_text.main_text(page).split("\n") == ["Headline", "Loose", *lines, "Short"]
+
+
 def test_token_ids_equal_those_of_the_public_library(docs):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(TOKENIZER)
     rows, df = docs
