@@ -7,7 +7,8 @@ allow rule takes precedence.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,17 @@ from pyspark.sql import functions as F
 from lexmeans.llm.components import connected_components
 from lexmeans.llm.shared_tables import stored
 
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*url\s*=\s*([^"'\s>]+)"""
+# An attribute's value, with its quotes.
+VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^"'\s>]+)"""
+CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref""" + VALUE
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent""" + VALUE
+BASE = r"(?is)<base\b[^>]*\bhref" + VALUE
+# The target in a refresh such as "0; url='/new'", up to its closing quote.
+REFRESH_TARGET = r"""(?is)^[\s\d.]*+[;,]?+\s*+(?:url\s*=\s*)?+("[^"]*|'[^']*|[^"'].*)"""
+# Character references as they count in attributes, and the text between them.
+REFERENCES = r"(?s)&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=]))|[^&]+|&"
+NAMED = "\x02".join(f"{name}\x01{value}" for name, value in html5.items())
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Query parameters that only tell where a visitor came from.
 TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*"
@@ -44,14 +54,81 @@ def canonical_address(url: Column) -> Column:
     return F.when(url.contains("://"), address)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` needs it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def decoded_references(text: Column) -> Column:
+    """``text`` of an attribute with its character references (``&amp;``, ``&#38;``) decoded."""
+
+    def decoded(piece: Column) -> Column:
+        hexadecimal = F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]{1,6});?$", 1)
+        decimal = F.regexp_extract(piece, "^&#0*([0-9]{1,7});?$", 1)
+        code = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).when(decimal != "", decimal).cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        named = F.try_element_at(F.str_to_map(F.lit(NAMED), F.lit("\x02"), F.lit("\x01")), F.substring(piece, 2, 40))
+        return F.when(~piece.startswith("&"), piece).when(valid, character).otherwise(F.coalesce(named, piece))
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(REFERENCES), F.lit(0)), decoded)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+
+
+def resolved_address(base: Column, target: Column) -> Column:
+    """The absolute address that ``target`` means on a page at ``base``; null if there is none.
+
+    Targets may be absolute, start with ``//``, ``/``, ``?`` or ``#``, or be relative to the
+    folder of ``base``.  Targets such as ``mailto:`` have no address.
+    """
+    origin = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_replace(url_path(base), "[^/]*$", "")
+    full = (
+        F.when(target.rlike(SCHEME), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, SCHEME, 0), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(origin, url_path(base), target))
+        .when(target.startswith("#"), F.concat(F.regexp_replace(base, "(?s)#.*", ""), target))
+        .when(target != "", F.concat(origin, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    return _bound(full, lambda full: F.when(full.rlike(SCHEME + "//[^/?#]"), _without_dots(full)))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path carried out."""
+    # At the end they name a folder.
+    steps = F.split(F.regexp_replace(url_path(url), r"(/\.\.?)$", "$1/"), "/")
+    path = F.aggregate(
+        F.slice(steps, 2, 1_000_000),
+        F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+        .when(step == ".", kept)
+        .otherwise(F.concat(kept, F.array(step))),
+        lambda kept: F.concat(F.lit("/"), F.array_join(kept, "/")),
+    )
+    plain = F.concat(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), path, F.regexp_extract(url, r"(?s)^[^?#]*(.*)", 1))
+    return F.when(url_path(url).rlike(r"/\.\.?(/|$)"), plain).otherwise(url)
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """Canonical links and immediate redirects that pages declare in ``html``: ``from_url, to_url``.
+    """Canonical links and redirects that pages declare in ``html``: ``from_url, to_url``.
 
-    Only absolute addresses count.
+    Relative targets are resolved against the page's ``base`` element or else its url.
     """
-    found = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    return pages.select(F.col("url").alias("from_url"), F.explode(found).alias("to_url")).where(
-        F.col("to_url").contains("://") & F.col("from_url").isNotNull()
+
+    def value(pattern: str) -> Column:
+        return F.trim(decoded_references(F.regexp_replace(F.regexp_extract("html", pattern, 1), r"""^["']|["']$""", "")))
+
+    declared = pages.where("url is not null").select(
+        F.col("url").alias("from_url"), value(CANONICAL).alias("canonical"), value(REFRESH).alias("refresh"), value(BASE).alias("base")
+    )
+    refreshed = F.trim(F.regexp_replace(F.regexp_extract("refresh", REFRESH_TARGET, 1), "^[\"']", ""))
+    base = F.coalesce(resolved_address(F.col("from_url"), F.col("base")), "from_url")
+    return (
+        declared.where("canonical != '' or refresh != ''")
+        .select("from_url", base.alias("base"), F.explode(F.array("canonical", refreshed)).alias("target"))
+        .select("from_url", resolved_address(F.col("base"), F.col("target")).alias("to_url"))
+        .where("to_url is not null")
     )
 
 

@@ -152,6 +152,29 @@ def test_blocked_pages_take_their_aliases_with_them(spark):
     assert {r.to_url for r in url_rules.declared_links(page).collect()} == {"http://a.com/1", "http://b.com/"}
 
 
+def test_declared_targets_are_resolved_like_a_browser_does(spark):
+    link, refresh = "<link rel=canonical href={}>", "<meta http-equiv=refresh content={}>"
+    cases = [
+        (link.format("/de/x"), "https://a.com/de/x"),
+        (link.format("'//b.com/de/x'"), "https://b.com/de/x"),
+        (link.format("x?u=http://c.com"), "https://a.com/en/x?u=http://c.com"),
+        (link.format("../de/./x"), "https://a.com/de/x"),
+        (link.format("'?p=2'"), "https://a.com/en/page?p=2"),
+        (link.format('"http://b.com/it\'s?a=1&amp;b=&#50;&#x33;&copy=4&eacute;"'), "http://b.com/it's?a=1&b=23&copy=4é"),
+        (refresh.format("\"0; url='http://b.com/new'\""), "http://b.com/new"),
+        (refresh.format("'5;URL=/new'"), "https://a.com/new"),
+        ("<base href=//b.com/de/>" + link.format("x"), "https://b.com/de/x"),
+        (link.format("mailto:me"), None),
+        (refresh.format("30"), None),
+    ]
+    rows = [(f"https://a.com/en/page?q={i}#top", html) for i, (html, _) in enumerate(cases)]
+    links = dict(url_rules.declared_links(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert [links.get(url) for url, _ in rows] == [target for _, target in cases]
+    pages = spark.createDataFrame([(1, "https://a.com/en/1", link.format("/de/1")), (2, "https://a.com/en/2", None)], "page_id int, url string, html string")
+    found = url_rules.judge_urls(pages, url_rules.declared_links(pages), [("block", "a.com", "/de/")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow"}
+
+
 def test_article_text_without_what_surrounds_it():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="content-with-sidebar"><h1>Head &amp; line</h1><p>First <b>bold</b>,<br> second, and more text here.<p>Unclosed
