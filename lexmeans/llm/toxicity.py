@@ -5,6 +5,9 @@ share, or one of these making up a good part of the text.  A voter either speaks
 or says nothing.  A generative label model estimates how often each voter is right and which
 voters only repeat each other, and turns their votes into the probability that a text is
 toxic.  A linear classifier learns those probabilities and scores every text.
+
+Learning reads a bounded number of texts of each label.  Each of them counts for all labelled
+rows it was drawn from, so the shares of the labels stay those of the whole table.
 """
 
 from __future__ import annotations
@@ -52,24 +55,29 @@ def spoken(counts: Iterable[tuple[str, int]], words: int) -> Iterator[tuple[str,
                 yield sign, level
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, most: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, most: int) -> tuple[DataFrame, tuple[float, float]]:
     """``text, toxic`` of at most ``most`` documents of each label that ``learn`` admits.
 
     Which documents depends on a hash of the doc_id alone.  Rows without a label are left out.
+    Also returns how many admitted documents a clean and a toxic text of the sample stand for.
     """
     admitted = labels.where(learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    sizes = {int(r["toxic"]): r["count"] for r in admitted.groupBy("toxic").count().collect()}
     parts = [
         admitted.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)
     ]
     chosen = F.broadcast(parts[0].union(parts[1]))
-    return stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "labelled-sample")
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "labelled-sample")
+    clean, toxic = (max(sizes.get(label, 0) / most, 1.0) for label in (0, 1))
+    return sample, (clean, toxic)
 
 
-def find_voters(sample: DataFrame, most: int, least_gain: float) -> pd.DataFrame:
+def find_voters(sample: DataFrame, stands_for: tuple[float, float], most: int, least_gain: float) -> pd.DataFrame:
     """Signs that speak for "toxic" in ``sample``: ``sign, level, toxic, clean``, best first.
 
     A voter's gain is the log-likelihood ratio of its count among toxic and clean texts; those
-    below ``least_gain`` could be chance.  Nine in ten of the texts it speaks on are toxic.
+    below ``least_gain`` could be chance, which depends on the texts really read.  Nine in ten
+    of the documents it speaks on are toxic, each text counted for all it ``stands_for``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +100,7 @@ def find_voters(sample: DataFrame, most: int, least_gain: float) -> pd.DataFrame
     if not 0 < rate < 1:
         return pd.DataFrame({"sign": [], "level": [], "toxic": [], "clean": []})
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    documents = [F.col(label) * size for label, size in zip(("clean", "toxic"), stands_for)]
     gain = F.col("toxic") * F.log(share / rate) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))
     ).otherwise(0.0)
@@ -100,26 +109,26 @@ def find_voters(sample: DataFrame, most: int, least_gain: float) -> pd.DataFrame
         .groupBy("sign", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic > 1")
-        .where((share > 0.9) & (gain > least_gain))
+        .where((documents[1] > 0.9 * (documents[0] + documents[1])) & (share > rate) & (gain > least_gain))
         .orderBy(gain.desc(), "sign", "level")
         .limit(most)
         .toPandas()
     )
 
 
-def collect_votes(sample: DataFrame, voters: dict[str, tuple[int, ...]], count: int) -> np.ndarray:
-    """The votes on every text of ``sample``, a bounded table, as a matrix of 0 and 1."""
+def collect_votes(sample: DataFrame, voters: dict[str, tuple[int, ...]], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The votes on every text of ``sample``, a bounded table, as a matrix of 0 and 1, and the texts' labels."""
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = VoteReader(voters)
         for batch in batches:
-            yield pd.DataFrame({"votes": [read(t) for t in batch["text"]]})
+            yield pd.DataFrame({"votes": [read(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    rows = sample.select("text").mapInPandas(vote, "votes array<int>").toPandas()["votes"]
+    rows = sample.select("text", F.col("toxic").cast("int")).mapInPandas(vote, "votes array<int>, toxic int").toPandas()
     votes = np.zeros((len(rows), count), np.float32)
-    for i, fired in enumerate(rows):
+    for i, fired in enumerate(rows["votes"]):
         votes[i, fired] = 1
-    return votes
+    return votes, rows["toxic"].to_numpy()
 
 
 class VoteReader:
@@ -147,43 +156,46 @@ class VoteReader:
         return [n for sign, level in spoken(counts.items(), len(words)) if (n := self.voters[sign][level]) >= 0]
 
 
-def label_probabilities(votes: np.ndarray, right: np.ndarray, rate: float, rounds: int = 10) -> np.ndarray:
+def label_probabilities(votes: np.ndarray, counts: np.ndarray, right: np.ndarray, rate: float, rounds: int = 10) -> np.ndarray:
     """The generative label model: the probability that each text is toxic.
 
+    Text ``i`` counts ``counts[i]`` times, once on average.
     ``right`` is a first guess of how often each voter is right.  Each round weighs the votes
     by those accuracies, discounting voters by their correlation with others among texts of
     one probable label, and estimates the accuracies anew from the probabilities.
     """
     if not votes.shape[1]:
         return np.full(len(votes), rate)
-    prior, fired = np.log(rate / (1 - rate)), votes.sum(0) + 1e-9
+    prior, fired = np.log(rate / (1 - rate)), counts @ votes + 1e-9
     chance = np.full(len(votes), rate)
     for _ in range(rounds):
         # Among probably toxic texts, two voters that always speak together are one.
-        weight = np.maximum(chance, 1e-6)[:, None]
+        weight = (counts * np.maximum(chance, 1e-6))[:, None]
         centred = (votes - (weight * votes).sum(0) / weight.sum()) * np.sqrt(weight)
         spread = np.sqrt((centred**2).sum(0)) + 1e-9
         together = np.clip((centred.T @ centred) / np.outer(spread, spread), 0, 1) ** 2
         np.fill_diagonal(together, 1)
         odds = (np.log(right / (1 - right)) - prior) / together.sum(1)
         chance = 1 / (1 + np.exp(-np.clip(prior + votes @ odds, -30, 30)))
-        right = np.clip((votes.T @ chance + 2 * right) / (fired + 2), 0.01, 0.99)
+        right = np.clip((votes.T @ (counts * chance) + 2 * right) / (fired + 2), 0.01, 0.99)
     return chance
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, by accelerated gradient descent."""
+def fit_linear(
+    votes: np.ndarray, counts: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 300
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on probabilities, by accelerated gradient descent; text ``i`` counts ``counts[i]`` times."""
     x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)]).astype(np.float64)
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     vector = np.random.default_rng(0).normal(size=x.shape[1])
     for _ in range(20):
-        vector = x.T @ (x @ vector)
+        vector = x.T @ (counts * (x @ vector))
         vector /= np.linalg.norm(vector) + 1e-12
-    step = 1 / (0.25 * np.linalg.norm(x @ vector) ** 2 + penalty)
+    step = 1 / (0.25 * np.linalg.norm(np.sqrt(counts) * (x @ vector)) ** 2 + penalty)
     weights = ahead = np.zeros(x.shape[1])
     for k in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target) + ridge * ahead
+        slope = x.T @ (counts * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target)) + ridge * ahead
         new = ahead - step * slope
         ahead = new + k / (k + 3) * (new - weights)
         weights = new
@@ -200,19 +212,22 @@ def train(
     ``most_voters``.  Without texts of both labels there are no voters, and every text gets
     the same low score.
     """
-    sample = labelled_sample(docs, labels, learn, most_texts)
-    found = find_voters(sample, most_voters, least_gain)
+    sample, stands_for = labelled_sample(docs, labels, learn, most_texts)
+    found = find_voters(sample, stands_for, most_voters, least_gain)
     voters: dict[str, list[int]] = {}
     for number, (sign, level) in enumerate(zip(found["sign"], found["level"])):
         voters.setdefault(sign, [-1] * len(SHARES))[int(level)] = number
     fixed = {sign: tuple(numbers) for sign, numbers in voters.items()}
     if not fixed:
         return Model({}, np.zeros(0), -3.0)
-    votes = collect_votes(sample, fixed, len(found))
-    toxic, clean = found["toxic"].to_numpy(float), found["clean"].to_numpy(float)
-    rate = float(np.clip(labels.where(learn & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0], 0.01, 0.5))
-    chance = label_probabilities(votes, np.clip((toxic + 0.5) / (toxic + clean + 1), 0.01, 0.99), rate)
-    weights, bias = fit_linear(votes, chance)
+    votes, labelled = collect_votes(sample, fixed, len(found))
+    counts = np.array(stands_for)[labelled]
+    rate = float(np.clip(counts @ labelled / counts.sum(), 0.01, 0.5))
+    counts /= counts.mean()
+    # Half a text of each label is added, so that a voter never seen on clean texts isn't taken for perfect.
+    clean, toxic = ((found[label].to_numpy(float) + 0.5) * size for label, size in zip(("clean", "toxic"), stands_for))
+    chance = label_probabilities(votes, counts, np.clip(toxic / (toxic + clean), 0.01, 0.99), rate)
+    weights, bias = fit_linear(votes, counts, chance)
     return Model(fixed, weights, bias)
 
 

@@ -247,3 +247,20 @@ def test_toxic_words_are_learnt_and_clean_texts_left_alone(spark):
     assert scores[900] == scores[901] < 0.5
     silent = toxicity.train(docs, labels, F.lit(False))
     assert toxicity.score_texts(docs, silent).where("score < 0.5").count() == docs.count()
+
+
+def test_a_bounded_sample_scores_like_the_whole_table(spark):
+    # Invented words stand for insults: "snarfling" is always one, "grobbish" in less than half of its texts.
+    rows = []
+    for i in range(4000):
+        toxic = i % 20 == 0
+        words = [f"word{i * 7 % 50}"] * 5 + ["snarfling"] * (i % 40 == 0) + ["grobbish"] * (i % 40 == 20 or i % 32 == 1)
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(0, "word1 snarfling"), (1, "word1 grobbish"), (2, "word1")], "doc_id long, text string")
+    scores = []
+    for most in (4000, 200):
+        model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.lit(True), most_texts=most)
+        scores.append([r.score for r in toxicity.score_texts(asked, model).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=0.15)
+    assert all(s[0] > 0.5 > max(s[1:]) for s in scores)
