@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmeans.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, multi_index, ngram_model, source_mixing, toxicity, url_rules
+from lexmeans.llm import (
+    bpe,
+    exact_dedup,
+    hilbert_shards,
+    html_text,
+    jaccard_join,
+    multi_index,
+    ngram_model,
+    personal_data,
+    source_divergence,
+    source_mixing,
+    toxicity,
+    url_rules,
+)
 from lexmeans.session import read_table
 
 URL_RULES = [
@@ -98,3 +111,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return multi_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers in every document.
+
+    The counts and ``base_sha256`` cover the plain forms; ``spans`` lists all that was found.
+    """
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def listed(spans):
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(places, ",")
+
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def source_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set them apart."""
+    return source_divergence.compare_sources(read_table(spark, tables_dir, "documents"))
