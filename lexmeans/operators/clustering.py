@@ -22,7 +22,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,6 +176,7 @@ def run_kmeans(
     until_stable: bool = False,
     stop_at_fixed_point: bool = True,
     on_iteration: Callable[[int, dict], None] | None = None,
+    held: bool = False,
 ) -> KMeansRun:
     """Seeded k-means per group for a fixed number of iterations (or until stable).
 
@@ -196,7 +198,8 @@ def run_kmeans(
     result as running on.
 
     ``on_iteration(iteration, {group: {cluster_id: (centroid, members)}})`` is called
-    after each completed iteration, for example to write it out.
+    after each completed iteration, for example to write it out.  ``held`` tells that the
+    caller has persisted the points.
     """
     spark = points.sparkSession
     group_type = points.schema[group].dataType
@@ -215,7 +218,9 @@ def run_kmeans(
         result.iterations[g] = 0
     previous: dict | None = None
     frozen: dict = {}  # group -> (centroids with members, sse) at its fixed point
-    cached = points.select(group, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.select(group, "features")
+    if not held:
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         round_no = 0
         while active:
@@ -265,7 +270,8 @@ def run_kmeans(
             active -= done
             round_no += 1
     finally:
-        cached.unpersist()
+        if not held:
+            cached.unpersist()
     if not until_stable:
         # A group without points has no clusters left, but every iteration is reported.
         for g, done_rounds in result.iterations.items():
@@ -295,8 +301,20 @@ def nearest_ids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray,
     return idx, dist[np.arange(points.shape[0]), idx]
 
 
+def grouped_points(batch: pa.RecordBatch, group: str):
+    """Yields each group of a batch with its points as the rows of one array."""
+    names = batch.column(group).dictionary_encode(null_encoding="encode")
+    features = batch.column("features")
+    for place, name in enumerate(names.dictionary.to_pylist()):
+        own = features if len(names.dictionary) == 1 else features.filter(pc.equal(names.indices, place))
+        sizes = pc.min_max(pc.list_value_length(own))
+        if sizes["min"] != sizes["max"]:
+            raise ValueError(f"points of {name} have {sizes['min']} to {sizes['max']} dimensions")
+        yield name, own.flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1)
+
+
 def _partial_stats(group: str, current: dict, previous: dict | None, dims: int, data: dict | None = None):
-    """A ``mapInPandas`` function: per task, partial counts, sums and errors per cluster.
+    """A ``mapInArrow`` function: per task, partial counts, sums and errors per cluster.
 
     Each task emits at most k rows per set of centroids, so the shuffle that merges them is
     tiny.  ``model`` is the place of the set in ``current``.
@@ -320,12 +338,9 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int,
     def run(batches):
         # set -> counts, errors and moved points per centroid, and coordinate sums
         totals: dict = {}
-        for pdf in batches:
-            for name, part in pdf.groupby(group, sort=False):
-                if name not in users:
-                    continue
-                pts = np.stack(part["features"].to_numpy())
-                for g in users[name]:
+        for batch in batches:
+            for name, pts in grouped_points(batch, group):
+                for g in users.get(name, ()):
                     ids, cents = tables[g]
                     k = len(ids)
                     if g not in totals:
@@ -342,14 +357,14 @@ def _partial_stats(group: str, current: dict, previous: dict | None, dims: int,
                         moved += np.bincount(idx, weights=(pids[pidx] != ids[idx]), minlength=k).astype(np.int64)
         for g, (n, sse, moved, sums) in totals.items():
             keep = n > 0
-            yield pd.DataFrame(
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "model": places[g],
+                    "model": np.full(keep.sum(), places[g], np.int32),
                     "cluster_id": tables[g][0][keep].astype(np.int32),
                     "n": n[keep],
                     "sse": sse[keep],
                     "moved": moved[keep],
-                    "sums": list(sums[keep]),
+                    "sums": pa.array(list(sums[keep]), pa.list_(pa.float64())),
                 }
             )
 
@@ -367,7 +382,7 @@ def iteration_stats(
     moved, sums``.
     """
     schema = "model int, cluster_id int, n long, sse double, moved long, sums array<double>"
-    partial = points.mapInPandas(_partial_stats(group, current, previous, dims, data), schema)
+    partial = points.mapInArrow(_partial_stats(group, current, previous, dims, data), schema)
     names = list(current)
     agg = partial.groupBy("model", "cluster_id").agg(
         F.sum("n").alias("n"),

@@ -7,7 +7,9 @@ finite numbers with that dimension; every line is its own point, repeats include
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from lexmeans.functions.vectors import (
     parse_vector_column,
 )
 from lexmeans.operators import clustering as K
-from lexmeans.session import new_output_dir
+from lexmeans.operators.model_choice import score_cluster_counts
+from lexmeans.session import new_output_dir, read_table
 from lexmeans.sources import vectors as V
 
 GROUP = "dataset"
@@ -174,17 +177,17 @@ def write_centroids(spark: SparkSession, tables_dir: str, out_dir: str | None =
     step = kmeans_step(spark, tables_dir).persist()
     try:
         datasets = [r[0] for r in step.select(GROUP).distinct().collect()]
-        for ds in sorted(datasets):
-            V.write_centroids(step.where(F.col(GROUP) == ds), f"{out}/{ds}", 0)
+        written = [V.write_centroids(step.where(F.col(GROUP) == ds), f"{out}/{ds}", 0) for ds in sorted(datasets)]
     finally:
         step.unpersist()
-    return _read_back_iterations(spark, out, [0])
+    return _read_back(spark, written)
 
 
-def _read_back_iterations(spark: SparkSession, out: str, iterations: list[int]) -> DataFrame:
-    lines = spark.read.text(f"{out}/*/i*/part-*").select(
-        "value", F.col("_metadata.file_path").alias("path")
-    )
+def _read_back(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The centroid lines of ``<dataset>/i<n>`` folders."""
+    if not folders:
+        return spark.createDataFrame([], f"{GROUP} string, cluster_id int, centroid array<double>, line string")
+    lines = spark.read.text(folders).select("value", F.col("_metadata.file_path").alias("path"))
     cluster_id, centroid = V.parse_centroid_line(F.col("value"))
     m = F.regexp_extract("path", r"/([^/]+)/i([0-9]+)/part-[^/]*\z", 1)
     return lines.select(
@@ -199,8 +202,46 @@ def _read_back_iterations(spark: SparkSession, out: str, iterations: list[int])
 # ----------------------------------------------------------------------------- k-means
 
 
+def check_clustering_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each data set has usable seeds and matching points.
+
+    Returns ``dataset, seeds, bad_seeds, dims, points, other_points, verdict`` for every data set
+    of the point lines, the seed lines and the register of runs.  The k-means jobs below refuse
+    to start unless every verdict on their input is ``ok``.
+    """
+    seeds = V.seed_summary(V.seed_lines(spark, tables_dir))
+    lines = V.parse_points(V.point_lines(spark, tables_dir).select(GROUP, "value"), seeds.select(GROUP, "dims"))
+    return V.clustering_inputs(lines, seeds, read_table(spark, tables_dir, "kmeans_runs"))
+
+
+@contextmanager
+def _checked_points(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
+    """The usable points ``(dataset, features)``, held in memory and on disk while they are needed.
+
+    Each line is parsed once, for the check of the inputs and for all iterations.
+    """
+    seeds = V.seed_summary(V.seed_lines(spark, tables_dir))
+    lines = V.parse_points(V.point_lines(spark, tables_dir).select(GROUP, "value"), seeds.select(GROUP, "dims"))
+    lines = lines.select(GROUP, "status", "features").persist()
+    try:
+        V.require_clustering_inputs(V.clustering_inputs(lines, seeds, seeds))
+        yield lines.where(F.col("status") == VECTOR_STATUS_OK).select(GROUP, "features")
+    finally:
+        lines.unpersist()
+
+
 def _run(spark: SparkSession, tables_dir: str, iterations: int, **kw) -> K.KMeansRun:
-    return K.run_kmeans(_points(spark, tables_dir), _seeds(spark, tables_dir), iterations, GROUP, **kw)
+    with _checked_points(spark, tables_dir) as points:
+        return K.run_kmeans(points, _seeds(spark, tables_dir), iterations, GROUP, held=True, **kw)
+
+
+def kmeans_choose_k(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
+    """K-means with the first 1, 2, ... seeds of each data set, scored to find the best number.
+
+    Returns ``dataset, k, clusters, sse, silhouette, best``; see :func:`score_cluster_counts`.
+    """
+    with _checked_points(spark, tables_dir) as points:
+        return score_cluster_counts(points, _seeds(spark, tables_dir), iterations, GROUP)
 
 
 def kmeans_final(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
@@ -260,10 +301,8 @@ def kmeans_until_stable(spark: SparkSession, tables_dir: str, max_iterations: in
 
 def cluster_profile(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
     """Size and spread of each final cluster: ``dataset, cluster_id, members, mean_distance, max_distance``."""
-    points = _points(spark, tables_dir)
-    run = K.run_kmeans(points, _seeds(spark, tables_dir), iterations, GROUP)
-    final = K.final_frame(spark, run, GROUP)
-    assigned = K.assign_clusters(points, final, GROUP)
+    final = K.final_frame(spark, _run(spark, tables_dir, iterations), GROUP)
+    assigned = K.assign_clusters(_points(spark, tables_dir), final, GROUP)
     return assigned.groupBy(GROUP, "cluster_id").agg(
         F.count(F.lit(1)).alias("members"),
         F.avg("distance").alias("mean_distance"),
@@ -428,6 +467,25 @@ POINT_SUMMARY_SQL = (
 )
 
 
+CLUSTERING_INPUTS_SQL = (
+    "WITH " + _parsed_lines_sql("seed_lines", "dataset") + ", " + _parsed_lines_sql("point_lines", "dataset") + """,
+s AS (
+  SELECT dataset, count(*) FILTER (WHERE ok) AS seeds, count(*) FILTER (WHERE NOT ok) AS bad_seeds,
+         CASE WHEN min(len(vals)) FILTER (WHERE ok) = max(len(vals)) FILTER (WHERE ok) THEN min(len(vals)) FILTER (WHERE ok)::INT END AS dims
+  FROM seed_lines_parsed WHERE NOT blank GROUP BY dataset
+), p AS (
+  SELECT dataset, count(*) FILTER (WHERE fits) AS points, count(*) FILTER (WHERE NOT fits) AS other_points
+  FROM (SELECT l.dataset, coalesce(l.ok AND len(l.vals) = s.dims, false) AS fits
+        FROM point_lines_parsed l LEFT JOIN s USING (dataset) WHERE NOT l.blank) GROUP BY dataset
+), names AS (SELECT dataset FROM seed_lines UNION SELECT dataset FROM point_lines UNION SELECT dataset FROM kmeans_runs)
+SELECT dataset, coalesce(seeds, 0) AS seeds, coalesce(bad_seeds, 0) AS bad_seeds, dims, coalesce(points, 0) AS points,
+       coalesce(other_points, 0) AS other_points,
+       CASE WHEN bad_seeds > 0 THEN 'bad_seeds' WHEN coalesce(seeds, 0) = 0 THEN 'no_seeds' WHEN dims IS NULL THEN 'unequal_seeds'
+            WHEN coalesce(points, 0) = 0 THEN 'no_points' ELSE 'ok' END AS verdict
+FROM names LEFT JOIN s USING (dataset) LEFT JOIN p USING (dataset)"""
+)
+
+
 def _kmeans_chain_sql(iterations: int) -> str:
     """CTEs ``m0 .. m{n-1}``: the centroids and member counts after each iteration."""
     parts = [_POINTS_CTE, "c0 AS (SELECT dataset, cluster_id, centroid FROM seeds)"]

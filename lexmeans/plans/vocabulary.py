@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
+from lexmeans.operators.text_clusters import cluster_texts
 from lexmeans.operators.words import tokenize
 from lexmeans.plans.corpus import TOKENS_SQL, WORD_COUNT_BY_FILE_SQL, word_count_by_file
 from lexmeans.session import new_output_dir
@@ -51,6 +52,11 @@ def file_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     ).where(F.col("rank") <= n)
 
 
+def cluster_files_by_words(spark: SparkSession, tables_dir: str, clusters: int = 10, iterations: int = 10) -> DataFrame:
+    """Files grouped by vocabulary: ``file_name, cluster_id, distance``; see :func:`cluster_texts`."""
+    return cluster_texts(word_count_by_file(spark, tables_dir), clusters, iterations)
+
+
 def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The search index: ``word, file_name, line_nos`` (ascending), written and read back.
 
@@ -99,3 +105,35 @@ SELECT word, file_name, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM ({TOKENS_SQL}) JOIN (SELECT DISTINCT line_id, file_name, line_no FROM corpus_lines) USING (line_id)
 GROUP BY word, file_name
 """
+
+
+def _files_by_words_sql(iterations: int) -> str:
+    """K-means on all pairs of files and centroids, with a row for every word of either."""
+    steps = [
+        f"""
+WITH counts AS ({WORD_COUNT_BY_FILE_SQL}),
+x AS MATERIALIZED (SELECT file_name, word, cnt / sum(cnt) OVER (PARTITION BY file_name) AS v FROM counts),
+files AS MATERIALIZED (SELECT file_name, sum(cnt) AS total FROM counts GROUP BY file_name),
+starts AS (SELECT file_name, row_number() OVER (ORDER BY total DESC, file_name)::INT AS c FROM files QUALIFY c <= 10),
+c0 AS MATERIALIZED (SELECT c, word, v FROM x JOIN starts USING (file_name))"""
+    ]
+    for t in range(iterations + 1):
+        steps.append(
+            f"""
+d{t} AS (
+  SELECT file_name, c, sum((a - b) ** 2) AS d FROM (
+    SELECT file_name, c, word, sum(a) AS a, sum(b) AS b FROM (
+      SELECT file_name, c, word, v AS a, 0 AS b FROM x, (SELECT DISTINCT c FROM c{t})
+      UNION ALL SELECT file_name, c, word, 0, v FROM c{t}, files
+    ) GROUP BY ALL
+  ) GROUP BY ALL
+), a{t} AS MATERIALIZED (SELECT file_name, c, sqrt(d) AS d FROM d{t} QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY d, c) = 1),
+c{t + 1} AS MATERIALIZED (
+  SELECT c, word, sum(v) / any_value(n) AS v FROM x JOIN a{t} USING (file_name) JOIN (SELECT c, count(*) AS n FROM a{t} GROUP BY c) USING (c)
+  GROUP BY c, word
+)"""
+        )
+    return ",".join(steps) + f" SELECT file_name, c AS cluster_id, d AS distance FROM a{iterations}"
+
+
+FILES_BY_WORDS_SQL = _files_by_words_sql(10)

@@ -39,6 +39,51 @@ def seed_dimensions(seeds: DataFrame, group: str = "dataset") -> DataFrame:
     )
 
 
+def seed_summary(seeds: DataFrame, group: str = "dataset") -> DataFrame:
+    """``(group, seeds, bad_seeds, dims)``: well-formed and malformed seed lines of each group.
+
+    ``dims`` is null if the well-formed seeds differ in length or there are none.
+    """
+    parsed = parse_vector_column(seeds, "value", [group])
+    sizes = F.min(F.size("features")), F.max(F.size("features"))
+    return parsed.groupBy(group).agg(
+        F.count_if(F.col("status") == VECTOR_STATUS_OK).alias("seeds"),
+        F.count_if(F.col("status") == VECTOR_STATUS_BAD).alias("bad_seeds"),
+        F.when(sizes[0] == sizes[1], sizes[0]).cast("int").alias("dims"),
+    )
+
+
+def clustering_inputs(points: DataFrame, seeds: DataFrame, groups: DataFrame, group: str = "dataset") -> DataFrame:
+    """Whether each group can be clustered: ``group, seeds, bad_seeds, dims, points, other_points, verdict``.
+
+    ``points`` are lines parsed by :func:`parse_points` with the dimensions of ``seeds``, a
+    :func:`seed_summary`; ``groups`` lists further groups to report on.  The verdict is the first
+    that applies of ``bad_seeds``, ``no_seeds``, ``unequal_seeds``, ``no_points`` and ``ok``.
+    """
+    status = F.col("status")
+    used = points.groupBy(group).agg(
+        F.count_if(status == VECTOR_STATUS_OK).alias("points"),
+        F.count_if(~status.isin(VECTOR_STATUS_OK, VECTOR_STATUS_BLANK)).alias("other_points"),
+    )
+    names = groups.select(group).union(used.select(group)).union(seeds.select(group)).distinct()
+    joined = names.join(seeds, group, "left").join(used, group, "left").fillna(0, ["seeds", "bad_seeds", "points", "other_points"])
+    verdict = (
+        F.when(F.col("bad_seeds") > 0, "bad_seeds")
+        .when(F.col("seeds") == 0, "no_seeds")
+        .when(F.col("dims").isNull(), "unequal_seeds")
+        .when(F.col("points") == 0, "no_points")
+        .otherwise("ok")
+    )
+    return joined.select(group, "seeds", "bad_seeds", "dims", "points", "other_points", verdict.alias("verdict"))
+
+
+def require_clustering_inputs(report: DataFrame, group: str = "dataset") -> None:
+    """Fails if a group of a :func:`clustering_inputs` report is not ``ok``, naming up to ten of them."""
+    refused = report.where("verdict != 'ok'").orderBy(group).select(group, "verdict").head(10)
+    if refused:
+        raise ValueError("cannot cluster " + ", ".join(f"{name} ({verdict})" for name, verdict in refused))
+
+
 def read_seeds(seeds: DataFrame, group: str = "dataset") -> DataFrame:
     """Initial centroids ``(group, cluster_id, centroid)``, numbered 1..k per group.
 

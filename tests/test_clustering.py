@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from lexmeans.functions.vectors import java_double_text, parse_vector_column
@@ -325,7 +326,9 @@ def test_points_that_cannot_be_assigned_fail_the_job(spark):
 
 def test_a_task_sends_one_row_per_centroid_whatever_its_batches():
     batches = [pd.DataFrame({"dataset": ["a", "a"], "features": [[float(i)], [9.0]]}) for i in range(5)]
-    rows = pd.concat(K._partial_stats("dataset", {"a": {1: [0.0], 2: [10.0]}}, None, 1)(iter(batches)))
+    arrow = (pa.RecordBatch.from_pandas(b, preserve_index=False) for b in batches)
+    parts = K._partial_stats("dataset", {"a": {1: [0.0], 2: [10.0]}}, None, 1)(arrow)
+    rows = pa.Table.from_batches(parts).to_pandas()
     assert list(rows["cluster_id"]) == [1, 2]
     assert list(rows["n"]) == [5, 5]
     assert [s[0] for s in rows["sums"]] == [10.0, 45.0]
