@@ -14,8 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_tables import stored
-from lexmeans.session import new_output_dir
+from lexmeans.session import new_output_dir, stored
 
 # Leading hash bits that the directory can tell apart: at most 65,536 cells.
 DIRECTORY_BITS = 16
@@ -104,11 +103,10 @@ def duplicate_groups(docs: DataFrame, index: DataFrame, key: Callable[[Column],
 def drop_duplicates(docs: DataFrame, index: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id stays for their text, one row for each text.
 
-    Columns and their names are those of ``docs``.
+    Columns are those of ``docs``, whatever their names: each row travels as one value.
     """
     text = F.coalesce("text", F.lit(""))
-    keys = {"_key": F.xxhash64(text), "_sha": F.sha2(text, 256), "_id": F.coalesce("doc_id", F.lit(-1))}
-    kept = index.select(
-        F.col("key").alias("_key"), F.col("text_sha256").alias("_sha"), F.coalesce("keep_id", F.lit(-1)).alias("_id")
-    )
-    return docs.withColumns(keys).join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(*docs.columns)
+    keys = [F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("sha"), F.coalesce("doc_id", F.lit(-1)).alias("id")]
+    kept = index.select("key", F.col("text_sha256").alias("sha"), F.coalesce("keep_id", F.lit(-1)).alias("id"))
+    names = ["key", "sha", "id"]
+    return docs.select(F.struct("*").alias("row"), *keys).join(kept, names, "left_semi").dropDuplicates(names).select("row.*")

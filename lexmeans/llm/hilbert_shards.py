@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_tables import running_totals, stored
+from lexmeans.llm.shared_tables import running_totals
+from lexmeans.session import stored
 
 
 def hilbert_index(steps: Sequence[Column], bits: int) -> Column:
@@ -101,25 +102,32 @@ def quantised(df: DataFrame, dimensions: Sequence[str], bits: int) -> DataFrame:
 
 
 def shard_rows(
-    rows: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str], size: str | None = None, bits: int = 5
+    rows: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str], size: str | None = None, bits: int = 5, group: str | None = None
 ) -> DataFrame:
     """Adds ``curve`` (place on the curve), ``shard`` (0 to ``shards - 1``) and ``slot`` (place in it).
 
     Without ``size`` the shards' row counts differ by one at most; with it, the runs are cut
     where the sum of that column passes equal parts, so the sums differ by one row at most.
-    ``ties`` orders rows of one cell.  Pass narrow rows: they are sorted and written once.
+    ``ties`` orders rows of one cell.  Rows with one value of ``group`` lie together, at the least
+    of their places, so that only a border between shards can part them.  Pass narrow rows: they
+    are sorted and written once.  All columns of ``rows`` stay; the three new names must be free.
     """
-    steps = stored(quantised(rows, dimensions, bits), "curve-steps")
+    wanted = [F.col(d).alias(f"axis{i}") for i, d in enumerate(dimensions)]
+    packed = rows.select(F.struct("*").alias("row"), *wanted)
+    steps = quantised(packed, [f"axis{i}" for i in range(len(dimensions))], bits)
     curve = hilbert_index([F.col(f"_step{i}") for i in range(len(dimensions))], bits)
-    placed = steps.withColumns({"curve": curve, "_one": F.lit(1).cast("long")}).select(*rows.columns, "curve", "_one")
-    weight = size or "_one"
-    totals = running_totals(
-        placed, [F.col("curve"), *(F.col(t) for t in ties)], {"_rank": "_one", "_before": weight}
+    placed = stored(steps.select("row", curve.alias("curve")), "curve-places")
+    if group:
+        spread = placed.groupBy(F.col("row")[group].alias("group")).agg(F.min("curve").alias("least"), F.max("curve").alias("most"))
+        apart = spread.where("least < most").select("group", "least")
+        placed = placed.join(apart, F.col("row")[group] == F.col("group"), "left").select("row", F.coalesce("least", "curve").alias("curve"))
+    weighted = placed.select(
+        "row", "curve", F.lit(1).cast("long").alias("one"), (F.col("row")[size] if size else F.lit(1)).cast("long").alias("weight")
     )
-    count, total = steps.agg(F.count(F.lit(1)), F.sum(size) if size else F.count(F.lit(1))).first()
-    shard = F.least(F.floor(F.col("_before") * shards / F.lit(max(total or 0, 1))), F.lit(shards - 1)).cast("int")
+    order = [F.col("curve"), *(F.col("row")[t] for t in ([group] if group else []) + list(ties))]
+    totals = running_totals(weighted, order, {"rank": "one", "before": "weight"})
+    total = weighted.agg(F.sum("weight")).first()[0]
+    shard = F.least(F.floor(F.col("before") * shards / F.lit(max(total or 0, 1))), F.lit(shards - 1)).cast("int")
     sharded = stored(totals.withColumn("shard", shard), "shards")
-    firsts = sharded.groupBy("shard").agg(F.min("_rank").alias("_first"))
-    return sharded.join(F.broadcast(firsts), "shard").select(
-        *rows.columns, "curve", "shard", (F.col("_rank") - F.col("_first")).alias("slot")
-    )
+    firsts = sharded.groupBy("shard").agg(F.min("rank").alias("first"))
+    return sharded.join(F.broadcast(firsts), "shard").select("row.*", "curve", "shard", (F.col("rank") - F.col("first")).alias("slot"))

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmeans.llm.components import connected_components
-from lexmeans.llm.shared_tables import stored
 from lexmeans.llm.word_hashes import hashed_words, sequence_hashes, shingle_hashes
+from lexmeans.session import stored
 
 # How often n-grams occur is counted in this many cells (4 bytes each, sent to the workers).
 FREQUENCY_CELLS = 1 << 20
@@ -247,8 +247,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Documents link when their common n-grams are ``percent`` of all their n-grams or more;
     ``component_id`` is the smallest doc_id reachable over links.  A text with fewer than
     ``width`` words has one n-gram, its whole sequence.  Texts without words, and null, have
-    none and stay alone.  Repeated rows are linked with each other.
+    none and stay alone.  Repeated rows are linked with each other.  Other columns are not read.
     """
+    docs = docs.select("doc_id", "text")
     described, frequency = describe_documents(docs, width)
     meetings = stored(_meetings(prefix_entries(docs, frequency, percent, width)), "prefix-meetings")
     first_pairs = stored(

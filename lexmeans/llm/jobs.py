@@ -50,7 +50,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 8 shards of equal row counts along a Hilbert curve of their metadata."""
+    """All documents in 8 shards of equal row counts along a Hilbert curve of their metadata, equal texts together."""
     text = F.col("text")
     rows = read_table(spark, tables_dir, "documents").select(
         "doc_id",
@@ -58,8 +58,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source",
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.encode(text, "utf-8"), F.encode(F.lit(""), "utf-8"))).alias("text_crc32"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"),
     )
-    sharded = hilbert_shards.shard_rows(rows, ["source", "lang", "size"], 8, ties=["text_crc32", "doc_id"])
+    sharded = hilbert_shards.shard_rows(rows, ["source", "lang", "size"], 8, ties=["doc_id"], group="text_hash")
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )

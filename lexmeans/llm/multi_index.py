@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_tables import stored
+from lexmeans.session import stored
+
 
 # Distinct vectors ranked by one task, and queries it holds at once.
 BLOCK_VECTORS = 20_000
@@ -111,7 +112,8 @@ def nearest_neighbours(
         usable.select("vector_id", "vec_id", "embedding").withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= k + 1),
         "smallest-ids",
     )
-    vectors = members.where("_n = 1").select("vector_id", "embedding")
+    # Of vectors with one score, those with the smallest vec_ids come first.
+    vectors = members.where("_n = 1").select("vector_id", "embedding", F.col("vec_id").alias("first_id"))
     count = vectors.count()
     if not count:
         return spark.createDataFrame([], kinds)
@@ -155,22 +157,29 @@ def nearest_neighbours(
         out: list[tuple[np.ndarray, ...]] = []
         if len(own) and len(asking):
             x, cell, names = np.array(own["embedding"].tolist(), np.float64), own["cell"].to_numpy(), own["vector_id"].to_numpy()
+            first, lengths = own["first_id"].to_numpy(), np.linalg.norm(x, axis=1)
             for name, q, seen in zip(asking["vector_id"], asking["embedding"], asking["cells"]):
                 open_cells = np.zeros(cells, bool)
                 open_cells[seen] = True
                 near = np.flatnonzero(open_cells[cell])
+                q = q.astype(np.float64)
                 rough = x[near] @ q
-                if len(near) > 2 * k + 2:
-                    near = near[np.argpartition(-rough, 2 * k + 1)[: 2 * k + 2]]
-                out.append((np.full(len(near), name), names[near], _inner_products(q.astype(np.float64), x[near])))
-        columns = [np.concatenate(c) for c in zip(*out)] or [[], [], []]
-        return pa.table(dict(zip(("query", "vector_id", "score"), map(pa.array, columns, (pa.int64(), pa.int64(), pa.float64())))))
+                if len(near) > k + 1:
+                    # Sums in another order differ in their last digits; whatever may tie stays.
+                    slack = 1e-12 * np.linalg.norm(q) * lengths[near].max()
+                    near = near[rough >= np.partition(rough, -k - 1)[-k - 1] - slack]
+                score = _inner_products(q, x[near])
+                best = np.lexsort((first[near], -score))[: k + 1]
+                near = near[best]
+                out.append((np.full(len(near), name), names[near], first[near], score[best]))
+        columns = [np.concatenate(c) for c in zip(*out)] or [[], [], [], []]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()])], ["query", "vector_id", "first_id", "score"])
 
     found = (
-        dealt.groupBy("block", "queries").cogroup(routed.groupBy("block", "queries")).applyInArrow(rank, "query long, vector_id long, score double")
+        dealt.groupBy("block", "queries").cogroup(routed.groupBy("block", "queries")).applyInArrow(rank, "query long, vector_id long, first_id long, score double")
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vector_id")
-    nearest = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= 2 * k + 2).drop("_n")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
+    nearest = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n", "first_id")
     by_row = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     # One more than asked for: a query finds itself.
     rows_found = (

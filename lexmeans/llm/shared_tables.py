@@ -7,18 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmeans.session import new_output_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to a new folder in the shared storage, and read back.
-
-    Cuts the lineage: a lost executor costs a read of the files, not a recomputation, and
-    columns that depend on how rows were partitioned keep their values.
-    """
-    path = new_output_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from lexmeans.session import stored
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], weights: Mapping[str, str]) -> DataFrame:
@@ -30,22 +19,23 @@ def running_totals(rows: DataFrame, order: Sequence[Column], weights: Mapping[st
     shifted by the totals of the partitions before it: one small row per partition is all
     that comes together.
     """
-    keys = {f"_order{i}": column for i, column in enumerate(order)}
-    keyed = rows.withColumns({**keys, "_place": F.monotonically_increasing_id()})
-    sort = [*keys, "_place"]
+    keys = [column.alias(f"order{i}") for i, column in enumerate(order)]
+    sort = [*(f"order{i}" for i in range(len(keys))), "place"]
+    # Each row travels as one value, so that its columns may have any names.
+    own = [F.col(c).alias(f"weight{i}") for i, c in enumerate(weights.values())]
+    keyed = rows.select(F.struct("*").alias("row"), *own, *keys, F.monotonically_increasing_id().alias("place"))
     tagged = (
         keyed.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .drop(*sort)
-        .withColumn("_tag", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftrightunsigned("_tag", 33))
+        .withColumn("tag", F.monotonically_increasing_id())
+        .withColumn("part", F.shiftrightunsigned("tag", 33))
     )
     tagged = stored(tagged, "sorted-rows")
-    parts = tagged.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{n}") for n, c in weights.items()))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select(
-        "_part", *(F.coalesce(F.sum(f"_sum_{n}").over(before), F.lit(0)).alias(f"_start_{n}") for n in weights)
-    )
-    inside = Window.partitionBy("_part").orderBy("_tag").rowsBetween(Window.unboundedPreceding, -1)
-    sums = {n: F.col(f"_start_{n}") + F.coalesce(F.sum(c).over(inside), F.lit(0)) for n, c in weights.items()}
-    return tagged.join(F.broadcast(starts), "_part").select(*rows.columns, *(s.alias(n) for n, s in sums.items()))
+    numbers = range(len(weights))
+    parts = tagged.groupBy("part").agg(*(F.sum(f"weight{i}").alias(f"sum{i}") for i in numbers))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", *(F.coalesce(F.sum(f"sum{i}").over(before), F.lit(0)).alias(f"start{i}") for i in numbers))
+    inside = Window.partitionBy("part").orderBy("tag").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.col(f"start{i}") + F.coalesce(F.sum(f"weight{i}").over(inside), F.lit(0)) for i in numbers]
+    return tagged.join(F.broadcast(starts), "part").select("row.*", *(s.alias(n) for s, n in zip(sums, weights)))

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_tables import running_totals, stored
+from lexmeans.llm.shared_tables import running_totals
+from lexmeans.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are whole multiples of 1 / 2**24: integer sums are exact in any order.
@@ -113,14 +114,15 @@ def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` (see :func:`mix_sources`) takes them.
 
     Rows alike in doc_id, text and source count as one document, repeated as often as all
-    of them are taken.  The texts are shuffled once.
+    of them are taken.  The texts are shuffled once.  Columns are those of ``docs``, whatever
+    their names: each row travels as one value.
     """
-    keys = ["_id", "_hash"]
+    keys = ["id", "hash"]
     copies = (
         mixed.where("copies > 0")
-        .groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("row_hash").alias("_hash"))
-        .agg(F.sum("copies").alias("_copies"))
+        .groupBy(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("row_hash").alias("hash"))
+        .agg(F.sum("copies").alias("copies"))
     )
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": row_hash(docs)})
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("id"), row_hash(docs).alias("hash"))
     taken = keyed.dropDuplicates(keys).join(copies, keys)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmeans.llm.components import connected_components
-from lexmeans.llm.shared_tables import stored
+from lexmeans.session import stored
 
 # An attribute's value, with its quotes.
 VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^"'\s>]+)"""
@@ -28,8 +28,6 @@ REFERENCES = r"(?s)&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*(?:;|(?!
 NAMED = "\x02".join(f"{name}\x01{value}" for name, value in html5.items())
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Query parameters that only tell where a visitor came from.
-TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*"
 
 
 def url_host(url: Column) -> Column:
@@ -42,16 +40,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def canonical_address(url: Column) -> Column:
-    """The address without scheme, ``www.``, tracking parameters and fragment; null without ``://``."""
-    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
-    kept = F.regexp_replace(F.regexp_replace(F.concat(F.lit("&"), query), "&" + TRACKING, ""), "^&", "")
-    address = F.concat(
-        F.regexp_replace(url_host(url), r"^www\.", ""),
-        F.regexp_replace(url_path(url), "/$", ""),
-        F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept)),
-    )
-    return F.when(url.contains("://"), address)
+def page_address(url: Column) -> Column:
+    """The address with a lower-case host and without its fragment; null without ``://``.
+
+    Nothing else is taken for equal: only declared links say that two addresses name one page.
+    """
+    start, rest = F.regexp_extract(url, r"(?s)^(.*?://)", 1), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(url.contains("://"), F.concat(start, url_host(url), rest))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,7 +94,7 @@ def _without_dots(url: Column) -> Column:
     # At the end they name a folder.
     steps = F.split(F.regexp_replace(url_path(url), r"(/\.\.?)$", "$1/"), "/")
     path = F.aggregate(
-        F.slice(steps, 2, 1_000_000),
+        F.slice(steps, F.lit(2), F.size(steps)),
         F.array().cast("array<string>"),
         lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
         .when(step == ".", kept)
@@ -157,10 +152,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
     and none is allowed by rule; otherwise it is allowed.  Null and malformed urls have an
     empty host and path, fit no rule, link with nothing and are allowed.
     """
-    address = canonical_address(F.col("url"))
+    address = page_address(F.col("url"))
     ends = [F.col("from_url"), F.col("to_url")]
     linked = stored(
-        links.select(*(canonical_address(u).alias(n) for n, u in zip("ab", ends))).where("a != b").distinct(), "url-links"
+        links.select(*(page_address(u).alias(n) for n, u in zip("ab", ends))).where("a != b").distinct(), "url-links"
     )
     components = stored(connected_components(linked), "url-components")
     urls = pages.select("url").union(links.select("from_url")).union(links.select("to_url"))

@@ -137,16 +137,46 @@ def test_hilbert_neighbours_touch_and_shards_are_even(spark, docs):
     assert all(sorted(s) == list(range(len(s))) for s in shards.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, i * 37 % 101, ["a", "b", None][i % 3], f"t{i % 30}" if i % 2 else f"own{i}", "clash") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, size long, source string, text string, weight string")
+    found = hilbert_shards.shard_rows(df, ["source", "size"], 5, ["doc_id"], group="text").collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(rows, key=lambda r: r[0])
+    shards: dict = {}
+    for r in found:
+        shards.setdefault(r.text, set()).add(r.shard)
+    # Four borders part four groups at most.
+    assert sum(len(s) > 1 for s in shards.values()) <= 4
+    assert {sum(r.shard == s for r in found) for s in range(5)} == {80}
+
+
+def test_columns_with_clashing_names_keep_their_values(spark):
+    """Columns named like those that the operators work with."""
+    names = ["_key", "key", "sha", "_id", "id", "_hash", "hash", "copies", "_copies", "row", "class_id", "group", "rank"]
+    rows = [(i, f"text {i // 2} of five words", "a", *(f"{n}{i}" for n in names)) for i in range(8)]
+    df = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(n + ' string' for n in names)}")
+    left = exact_dedup.drop_duplicates(df, exact_dedup.build_index(df))
+    assert sorted(tuple(r) for r in left.collect()) == [r for r in rows if r[0] % 2]
+    taken = source_mixing.take_mix(df, source_mixing.mix_sources(df))
+    assert taken.columns == df.columns and {tuple(r) for r in taken.collect()} == set(rows)
+    groups = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(df).collect()}
+    assert groups == {i: i - i % 2 for i in range(8)}
+
+
 def test_blocked_pages_take_their_aliases_with_them(spark):
     urls = ["http://bad.org/x", "https://www.mirror.com/x#top", "http://good.com/", "http://far.com", None, "no url", "http://BAD.org/ok/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    links = [("http://mirror.com/x/", "http://hop.com/1"), ("http://hop.com/1", "http://bad.org/x"),
+    links = [("https://www.mirror.com/x", "http://hop.com/1"), ("http://hop.com/1", "http://bad.org/x"),
              ("http://far.com", "http://bad.org/ok/1"), ("http://far.com", "http://bad.org/x2"), (None, "http://bad.org/x")]
     rules = [("block", "bad.org", "/"), ("allow", "bad.org", "/ok/")]
     found = {r.page_id: r for r in url_rules.judge_urls(pages, spark.createDataFrame(links, "from_url string, to_url string"), rules).collect()}
     assert [found[i].verdict for i in range(7)] == ["block", "block", "allow", "allow", "allow", "allow", "allow"]
     assert (found[6].host, found[6].path, found[6].rule) == ("bad.org", "/ok/1", "bad.org/ok/")
     assert (found[5].host, found[5].path, found[1].inherited) == ("", "", True)
+    # Addresses that only look alike are different pages.
+    alike = spark.createDataFrame([(1, "http://bad.org"), (2, "http://www.hop.com/1"), (3, "http://hop.com/1/"), (4, "http://HOP.com/1#a")], "page_id long, url string")
+    found = url_rules.judge_urls(alike, spark.createDataFrame(links, "from_url string, to_url string"), rules).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "allow", 3: "allow", 4: "block"}
     html = "<link href='http://a.com/1' rel=canonical><META http-equiv=refresh content='0; url=http://b.com/'>"
     page = spark.createDataFrame([("http://c.com", html), ("http://d.com", None)], "url string, html string")
     assert {r.to_url for r in url_rules.declared_links(page).collect()} == {"http://a.com/1", "http://b.com/"}
@@ -233,6 +263,25 @@ def test_neighbours_equal_brute_force_when_all_cells_are_visited(spark):
     assert multi_index.nearest_neighbours(df.where("vec_id > 299")).count() == 0
 
 
+def test_vectors_with_one_score_come_by_id(spark):
+    # The first component decides the score with row 0; the others make all vectors different.
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, i / 7, 0.0]) for i in range(300, 0, -1)]
+    found = multi_index.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=1000)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(1, 21))
+
+
+def test_most_neighbours_are_found_in_the_visited_cells(spark):
+    vectors = np.random.default_rng(7).normal(size=(4000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in multi_index.nearest_neighbours(df, every=50, least=0).collect()}
+    true = set()
+    for i in range(0, 4000, 50):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        true |= {(i, int(j)) for j in np.argsort(-scores)[:20]}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
 def test_toxic_words_are_learnt_and_clean_texts_left_alone(spark):
     pick = random.Random(1)
     # Invented words stand for insults.
