@@ -6,14 +6,18 @@ Every job counts each ``line_id`` once and splits text into words as described i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
+from lexmeans.operators.phrases import find_phrases, write_phrase_index
+from lexmeans.operators.spelling import one_edit_apart
 from lexmeans.operators.text_clusters import cluster_texts
 from lexmeans.operators.words import tokenize
-from lexmeans.plans.corpus import TOKENS_SQL, WORD_COUNT_BY_FILE_SQL, word_count_by_file
-from lexmeans.session import new_output_dir
+from lexmeans.plans.corpus import TOKENS_SQL, WORD_COUNT_BY_FILE_SQL, WORD_COUNT_SQL, corpus_word_counts, word_count_by_file
+from lexmeans.session import new_output_dir, stored
 from lexmeans.sources.corpus import corpus_lines, distinct_lines
 
 
@@ -76,6 +80,34 @@ def find_word(spark: SparkSession, index_dir: str, word: str) -> DataFrame:
     return spark.read.parquet(index_dir).where(F.col("word") == word)
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str, least_length: int = 4) -> DataFrame:
+    """For words seen once, the most frequent word one edit away: ``word, suggestion, cnt``.
+
+    Checks words of ``least_length`` or more characters; suggestions occur at least twice.  Ties
+    go to the first word in byte order.
+    """
+    counts = stored(corpus_word_counts(spark, tables_dir), "word-counts")
+    rare = counts.where((F.col("cnt") == 1) & (F.char_length("word") >= least_length))
+    known = counts.where("cnt > 1").select(F.col("word").alias("other"), "cnt")
+    found = one_edit_apart(rare, known).join(known, "other")
+    best = found.groupBy("word").agg(F.min(F.struct(-F.col("cnt"), "other")).alias("best"))
+    return best.select("word", F.col("best.other").alias("suggestion"), (-F.col("best")["col1"]).alias("cnt"))
+
+
+PHRASES = ("Open Reading Terms", "Lantern Row Press", "chapter IV", "well-known")
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, phrases: Sequence[str] = PHRASES, index_dir: str | None = None) -> DataFrame:
+    """Where the given phrases stand, across line breaks: ``phrase, file_name, word_no, line_no``.
+
+    Writes the positional index first and answers from it; :func:`find_phrases` answers further
+    searches from the same ``index_dir``.
+    """
+    path = index_dir or new_output_dir(spark, "phrase-index")
+    write_phrase_index(distinct_lines(corpus_lines(spark, tables_dir), "file_name", "line_no", "text"), path)
+    return find_phrases(spark.read.parquet(path), phrases)
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 WORD_PAIRS_SQL = f"""
@@ -137,3 +169,29 @@ c{t + 1} AS MATERIALIZED (
 
 
 FILES_BY_WORDS_SQL = _files_by_words_sql(10)
+
+SUGGESTIONS_SQL = f"""
+WITH counts AS MATERIALIZED ({WORD_COUNT_SQL}),
+shorter AS MATERIALIZED (
+  SELECT word, cnt, i, word[1:i - 1] || word[i + 1:] AS rest FROM (SELECT *, unnest(range(1, length(word) + 1)) AS i FROM counts)
+), pairs AS (
+  SELECT a.word, b.word AS suggestion, b.cnt FROM shorter a JOIN counts b ON a.rest = b.word WHERE a.cnt = 1 AND b.cnt > 1
+  UNION SELECT a.word, b.word, b.cnt FROM counts a JOIN shorter b ON a.word = b.rest WHERE a.cnt = 1 AND b.cnt > 1
+  UNION SELECT a.word, b.word, b.cnt FROM shorter a JOIN shorter b USING (rest, i) WHERE a.cnt = 1 AND b.cnt > 1 AND a.word <> b.word
+)
+SELECT * FROM pairs WHERE length(word) >= 4 QUALIFY row_number() OVER (PARTITION BY word ORDER BY cnt DESC, suggestion) = 1
+"""
+
+PHRASE_PLACES_SQL = f"""
+WITH placed AS (
+  SELECT file_name, line_no, word, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id, token_no) AS word_no
+  FROM ({TOKENS_SQL}) JOIN (SELECT DISTINCT line_id, file_name, line_no FROM corpus_lines) USING (line_id)
+), phrases AS (
+  SELECT unnest(['Open Reading Terms', 'Lantern Row Press', 'chapter IV', 'well-known']) AS phrase,
+         unnest([['open', 'reading', 'terms'], ['lantern', 'row', 'press'], ['chapter', 'iv'], ['well', 'known']]) AS words
+), runs AS (
+  SELECT file_name, line_no, word_no, list(word) OVER (PARTITION BY file_name ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS words
+  FROM placed
+)
+SELECT phrase, file_name, word_no, line_no FROM runs r JOIN phrases p ON r.words[1:len(p.words)] = p.words
+"""
