@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_tables import stored
+from lexmeans.session import stored
+
 
 WORDS = re.compile(r"[^\W\d_]+").findall
 # Lengths of the word beginnings that can be voters; a whole word ends in a mark.
@@ -116,8 +117,35 @@ def find_voters(sample: DataFrame, stands_for: tuple[float, float], most: int, l
     )
 
 
-def collect_votes(sample: DataFrame, voters: dict[str, tuple[int, ...]], count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The votes on every text of ``sample``, a bounded table, as a matrix of 0 and 1, and the texts' labels."""
+class Votes(NamedTuple):
+    """Which voters speak on which texts: parallel arrays of text and voter numbers, and the sizes."""
+
+    text: np.ndarray
+    voter: np.ndarray
+    texts: int
+    voters: int
+
+    def per_text(self, of_voters: np.ndarray) -> np.ndarray:
+        """Sums ``of_voters`` over the voters that speak on each text."""
+        return np.bincount(self.text, of_voters[self.voter], self.texts)
+
+    def per_voter(self, of_texts: np.ndarray) -> np.ndarray:
+        """Sums ``of_texts`` over the texts on which each voter speaks."""
+        return np.bincount(self.voter, of_texts[self.text], self.voters)
+
+    def together(self, weight: np.ndarray) -> np.ndarray:
+        """Summed ``weight`` of the texts on which each two voters speak."""
+        sums = np.zeros((self.voters, self.voters))
+        for start in range(0, self.texts, 256):
+            own = slice(*np.searchsorted(self.text, [start, start + 256]))
+            part = np.zeros((256, self.voters))
+            part[self.text[own] - start, self.voter[own]] = np.sqrt(weight[self.text[own]])
+            sums += part.T @ part
+        return sums
+
+
+def collect_votes(sample: DataFrame, voters: dict[str, tuple[int, ...]], count: int) -> tuple[Votes, np.ndarray]:
+    """The votes on every text of ``sample``, a bounded table, and the texts' labels."""
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = VoteReader(voters)
@@ -125,10 +153,9 @@ def collect_votes(sample: DataFrame, voters: dict[str, tuple[int, ...]], count:
             yield pd.DataFrame({"votes": [read(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
     rows = sample.select("text", F.col("toxic").cast("int")).mapInPandas(vote, "votes array<int>, toxic int").toPandas()
-    votes = np.zeros((len(rows), count), np.float32)
-    for i, fired in enumerate(rows["votes"]):
-        votes[i, fired] = 1
-    return votes, rows["toxic"].to_numpy()
+    text = np.repeat(np.arange(len(rows), dtype=np.int32), [len(v) for v in rows["votes"]])
+    voter = np.concatenate([np.zeros(0, np.int32), *rows["votes"]]).astype(np.int32)
+    return Votes(text, voter, len(rows), count), rows["toxic"].to_numpy()
 
 
 class VoteReader:
@@ -156,7 +183,7 @@ class VoteReader:
         return [n for sign, level in spoken(counts.items(), len(words)) if (n := self.voters[sign][level]) >= 0]
 
 
-def label_probabilities(votes: np.ndarray, counts: np.ndarray, right: np.ndarray, rate: float, rounds: int = 10) -> np.ndarray:
+def label_probabilities(votes: Votes, counts: np.ndarray, right: np.ndarray, rate: float, rounds: int = 10) -> np.ndarray:
     """The generative label model: the probability that each text is toxic.
 
     Text ``i`` counts ``counts[i]`` times, once on average.
@@ -164,38 +191,49 @@ def label_probabilities(votes: np.ndarray, counts: np.ndarray, right: np.ndarray
     by those accuracies, discounting voters by their correlation with others among texts of
     one probable label, and estimates the accuracies anew from the probabilities.
     """
-    if not votes.shape[1]:
-        return np.full(len(votes), rate)
-    prior, fired = np.log(rate / (1 - rate)), counts @ votes + 1e-9
-    chance = np.full(len(votes), rate)
+    if not votes.voters:
+        return np.full(votes.texts, rate)
+    prior, fired = np.log(rate / (1 - rate)), votes.per_voter(counts) + 1e-9
+    chance = np.full(votes.texts, rate)
     for _ in range(rounds):
         # Among probably toxic texts, two voters that always speak together are one.
-        weight = (counts * np.maximum(chance, 1e-6))[:, None]
-        centred = (votes - (weight * votes).sum(0) / weight.sum()) * np.sqrt(weight)
-        spread = np.sqrt((centred**2).sum(0)) + 1e-9
-        together = np.clip((centred.T @ centred) / np.outer(spread, spread), 0, 1) ** 2
+        weight = counts * np.maximum(chance, 1e-6)
+        mean = votes.per_voter(weight) / weight.sum()
+        together = votes.together(weight)
+        together -= np.outer(mean * weight.sum(), mean)
+        spread = np.sqrt(np.maximum(together.diagonal(), 0)) + 1e-9
+        together /= spread[:, None]
+        together /= spread
+        np.clip(together, 0, 1, out=together)
+        together *= together
         np.fill_diagonal(together, 1)
         odds = (np.log(right / (1 - right)) - prior) / together.sum(1)
-        chance = 1 / (1 + np.exp(-np.clip(prior + votes @ odds, -30, 30)))
-        right = np.clip((votes.T @ (counts * chance) + 2 * right) / (fired + 2), 0.01, 0.99)
+        chance = 1 / (1 + np.exp(-np.clip(prior + votes.per_text(odds), -30, 30)))
+        right = np.clip((votes.per_voter(counts * chance) + 2 * right) / (fired + 2), 0.01, 0.99)
     return chance
 
 
 def fit_linear(
-    votes: np.ndarray, counts: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 300
+    votes: Votes, counts: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 300
 ) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities, by accelerated gradient descent; text ``i`` counts ``counts[i]`` times."""
-    x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)]).astype(np.float64)
-    ridge = np.full(x.shape[1], penalty)
+
+    def scores(weights: np.ndarray) -> np.ndarray:
+        return votes.per_text(weights[:-1]) + weights[-1]
+
+    def sums(of_texts: np.ndarray) -> np.ndarray:
+        return np.append(votes.per_voter(of_texts), of_texts.sum())
+
+    ridge = np.full(votes.voters + 1, penalty)
     ridge[-1] = 1e-3
-    vector = np.random.default_rng(0).normal(size=x.shape[1])
+    vector = np.random.default_rng(0).normal(size=votes.voters + 1)
     for _ in range(20):
-        vector = x.T @ (counts * (x @ vector))
+        vector = sums(counts * scores(vector))
         vector /= np.linalg.norm(vector) + 1e-12
-    step = 1 / (0.25 * np.linalg.norm(np.sqrt(counts) * (x @ vector)) ** 2 + penalty)
-    weights = ahead = np.zeros(x.shape[1])
+    step = 1 / (0.25 * np.linalg.norm(np.sqrt(counts) * scores(vector)) ** 2 + penalty)
+    weights = ahead = np.zeros(votes.voters + 1)
     for k in range(rounds):
-        slope = x.T @ (counts * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target)) + ridge * ahead
+        slope = sums(counts * (1 / (1 + np.exp(-np.clip(scores(ahead), -30, 30))) - target)) + ridge * ahead
         new = ahead - step * slope
         ahead = new + k / (k + 3) * (new - weights)
         weights = new
@@ -234,7 +272,8 @@ def train(
 def score_texts(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """``docs`` with the toxicity of the whole ``text``, 0 to 1, in a new column ``name``.
 
-    Null, empty and wordless texts get the score of a text on which no voter speaks.
+    Null, empty and wordless texts get the score of a text on which no voter speaks.  A column
+    called ``name`` is replaced; all others stay.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
