@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmeans.llm import bpe, exact_dedup, jaccard_join, source_mixing, toxicity
-from lexmeans.llm.shared_tables import stored
-from lexmeans.session import read_table
+from lexmeans.session import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is below one half, learnt from all stored labels."""
+    """Documents whose toxicity is below one half, learnt from all stored labels.
+
+    Null and empty texts are kept.  Columns may have any names: each row travels as one value.
+    """
     model = toxicity.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), F.lit(True))
-    name = "_toxicity"
-    return toxicity.score_texts(docs, model, name).where(F.col(name) < 0.5).drop(name)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return toxicity.score_texts(rows, model, "score").where("score < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +42,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: some not at all, some up to three times."""
+    """Documents as often as the mix takes them: some not at all, some up to three times.
+
+    Null and empty texts have no words; whether they are taken depends on their source's share.
+    """
     return source_mixing.take_mix(docs, stored(source_mixing.mix_sources(docs), "mix"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, ready for training: ``doc_id, source, n_tokens, ids``."""
+    """Token ids of every document, ready for training: ``doc_id, source, n_tokens, ids``.
+
+    Null and empty texts have no ids.  Repeated rows are encoded each time; other columns end here.
+    """
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coded = bpe.encode_documents(docs, tokenizer_file, keep=("doc_id", "source"))
     return coded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
