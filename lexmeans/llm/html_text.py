@@ -10,6 +10,7 @@ long, belongs to it as well unless it mostly consists of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,16 +25,17 @@ INLINE = frozenset(
 )
 # Elements that never hold article text.
 DROPPED_TAGS = frozenset(
-    "head title nav footer aside form button select option input textarea script style noscript template iframe "
+    "head title nav footer aside button select option input textarea script style noscript template iframe "
     "object svg canvas dialog menu".split()
 )
 # Words in class or id that mark something beside the article.
 DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus "
-    "replies respond cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe "
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion "
+    "cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe "
     "subscription share sharing social breadcrumb breadcrumbs pagination pager related recommended "
     "nav navbar navigation menu".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 # The same, unless the name also speaks of content ("content-with-sidebar").
 DOUBTFUL_NAMES = frozenset("sidebar header footer banner masthead toolbar widget login search".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
@@ -52,72 +54,82 @@ LINK_SHARE = 0.5
 
 
 class Element:
-    """An element with the range of text blocks inside it and what its score is made of."""
+    """An element, what is known when it opens, and what its content adds up to."""
 
-    __slots__ = ("tag", "parent", "dropped", "in_article", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "doubt", "in_article", "in_link", "block", "points", "chars", "link_chars", "titled", "articles")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, doubt: str | None = None) -> None:
+        self.tag, self.parent, self.doubt = tag, parent, doubt
+        self.dropped = doubt == "never" or (parent is not None and parent.dropped)
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        inside = parent if parent is not None and tag in INLINE else None
+        self.in_link = tag == "a" or (inside is not None and inside.in_link)
+        # The element that holds the text of a line.
+        self.block = inside.block if inside is not None and inside.parent else self
+        self.clear()
+        self.titled, self.articles = tag in ("main", "h1"), int(tag == "article")
+
+    def clear(self) -> None:
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / max(self.chars, 1))
 
 
-def _beside_article(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+def _doubt(tag: str, attrs: dict[str, str | None], in_article: bool) -> str | None:
+    """Why an element may stand beside the article: "never" part of it, "comments", a "header", or "beside"."""
     if tag in ("html", "body", "article", "main"):
-        return False
-    if tag in DROPPED_TAGS or (tag == "header" and not in_article):
-        return True
+        return None
+    if tag in DROPPED_TAGS:
+        return "never"
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in DROPPED_ROLES:
-        return True
+        return "never"
     if re.search(r"display\s*:\s*none", attrs.get("style") or "", re.I):
-        return True
-    names = set(re.findall(r"[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
-    return bool(names & DROPPED_NAMES) or bool(names & DOUBTFUL_NAMES and not names & CONTENT_NAMES and not in_article)
+        return "never"
+    names = [set(re.findall(r"[a-z]+", n)) for n in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()]
+    words = set().union(*names)
+    # In "post comments-open" the first name says what the element is, the second only how.
+    content = any(n <= CONTENT_NAMES for n in names)
+    for marks, doubt in ((COMMENT_NAMES, "comments"), (DROPPED_NAMES, "beside")):
+        if any(n & marks and (len(n) == 1 or not content) for n in names):
+            return doubt
+    if tag == "header":
+        return "header" if in_article else "never"
+    return "beside" if tag == "form" or (words & DOUBTFUL_NAMES and not words & CONTENT_NAMES) else None
 
 
 class PageTree(HTMLParser):
-    """Reads a page into text blocks, each with the element that holds it and its share of link text."""
+    """Reads a page into text blocks, each with the element that holds it and its number of linked characters."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.here = Element("", None, False)
-        self.blocks: list[tuple[str, Element, float]] = []
+        self.here = Element("", None)
+        self.elements = [self.here]
+        self.open: Counter = Counter()
+        self.blocks: list[tuple[str, Element, int]] = []
         self.pieces: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
-        holder = self.here
-        while holder.parent and holder.tag in INLINE:
-            holder = holder.parent
-        if text and not holder.dropped:
-            linked = min(self.linked, len(text))
-            self.blocks.append((text, holder, linked / len(text)))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            # The block's own element doesn't compete: a container gathers several.
-            above, level = (holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder), 1
-            while above:
-                above.points += points / level
-                level += 1
-                above = above.parent
-            above = holder
-            while above:
-                above.chars += len(text)
-                above.link_chars += linked
-                above = above.parent
+        if text and not self.here.block.dropped:
+            self.blocks.append((text, self.here.block, min(self.linked, len(text))))
         self.pieces, self.linked = [], 0
 
+    def leave(self) -> None:
+        self.open[self.here.tag] -= 1
+        self.here = self.here.parent
+
     def close_to(self, element: Element) -> None:
         """Leaves ``element`` and everything open inside it."""
         self.end_block()
         while self.here is not element:
-            self.here = self.here.parent
-        self.here = element.parent
+            self.leave()
+        self.leave()
 
     def open_element(self, tags: set[str], stops: set[str]) -> Element | None:
+        if not any(self.open[tag] for tag in tags):
+            return None
         at = self.here
         while at.parent and at.tag not in stops:
             if at.tag in tags:
@@ -138,11 +150,9 @@ class PageTree(HTMLParser):
                 self.close_to(old)
             if tag in CLOSES and (old := self.open_element(*CLOSES[tag])):
                 self.close_to(old)
-        dropped = self.here.dropped or _beside_article(tag, dict(attrs), self.here.in_article)
-        if dropped and not self.here.dropped and tag in INLINE:
-            # Text before a dropped part of the line stays.
-            self.pieces.append("")
-        self.here = Element(tag, self.here, dropped)
+        self.here = Element(tag, self.here, None if self.here.dropped else _doubt(tag, dict(attrs), self.here.in_article))
+        self.open[tag] += 1
+        self.elements.append(self.here)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -151,31 +161,55 @@ class PageTree(HTMLParser):
             return
         if tag in INLINE:
             while self.here is not element:
-                self.here = self.here.parent
-            self.here = element.parent
+                self.leave()
+            self.leave()
         else:
             self.close_to(element)
 
     def handle_data(self, data: str) -> None:
         if not self.here.dropped:
             self.pieces.append(data)
-            at = self.here
-            while at.parent and at.tag in INLINE:
-                if at.tag == "a":
-                    self.linked += len(data.strip())
-                    break
-                at = at.parent
+            if self.here.in_link:
+                self.linked += len(data.strip())
+
+    def add_up(self) -> None:
+        """Gives every element the sums over the blocks inside it that aren't dropped."""
+        for element in self.elements:
+            element.clear()
+        for text, element, linked in self.blocks:
+            if not element.dropped:
+                element.chars += len(text)
+                element.link_chars += linked
+                # The block's own element doesn't compete: a container gathers several.
+                above = element.parent if element.tag in PARAGRAPHS and element.parent else element
+                above.points += 1 + text.count(",") + min(len(text) / 100, 3)
+        for element in reversed(self.elements[1:]):
+            above = element.parent
+            above.points += element.points / 2
+            above.chars += element.chars
+            above.link_chars += element.link_chars
+
+    def settle_doubts(self) -> None:
+        """Drops doubtful elements, but not one that holds most of the text and the title or article of the page."""
+        self.add_up()
+        for element in reversed(self.elements[1:]):
+            element.parent.titled |= element.titled or element.tag in HEADINGS and element.parent.tag == "header"
+            element.parent.articles += element.articles
+        page = self.elements[0]
+        unmarked = not (page.titled or page.articles)
+        for element in self.elements[1:]:
+            most = 2 * element.chars > page.chars
+            kept = {
+                "comments": most and element.titled,
+                "header": element.titled,
+                "beside": most and (element.titled or element.articles or unmarked),
+            }.get(element.doubt, True)
+            element.dropped = element.dropped or element.parent.dropped or not kept
+        self.add_up()
 
 
 PARAGRAPHS = frozenset("p pre blockquote li dt dd td th tr h1 h2 h3 h4 h5 h6 figcaption caption".split())
-
-
-def _belongs(element: Element, link_share: float, article: Element, around: set[Element]) -> bool:
-    """Whether a block in ``element`` is part of the article; ``around`` holds what encloses ``article``."""
-    while element is not article and element not in around:
-        link_share = element.link_chars / element.chars
-        element = element.parent
-    return element is article or link_share < LINK_SHARE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def main_text(html: str) -> str:
@@ -188,21 +222,37 @@ def main_text(html: str) -> str:
     tree.feed(html)
     tree.close()
     tree.end_block()
-    scored: dict[Element, None] = {}
-    for _, element, _ in tree.blocks:
-        while element and element not in scored:
-            scored[element] = None
-            element = element.parent
+    tree.settle_doubts()
+    scored = [e for e in tree.elements if e.chars and not e.dropped]
     if not scored:
         return ""
-    article = above = max(scored, key=lambda e: e.score())
+    # Of equal elements the innermost counts.
+    article = above = max(reversed(scored), key=lambda e: e.score())
     while above := above.parent:
-        if above.tag in ("article", "main"):
+        # A list of articles belongs to none of them.
+        if above.tag in ("article", "main") and not (article.articles and above.articles - (above.tag == "article") > article.articles):
             article = above
     around, above = set(), article
     while above := above.parent:
         around.add(above)
-    return "\n".join(text for text, e, link_share in tree.blocks if _belongs(e, link_share, article, around))
+    # What lies in or beside the article: the outermost element that doesn't enclose it decides.
+    outermost: dict[Element, Element] = {}
+    for element in tree.elements:
+        if element not in around:
+            outermost[element] = outermost.get(element.parent, element)
+    several = any(e.tag == "main" and e.articles > article.articles for e in around)
+
+    def belongs(element: Element, text: str, linked: int) -> bool:
+        if element.dropped:
+            return False
+        top = outermost.get(element)
+        if top is article:
+            return True
+        if several and top is not None and top.articles:
+            return False
+        return (linked / len(text) if top is None else top.link_chars / top.chars) < LINK_SHARE
+
+    return "\n".join(text for text, element, linked in tree.blocks if belongs(element, text, linked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

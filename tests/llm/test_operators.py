@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,6 +227,38 @@ def test_short_parts_and_references_stay_in_the_article():
     assert html_text.main_text(page).split("\n") == ["Headline", "Loose", *lines, "Short"]
 
 
+LONG = "One long sentence, with a few words, stands for a paragraph of the article."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        # Parts named as something else inside the article.
+        "<main><h1>T</h1><p>{0}</p><div class=sidebar>no</div><div class='site-footer'>no</div><div class=widget>no</div><div class=ad-banner>no</div><p>{0}</p></main>",
+        "<main><header>Site name</header><h1>T</h1><p>{0}</p><p>{0}</p></main>",
+        "<article><header><h1>T</h1></header><p>{0}</p><p>{0}</p></article>",
+        # Containers whose names or tags speak of other things.
+        "<div class='post comments-open'><h1>T</h1><p>{0}</p><p>{0}</p></div><div class=comments><p>no</p></div>",
+        "<div class='entry share-enabled'><h1>T</h1><p>{0}</p><p>{0}</p></div>",
+        "<div class='modal-page'><h1>T</h1><p>{0}</p><p>{0}</p></div>",
+        "<form action=/><div><h1>T</h1><p>{0}</p><p>{0}</p><input value=no><button>no</button></div></form>",
+        # A list of other articles beside the one that counts.
+        "<main><article><h1>T</h1><p>{0}</p><p>{0}</p></article><article><h2>no</h2><p>no, no</p></article><article><p>no</p></article></main>",
+        # Advertising and comments that are longer than the article.
+        "<div class=ad>{0}{0}{0}</div><article><h1>T</h1><p>{0}</p><p>{0}</p></article><div class=comments><p>{0}{0}{0}</p><p>{0}{0}{0}</p></div>",
+    ],
+)
+def test_names_alone_do_not_decide_about_the_article(page):
+    assert html_text.main_text(page.format(LONG)) == f"T\n{LONG}\n{LONG}"
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.monotonic()
+    for tag in ("div", "b", "li", "p", "td"):
+        assert html_text.main_text(f"<{tag}>x" * 20_000).count("x") == 20_000
+    assert time.monotonic() - start < 60
+
+
 def test_token_ids_equal_those_of_the_public_library(docs):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(TOKENIZER)
     rows, df = docs
