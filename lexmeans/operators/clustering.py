@@ -383,17 +383,16 @@ def iteration_stats(
     """
     schema = "model int, cluster_id int, n long, sse double, moved long, sums array<double>"
     partial = points.mapInArrow(_partial_stats(group, current, previous, dims, data), schema)
+    # One sum over numbered values keeps the plan small, however many coordinates there are.
+    counts = F.array(*(F.col(c).cast("double") for c in ("n", "sse", "moved")))
+    values = partial.select("model", "cluster_id", F.posexplode(F.concat(counts, "sums")).alias("place", "value"))
     names = list(current)
-    agg = partial.groupBy("model", "cluster_id").agg(
-        F.sum("n").alias("n"),
-        F.sum("sse").alias("sse"),
-        F.sum("moved").alias("moved"),
-        *[s.alias(f"_s{i}") for i, s in enumerate(coordinate_sums("sums", dims))],
-    )
+    found: dict = {}
+    for model, cluster_id, place, total in values.groupBy("model", "cluster_id", "place").agg(F.sum("value")).collect():
+        found.setdefault((model, cluster_id), [0.0] * (3 + dims))[place] = total
     return [
-        {"model": names[r["model"]], "cluster_id": r["cluster_id"], "n": r["n"], "sse": r["sse"], "moved": r["moved"],
-         "sums": [r[f"_s{i}"] for i in range(dims)]}
-        for r in agg.collect()
+        {"model": names[model], "cluster_id": cluster_id, "n": int(n), "sse": sse, "moved": int(moved), "sums": sums}
+        for (model, cluster_id), (n, sse, moved, *sums) in sorted(found.items())
     ]
 
 
