@@ -20,25 +20,29 @@ from lexmeans.operators.words import tokenize
 _BLOCK = 10_000
 
 
-def numbered_words(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, word_no, word``: every word of ``lines`` with its number in its file.
+def placed_words(lines: DataFrame) -> DataFrame:
+    """Every word of ``lines`` with its place: ``file_name, line_no, file_start, word_no, word``.
 
     ``lines`` has ``line_id, file_name, line_no, text``, each line once.  Lines follow each other
-    by ``line_no``, then ``line_id``; null text has no words.  Only the sizes of the lines are
-    sorted, so a very large file is spread over many tasks.
+    by ``line_no``, then ``line_id``; null text has no words.  ``word_no`` counts from 1 in each
+    file, ``file_start`` is the number of words in all files before it.  Only the sizes of the
+    lines are sorted, so a very large file is spread over many tasks.
     """
     sizes = lines.select("line_id", "file_name", "line_no", F.size(F.coalesce(pieces("text"), F.array())).cast("long").alias("size"))
     placed = running_totals(sizes.where("size > 0"), [F.col(c) for c in ("file_name", "line_no", "line_id")], {"before": "size"})
-    starts = placed.groupBy("file_name").agg(F.min("before").alias("start"))
-    offsets = placed.join(starts, "file_name").select("line_id", (F.col("before") - F.col("start")).alias("offset"))
-    words = lines.join(offsets, "line_id").select("file_name", "line_no", "offset", F.posexplode(pieces("text")).alias("place", "piece"))
-    return words.select("file_name", "line_no", (F.col("offset") + F.col("place") + 1).alias("word_no"), strip_piece("piece").alias("word"))
+    starts = placed.groupBy("file_name").agg(F.min("before").alias("file_start"))
+    offsets = placed.join(starts, "file_name").select("line_id", "file_start", (F.col("before") - F.col("file_start")).alias("offset"))
+    words = lines.join(offsets, "line_id").select(
+        "file_name", "line_no", "file_start", "offset", F.posexplode(pieces("text")).alias("place", "piece")
+    )
+    word_no = F.col("offset") + F.col("place") + 1
+    return words.select("file_name", "line_no", "file_start", word_no.alias("word_no"), strip_piece("piece").alias("word"))
 
 
 def write_phrase_index(lines: DataFrame, path: str) -> None:
-    """Writes the index of ``lines`` (see :func:`numbered_words`) to the new folder ``path``."""
+    """Writes the index of ``lines`` (see :func:`placed_words`) to the new folder ``path``."""
     place = F.struct("word_no", "line_no")
-    blocks = numbered_words(lines).groupBy("word", "file_name", F.floor((F.col("word_no") - 1) / _BLOCK).alias("block"))
+    blocks = placed_words(lines).groupBy("word", "file_name", F.floor((F.col("word_no") - 1) / _BLOCK).alias("block"))
     index = blocks.agg(F.array_sort(F.collect_list(place)).alias("places"))
     index.repartitionByRange("word", "file_name", "block").sortWithinPartitions("word", "file_name", "block").write.parquet(path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
+from lexmeans.operators.passages import longest_shared_passages
 from lexmeans.operators.phrases import find_phrases, write_phrase_index
 from lexmeans.operators.spelling import one_edit_apart
 from lexmeans.operators.text_clusters import cluster_texts
@@ -108,6 +109,11 @@ def phrase_search(spark: SparkSession, tables_dir: str, phrases: Sequence[str] =
     return find_phrases(spark.read.parquet(path), phrases)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest passage of each file that also stands in another; see :func:`longest_shared_passages`."""
+    return longest_shared_passages(distinct_lines(corpus_lines(spark, tables_dir), "file_name", "line_no", "text"))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 WORD_PAIRS_SQL = f"""
@@ -195,3 +201,23 @@ WITH placed AS (
 )
 SELECT phrase, file_name, word_no, line_no FROM runs r JOIN phrases p ON r.words[1:len(p.words)] = p.words
 """
+
+# Lengthens all shared runs word by word until no two files agree any more.
+REPEATED_PASSAGES_SQL = f"""
+WITH RECURSIVE placed AS MATERIALIZED (
+  SELECT file_name, line_no, word, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id, token_no) AS word_no
+  FROM ({TOKENS_SQL}) JOIN (SELECT DISTINCT line_id, file_name, line_no FROM corpus_lines) USING (line_id)
+  WHERE file_name IS NOT NULL
+), runs AS (
+  SELECT file_name, line_no, word_no, 1::BIGINT AS words, word AS passage FROM placed
+  QUALIFY min(file_name) OVER (PARTITION BY word) < max(file_name) OVER (PARTITION BY word)
+  UNION ALL
+  SELECT * FROM (
+    SELECT r.file_name, r.line_no, r.word_no, r.words + 1, r.passage || ' ' || p.word AS longer
+    FROM runs r JOIN placed p ON p.file_name = r.file_name AND p.word_no = r.word_no + r.words
+    QUALIFY min(r.file_name) OVER (PARTITION BY longer) < max(r.file_name) OVER (PARTITION BY longer)
+  )
+), spread AS (SELECT words, passage, count(DISTINCT file_name) AS files FROM runs GROUP BY ALL)
+SELECT file_name, words, line_no, passage, files FROM runs JOIN spread USING (words, passage)
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY words DESC, word_no) = 1
+"""
