@@ -1,17 +1,22 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs over the whole corpus.  The counts lie in the shared folder
-as sorted arrays: word hashes, whose positions number the words, and pairs of those numbers,
-split by their first word.  Workers map the files into memory and look up all pairs of a
-batch of texts at once.
+Spark counts words, then runs of three words over the whole corpus.  The counts lie in the shared
+folder as sorted arrays: word hashes, whose positions number the words, and n-grams of those
+numbers.  Workers map the files into memory and look up all n-grams of a batch of texts at once.
 
-A pair seen ``c`` times loses a discount that depends on ``c`` (1, 2, or more); what a first
-word's pairs lose together goes to all words by the number of different words they follow.
+A trigram seen ``c`` times loses a discount that depends on ``c`` (1, 2, or more); what the
+trigrams after two words lose together goes to all words by the pair model, and what its pairs
+lose goes to all words by the single-word model.  A pair counts once for each different word
+before it (at the start of a text, where none stands before it, once for each text), and a word
+once for each different word before it.
+
+The parts of the model are cut by the last two words of a trigram, so the most frequent word is
+spread over all of them.  Totals by first words are summed inside a part before they are sent on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +26,13 @@ from pyspark.sql import functions as F
 
 from lexmeans.llm.shared_arrays import open_array, pack, save_array, unpack
 from lexmeans.llm.word_hashes import hashed_words, mixed
-from lexmeans.session import new_output_dir
+from lexmeans.session import new_output_dir, stored
 
 TEXT_END = np.uint64(0x5DEECE66D1234567)
-# Pairs held by a task before it passes them on, and aimed at for each file of pairs.
-HELD_PAIRS = 4_000_000
+# N-grams held by a task before it passes them on, and aimed at for each part of the model.
+HELD = 4_000_000
+# Word numbers in one file of totals by word.
+RUN = 1 << 16
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
@@ -34,15 +41,15 @@ class Model(NamedTuple):
     """Paths and totals; small, whatever the size of the corpus."""
 
     words: list[tuple[int, int, str, str]]  # first hash, first number, hashes, counts
-    pairs: dict[int, tuple[str, ...]]  # part: pairs, counts, first words and their totals
-    follows: list[str]  # for runs of RUN word numbers: different words before each
+    grams: dict[int, tuple[str, ...]]  # part: last two words, their counts, trigrams, their counts
+    contexts: dict[int, tuple[str, ...]]  # part: first two words, totals of what follows them
+    runs: dict[int, str]  # for RUN word numbers: different words before each, totals of the pairs after it
     tokens: int
     size: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]  # of words, pairs and trigrams
     kinds: int  # different pairs
-    word_rest: float
     parts: int
+    word_rest: float
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -58,7 +65,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def _count_words(docs: DataFrame, folder: str) -> list[tuple[int, int, str, str]]:
+def _count_words(docs: DataFrame, folder: str) -> tuple[list[tuple[int, int, str, str]], int, int]:
+    """Files of word hashes and counts, the number of different words, and of all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
@@ -69,7 +77,7 @@ def _count_words(docs: DataFrame, folder: str) -> list[tuple[int, int, str, str]
             for tokens, _ in tokens_of(batch.column(0)):
                 new, n = np.unique(tokens, return_counts=True)
                 keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
-                if len(keys) > HELD_PAIRS:
+                if len(keys) > HELD:
                     yield sent()
                     keys, counts = keys[:0], counts[:0]
         yield sent()
@@ -77,14 +85,14 @@ def _count_words(docs: DataFrame, folder: str) -> list[tuple[int, int, str, str]
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in b.columns] for b in batches if b.num_rows))]
         if columns:
-            row = [[int(columns[0][0])], [len(columns[0])], *([save_array(folder, c)] for c in columns)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), ["first", "size", "keys", "counts"])
+            row = [[int(columns[0][0])], [len(columns[0])], [int(columns[1].sum())], *([save_array(folder, c)] for c in columns)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), ["first", "size", "tokens", "keys", "counts"])
 
     counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     files = counted.repartitionByRange("word").sortWithinPartitions("word")
-    rows = sorted(files.mapInArrow(save, "first long, size long, keys string, counts string").collect())
+    rows = sorted(files.mapInArrow(save, "first long, size long, tokens long, keys string, counts string").collect())
     numbers = np.cumsum([0, *(r["size"] for r in rows)]).tolist()
-    return [(r["first"], number, r["keys"], r["counts"]) for r, number in zip(rows, numbers)]
+    return [(r["first"], n, r["keys"], r["counts"]) for r, n in zip(rows, numbers)], numbers[-1], sum(r["tokens"] for r in rows)
 
 
 def word_numbers(words: list[tuple[int, int, str, str]], hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +111,6 @@ def word_numbers(words: list[tuple[int, int, str, str]], hashes: np.ndarray, siz
     return numbers, counts
 
 
-def _pairs_of(numbers: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Each token with the one before it; before a text stands the number ``size``."""
-    before = np.concatenate([[np.uint64(size)], numbers[:-1]]).astype(np.uint64)
-    before[bounds[:-1]] = size
-    return before << HALF | numbers
-
-
-def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
-    return (mixed(pairs >> HALF) % np.uint64(parts)).astype(np.int64)
-
-
 def _discounts(kinds: np.ndarray) -> tuple[float, ...]:
     """Discounts for counts 0, 1, 2 and more, from how many things were seen 1 to 4 times."""
     n1, n2, n3, n4 = (max(float(k), 1e-9) for k in kinds)
@@ -124,38 +121,90 @@ def _discounts(kinds: np.ndarray) -> tuple[float, ...]:
     return (0.0, *(float(np.clip(d, 0.05, c - 0.05)) for c, d in enumerate(wanted, 1)))
 
 
-# Word numbers in one file of follow counts.
-RUN = 1 << 20
+def _grams_of(numbers: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before it as one value, and the token before those.
+
+    Before a text stands the number ``size``, as often as needed.
+    """
+
+    def shifted(values: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[np.uint64(size)], values[:-1]]).astype(np.uint64)
+        before[bounds[:-1]] = size
+        return before
+
+    before = shifted(numbers)
+    return before << HALF | numbers, shifted(before)
+
+
+def _keyed(ends: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``ends``, sorted, and for each trigram its place among them with its first word."""
+    different, place = np.unique(ends, return_inverse=True)
+    return different, place.astype(np.uint64) << HALF | firsts
+
+
+def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
+    return (mixed(pairs) % np.uint64(parts)).astype(np.int64)
+
+
+def _by_part(pairs: np.ndarray, parts: int) -> list[np.ndarray]:
+    """For each part the places of its ``pairs``, in their order."""
+    part = _part(pairs, parts)
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums by key: the counts, and how many of them are 1, 2, and more."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.stack([np.add.reduceat(x.astype(np.int64), starts) for x in (counts, counts == 1, counts == 2, counts > 2)], axis=1)
+
+
+def _packed_totals(keys: Iterable[np.ndarray], totals: np.ndarray) -> bytes:
+    """Totals may exceed 32 bits, so their upper halves go along."""
+    return pack(*keys, *(totals.T & 0xFFFFFFFF), *(totals.T >> 32))
+
+
+def _unpacked_totals(block: bytes, keys: int) -> tuple[list[np.ndarray], np.ndarray]:
+    columns = [c.astype(np.int64) for c in unpack(block, keys + 8)]
+    return columns[:keys], np.stack([a + (b << 32) for a, b in zip(columns[keys : keys + 4], columns[keys + 4 :])], axis=1)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _kinds(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3, 4, and more than 2."""
+    return [*(int((counts == c).sum()) for c in (1, 2, 3, 4)), int((counts > 2).sum())]
 
 
 def train(docs: DataFrame) -> Model:
     """Counts the model over the whole ``text`` of all rows; null is an empty text."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "ngram-model")
-    words = _count_words(docs, folder)
-    sums = [(len(open_array(w[2])), int(open_array(w[3]).sum())) for w in words]
-    size, tokens = sum(s[0] for s in sums), sum(s[1] for s in sums)
+    words, size, tokens = _count_words(docs, folder)
     if not tokens:
-        return Model([], {}, [], 0, 0, (0.0, 0.5, 0.5, 0.5), (0.0, 0.5, 0.5, 0.5), 0, 1.0, 1)
-    parts = max(spark.sparkContext.defaultParallelism, -(-tokens // HELD_PAIRS))
+        return Model([], {}, {}, {}, 0, 0, (_discounts(np.zeros(4)),) * 3, 0, 1, 1.0)
+    parts = max(spark.sparkContext.defaultParallelism, -(-tokens // HELD))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sent(held: list[np.ndarray]) -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            part = _part(pairs, parts)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
+        def sent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            ends, keys = _keyed(*(np.concatenate(c) for c in zip(*held)))
+            keys, counts = np.unique(keys, return_counts=True)
+            ends = ends[(keys >> HALF).astype(np.int64)]
             blocks = []
-            for a, b in zip(edges, edges[1:]):
-                own, n = pairs[order[a:b]], counts[order[a:b]]
-                blocks.append(pack(np.diff(own >> HALF, prepend=np.uint64(0)), own & LOW, n))
+            for own in _by_part(ends, parts):
+                end = ends[own]
+                blocks.append(pack(np.diff(end >> HALF, prepend=np.uint64(0)), end & LOW, keys[own] & LOW, counts[own]))
             return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(blocks, pa.binary())], ["part", "block"])
 
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for hashes, bounds in tokens_of(batch.column(0)):
-                held.append(_pairs_of(word_numbers(words, hashes, size)[0], bounds, size))
-                if sum(map(len, held)) > HELD_PAIRS:
+                held.append(_grams_of(word_numbers(words, hashes, size)[0], bounds, size))
+                if sum(len(ends) for ends, _ in held) > HELD:
                     yield sent(held)
                     held = []
         if held:
@@ -164,91 +213,127 @@ def train(docs: DataFrame) -> Model:
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         columns = []
         for block in table.column("block").to_pylist():
-            first, second, n = unpack(block, 3)
-            columns.append((np.cumsum(first, dtype=np.uint64) << HALF | second.astype(np.uint64), n.astype(np.int64)))
-        pairs, counts = _summed(*(np.concatenate(c) for c in zip(*columns)))
-        firsts = pairs >> HALF
-        starts = np.flatnonzero(np.concatenate([[True], firsts[1:] != firsts[:-1]])) if len(pairs) else np.zeros(0, np.int64)
-        totals = [np.add.reduceat(x.astype(np.int64), starts) if len(pairs) else counts for x in (counts, counts == 1, counts == 2, counts > 2)]
-        arrays = [pairs, counts.astype(np.uint32), firsts[starts], np.stack(totals, axis=1)]
-        follows, n = np.unique(pairs & LOW, return_counts=True)
-        edges = np.searchsorted(follows, np.arange(0, size + RUN, RUN, dtype=np.uint64))
-        return pa.table(
-            {
-                "part": pa.array([key[0].as_py()], pa.int64()),
-                "files": [[save_array(folder, a) for a in arrays]],
-                "kinds": [[int((counts == c).sum()) for c in (1, 2, 3, 4)] + [len(pairs)]],
-                "follows": [[pack(follows[a:b] % RUN, n[a:b]) for a, b in zip(edges, edges[1:])]],
-            }
-        )
-
-    merged = (
+            before, last, first, n = unpack(block, 4)
+            columns.append((np.cumsum(before, dtype=np.uint64) << HALF | last, first.astype(np.uint64), n.astype(np.int64)))
+        ends, firsts, counts = (np.concatenate(c) for c in zip(*columns))
+        files, contexts, runs, kinds = [], [], [], [[0] * 5] * 2
+        if len(ends):
+            ends, keys = _keyed(ends, firsts)
+            keys, counts = _summed(keys, counts)
+            place = (keys >> HALF).astype(np.int64)
+            starts = np.flatnonzero(np.diff(place, prepend=-1))
+            middle = np.where(ends >> HALF == size, np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+            files = [save_array(folder, a) for a in (ends, _narrow(middle), keys, _narrow(counts))]
+            kinds = [_kinds(middle), _kinds(counts)]
+            pairs, totals = _totals((keys & LOW) << HALF | ends[place] >> HALF, counts)
+            for own in _by_part(pairs, parts):
+                pair = pairs[own]
+                contexts.append(_packed_totals((np.diff(pair >> HALF, prepend=np.uint64(0)), pair & LOW), totals[own]))
+            before, totals = _totals(ends >> HALF, middle)
+            last, n = np.unique(ends & LOW, return_counts=True)
+            edges = np.arange(0, size + 1 + RUN, RUN, dtype=np.uint64)
+            a, b = np.searchsorted(before, edges), np.searchsorted(last, edges)
+            for i in range(len(edges) - 1):
+                own, others = slice(a[i], a[i + 1]), slice(b[i], b[i + 1])
+                runs.append({"before": _packed_totals((before[own] % RUN,), totals[own]), "last": pack(last[others] % RUN, n[others])})
+        types = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int64())), pa.list_(pa.binary())]
+        types.append(pa.list_(pa.struct([("before", pa.binary()), ("last", pa.binary())])))
+        row = [key[0].as_py(), files, [*kinds, [len(ends)]], contexts, runs]
+        return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["part", "files", "kinds", "contexts", "runs"])
+
+    merged = stored(
         docs.select("text")
         .mapInArrow(count, "part int, block binary")
         .groupBy("part")
-        .applyInArrow(merge, "part long, files array<string>, kinds array<long>, follows array<binary>")
+        .applyInArrow(
+            merge,
+            "part long, files array<string>, kinds array<array<long>>, contexts array<binary>, runs array<struct<before: binary, last: binary>>",
+        ),
+        "merged-ngrams",
     )
-    at = f"{folder}/merged"
-    merged.write.parquet(at)
-    merged = spark.read.schema(merged.schema).parquet(at)
-    rows = merged.select("part", "files", "kinds").collect()
 
-    def follow(key: tuple, table: pa.Table) -> pa.Table:
-        counts = np.zeros(RUN, np.int64)
+    def merge_contexts(key: tuple, table: pa.Table) -> pa.Table:
+        pairs, totals = [], []
         for block in table.column("block").to_pylist():
-            numbers, n = unpack(block, 2)
-            counts[numbers] += n
-        kinds = [int((counts == c).sum()) for c in (1, 2, 3, 4)] + [int((counts > 2).sum())]
-        return pa.table({"run": pa.array([key[0].as_py()], pa.int64()), "file": [save_array(folder, counts.astype(np.uint32))], "kinds": [kinds]})
-
-    runs = sorted(
-        merged.select(F.posexplode("follows").alias("run", "block"))
-        .groupBy("run")
-        .applyInArrow(follow, "run long, file string, kinds array<long>")
-        .collect()
+            (before, last), own = _unpacked_totals(block, 2)
+            pairs.append(np.cumsum(before).astype(np.uint64) << HALF | last.astype(np.uint64))
+            totals.append(own)
+        different, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = np.zeros((len(different), 4), np.int64)
+        np.add.at(sums, place, np.concatenate(totals))
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "files": [[save_array(folder, different), save_array(folder, _narrow(sums))]]})
+
+    def merge_run(key: tuple, table: pa.Table) -> pa.Table:
+        sums = np.zeros((RUN, 5), np.int64)
+        for block in table.column("block").to_pylist():
+            (before,), totals = _unpacked_totals(block["before"], 1)
+            sums[before, 1:] += totals
+            last, n = unpack(block["last"], 2)
+            sums[last, 0] += n
+        return pa.table({"run": pa.array([key[0].as_py()], pa.int64()), "file": [save_array(folder, _narrow(sums))], "kinds": [_kinds(sums[:, 0])]})
+
+    grams = [r for r in merged.select("part", "files", "kinds").collect() if r["files"]]
+    contexts = merged.select(F.posexplode("contexts").alias("part", "block")).groupBy("part").applyInArrow(merge_contexts, "part long, files array<string>")
+    runs = merged.select(F.posexplode("runs").alias("run", "block")).groupBy("run").applyInArrow(merge_run, "run long, file string, kinds array<long>").collect()
+    words_seen, pairs_seen, trigrams_seen = (
+        np.sum(k, axis=0) for k in ([r["kinds"] for r in runs], [r["kinds"][0] for r in grams], [r["kinds"][1] for r in grams])
     )
-    pair_kinds, word_kinds = (np.sum([r["kinds"] for r in x], axis=0) for x in (rows, runs))
-    word_discounts = _discounts(word_kinds[:4])
-    kinds = int(pair_kinds[4])
-    rest = (word_discounts[1] * word_kinds[0] + word_discounts[2] * word_kinds[1] + word_discounts[3] * word_kinds[4]) / kinds
+    discounts = tuple(_discounts(k[:4]) for k in (words_seen, pairs_seen, trigrams_seen))
+    kinds = sum(r["kinds"][2][0] for r in grams)
     return Model(
-        words, {r["part"]: tuple(r["files"]) for r in rows}, [r["file"] for r in runs], tokens, size,
-        _discounts(pair_kinds[:4]), word_discounts, kinds, float(rest), parts,
+        words, {r["part"]: tuple(r["files"]) for r in grams}, {r["part"]: tuple(r["files"]) for r in contexts.collect()},
+        {r["run"]: r["file"] for r in runs}, tokens, size, discounts, kinds, parts,
+        float(np.dot(discounts[0][1:], words_seen[[0, 1, 4]]) / kinds),
     )
 
 
-def _probabilities(model: Model, pairs: np.ndarray) -> np.ndarray:
-    """The probability of each pair's second word after its first."""
-    second = (pairs & LOW).astype(np.int64)
-    follows = np.zeros(len(pairs), np.int64)
-    run = second // RUN
-    for r in np.unique(run[second < model.size]):
-        own = (run == r) & (second < model.size)
-        follows[own] = open_array(model.follows[r])[second[own] % RUN]
-    lost = np.array(model.word_discounts)[np.minimum(follows, 3)]
-    single = (follows - lost) / max(model.kinds, 1) + model.word_rest / (model.size + 1)
-    out = single.copy()
-    part = _part(pairs, model.parts)
-    order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(model.parts + 1))
-    for p, (a, b) in enumerate(zip(edges, edges[1:])):
-        if a == b or p not in model.pairs:
-            continue
-        own = order[a:b]
-        keys, counts, firsts, totals = map(open_array, model.pairs[p])
-        if not len(keys):
-            continue
-        place = np.minimum(np.searchsorted(firsts, pairs[own] >> HALF), len(firsts) - 1)
-        known = firsts[place] == pairs[own] >> HALF
-        own, place = own[known], place[known]
-        at = np.minimum(np.searchsorted(keys, pairs[own]), len(keys) - 1)
-        seen = np.where(keys[at] == pairs[own], counts[at], 0).astype(np.int64)
-        discounts, total = np.array(model.pair_discounts), totals[place]
-        rest = total[:, 1:] @ discounts[1:]
-        out[own] = (seen - discounts[np.minimum(seen, 3)] + rest * single[own]) / total[:, 0]
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _by_word(model: Model, numbers: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(numbers), 5), np.int64)
+    run = numbers.astype(np.int64) // RUN
+    for r in np.unique(run):
+        if r in model.runs:
+            out[run == r] = open_array(model.runs[r])[numbers[run == r].astype(np.int64) % RUN]
     return out
 
 
+def _interpolated(counts: np.ndarray, totals: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of the totals, with the rest dealt by ``lower``; only that where nothing was seen."""
+    lost = np.array(discounts)
+    shares = counts - lost[np.minimum(counts, 3)] + totals[:, 1:] @ lost[1:] * lower
+    return np.where(totals[:, 0] > 0, shares / np.maximum(totals[:, 0], 1), lower)
+
+
+def _probabilities(model: Model, ends: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The probability of the last word of each trigram after its first two."""
+    pair_counts, counts = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+    for part, own in enumerate(_by_part(ends, model.parts)):
+        if len(own) and part in model.grams:
+            pairs, middle, keys, seen = map(open_array, model.grams[part])
+            at, known = _found(pairs, ends[own])
+            own, at = own[known], at[known]
+            pair_counts[own] = middle[at]
+            at, known = _found(keys, at.astype(np.uint64) << HALF | firsts[own])
+            counts[own[known]] = seen[at[known]]
+    before = firsts << HALF | ends >> HALF
+    totals = np.zeros((len(ends), 4), np.int64)
+    for part, own in enumerate(_by_part(before, model.parts)):
+        if len(own) and part in model.contexts:
+            pairs, sums = map(open_array, model.contexts[part])
+            if len(pairs):
+                at, known = _found(pairs, before[own])
+                totals[own[known]] = sums[at[known]]
+    follows = _by_word(model, ends & LOW)[:, 0]
+    words, pairs, trigrams = model.discounts
+    single = (follows - np.array(words)[np.minimum(follows, 3)]) / max(model.kinds, 1) + model.word_rest / (model.size + 1)
+    return _interpolated(counts, totals, trigrams, _interpolated(pair_counts, _by_word(model, ends >> HALF)[:, 1:], pairs, single))
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Log10 probabilities of the whole ``text`` of every row of ``docs`` (``doc_id, text``).
 
@@ -264,9 +349,11 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             columns: list[list[np.ndarray]] = [[], [], [], []]
             for hashes, bounds in tokens_of(batch.column(1)):
                 numbers, counts = word_numbers(model.words, hashes, model.size)
-                pairs, back = np.unique(_pairs_of(numbers, bounds, model.size), return_inverse=True)
+                ends, keys = _keyed(*_grams_of(numbers, bounds, model.size))
+                keys, back = np.unique(keys, return_inverse=True)
+                chances = _probabilities(model, ends[(keys >> HALF).astype(np.int64)], keys & LOW)
                 base = np.log10((counts + 1) / (model.tokens + model.size + 1))
-                values = (np.ones(len(hashes), np.int64), (counts > 0).astype(np.int64), base, np.log10(_probabilities(model, pairs))[back])
+                values = (np.ones(len(hashes), np.int64), (counts > 0).astype(np.int64), base, np.log10(chances)[back])
                 for column, value in zip(columns, values):
                     column.append(np.add.reduceat(value, bounds[:-1]))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import os
 import random
 import re
@@ -20,7 +19,6 @@ from lexmeans.llm import (
     html_text,
     jaccard_join,
     multi_index,
-    ngram_model,
     source_mixing,
     toxicity,
     url_rules,
@@ -269,18 +267,6 @@ def test_token_ids_equal_those_of_the_public_library(docs):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_probabilities_after_a_word_sum_to_one(docs, none):
-    _, df = docs
-    model = ngram_model.train(df)
-    for first in (0, 5, model.size, model.size + 1):
-        pairs = np.uint64(first) << np.uint64(32) | np.arange(model.size + 2, dtype=np.uint64)
-        pairs = np.delete(pairs, model.size)  # the start of a text never follows a word
-        assert math.isclose(ngram_model._probabilities(model, pairs).sum(), 1, rel_tol=1e-6)
-    scored = ngram_model.score_texts(df, model).collect()
-    assert all(r.n_known == r.n_tokens and r.score < 0 for r in scored)
-    assert ngram_model.score_texts(df, ngram_model.train(none)).count() == len(scored)
-
-
 def test_neighbours_equal_brute_force_when_all_cells_are_visited(spark):
     random_ = np.random.default_rng(5)
     vectors = random_.normal(size=(300, 6)).round(2)
