@@ -30,7 +30,7 @@ from lexmeans.session import new_output_dir, stored
 
 TEXT_END = np.uint64(0x5DEECE66D1234567)
 # N-grams held by a task before it passes them on, and aimed at for each part of the model.
-HELD = 4_000_000
+HELD = 2_000_000
 # Word numbers in one file of totals by word.
 RUN = 1 << 16
 LOW = np.uint64(0xFFFFFFFF)
