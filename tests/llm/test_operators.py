@@ -83,6 +83,23 @@ def test_overfull_buckets_split_until_they_fit():
     assert exact_dedup.split_buckets([9, 0], 5) == [0, 1]
 
 
+def test_the_directory_doubles_for_different_texts_but_not_for_copies(spark):
+    """3,000 texts and one that fills half of all rows."""
+    rows = [(i, f"text {i}" if i % 2 else "copy") for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    index = exact_dedup.build_index(df, bucket_entries=50)
+    assert index.depth > exact_dedup.FIRST_DEPTH and index.directory.count() == 1 << index.depth
+    sizes = [r["count"] for r in index.entries.groupBy("bucket").count().collect()]
+    # The directory goes by estimated counts.
+    assert sum(sizes) == 3001 and max(sizes) <= 60
+    slices = [r.slices for r in index.directory.select("bucket", "slices").distinct().collect()]
+    assert sorted(slices)[-2:] == [1, max(slices)] and max(slices) >= 15
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.duplicate_groups(df, index).collect()}
+    assert found == {i: (i, 1) if i % 2 else (5998, 3000) for i in range(6000)}
+    copies = exact_dedup.build_index(df.where("text = 'copy'"), bucket_entries=50)
+    assert copies.depth == exact_dedup.FIRST_DEPTH
+
+
 def test_similar_documents_match_brute_force(docs, none):
     rows, df = docs
     sets = [_shingles(r[1]) for r in rows]
