@@ -6,6 +6,8 @@ into words as described in :mod:`lexmeans.functions.text`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from lexmeans.session import new_output_dir, stored
 from lexmeans.sources.corpus import corpus_lines, distinct_lines
 from lexmeans.sources.corpus import read_lines as corpus_as_lines
 from lexmeans.sources.count_files import good_counts, write_counts
+from lexmeans.sources.line_store import store_lines
 from lexmeans.sources.vectors import write_lines
 
 HOUR_MICROS = 3_600_000_000
@@ -64,6 +67,17 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_word_counts(spark, tables_dir)
 
 
+def word_count_from_store(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Store the corpus in buckets, then count its words without moving any text: ``word, cnt``.
+
+    ``table`` names the store that the lines are added to; by default it is a new one.  Lines that
+    were delivered before, now or earlier, count once.
+    """
+    lines = corpus_lines(spark, tables_dir).select("line_id", "file_name", "line_no", "lang", "text", "written_at")
+    held = store_lines(lines, table or f"lines_{uuid.uuid4().hex}")
+    return count_words(tokenize(distinct_lines(held, "text")))
+
+
 def sort_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The vocabulary in UTF-8 byte order with positions: ``word, cnt, pos``.
 

@@ -24,6 +24,7 @@ from lexmeans.functions.vectors import (
 )
 from lexmeans.operators import clustering as K
 from lexmeans.operators.model_choice import score_cluster_counts
+from lexmeans.operators.seeding import sample_seeds
 from lexmeans.session import new_output_dir, read_table
 from lexmeans.sources import vectors as V
 
@@ -310,6 +311,31 @@ def cluster_profile(spark: SparkSession, tables_dir: str, iterations: int = 10)
     )
 
 
+def _points_without_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed points whose dimension is the most common one in their data set."""
+    raw = V.point_lines(spark, tables_dir).select("point_line_id", GROUP, "value")
+    parsed = parse_vector_column(raw, "value", ["point_line_id", GROUP]).where(
+        F.col("status") == VECTOR_STATUS_OK
+    )
+    lengths = parsed.groupBy(GROUP, F.size("features").alias("dims")).count()
+    mode = Window.partitionBy(GROUP).orderBy(F.desc("count"), F.asc("dims"))
+    dims = lengths.withColumn("r", F.row_number().over(mode)).where("r = 1").select(GROUP, "dims")
+    return parsed.join(F.broadcast(dims), GROUP).where(F.size("features") == F.col("dims")).select(
+        "point_line_id", GROUP, "features"
+    )
+
+
+def _final_members(points: DataFrame, starts: DataFrame, iterations: int) -> DataFrame:
+    """``dataset, cluster_id, centroid, members`` of the last iteration."""
+    history = K.history_frame(points.sparkSession, K.run_kmeans(points, starts, iterations, GROUP), GROUP)
+    last = Window.partitionBy(GROUP)
+    return (
+        history.withColumn("last", F.max("iteration").over(last))
+        .where(F.col("iteration") == F.col("last"))
+        .select(GROUP, "cluster_id", "centroid", "members")
+    )
+
+
 def kmeans_random_seeds(
     spark: SparkSession, tables_dir: str, k: int = 8, iterations: int = 10, seed: int = 42
 ) -> DataFrame:
@@ -320,16 +346,7 @@ def kmeans_random_seeds(
     reproducibly: the points with the smallest ``xxhash64(features, seed)``.  The
     ``row_number`` filter keeps at most ``k`` candidates per task before the shuffle.
     """
-    raw = V.point_lines(spark, tables_dir).select("point_line_id", GROUP, "value")
-    parsed = parse_vector_column(raw, "value", ["point_line_id", GROUP]).where(
-        F.col("status") == VECTOR_STATUS_OK
-    )
-    lengths = parsed.groupBy(GROUP, F.size("features").alias("dims")).count()
-    mode = Window.partitionBy(GROUP).orderBy(F.desc("count"), F.asc("dims"))
-    dims = lengths.withColumn("r", F.row_number().over(mode)).where("r = 1").select(GROUP, "dims")
-    points = parsed.join(F.broadcast(dims), GROUP).where(F.size("features") == F.col("dims")).select(
-        "point_line_id", GROUP, "features"
-    )
+    points = _points_without_seeds(spark, tables_dir)
     order = Window.partitionBy(GROUP).orderBy(F.xxhash64("features", F.lit(seed)), "features")
     starts = (
         points.select(GROUP, "features")
@@ -338,14 +355,19 @@ def kmeans_random_seeds(
         .where(F.col("cluster_id") <= k)
         .select(GROUP, "cluster_id", F.col("features").alias("centroid"))
     )
-    run = K.run_kmeans(points, starts, iterations, GROUP)
-    history = K.history_frame(spark, run, GROUP)
-    last = Window.partitionBy(GROUP)
-    return (
-        history.withColumn("last", F.max("iteration").over(last))
-        .where(F.col("iteration") == F.col("last"))
-        .select(GROUP, "cluster_id", "centroid", "members")
-    )
+    return _final_members(points, starts, iterations)
+
+
+def kmeans_sampled_seeds(
+    spark: SparkSession, tables_dir: str, k: int = 8, iterations: int = 10, seed: int = 42
+) -> DataFrame:
+    """K-means without seed files, from starting points that lie apart: ``dataset, cluster_id, centroid, members``.
+
+    Like :func:`kmeans_random_seeds`, but starting points are sampled by squared distance, which
+    leaves fewer clusters without a start of their own.
+    """
+    points = _points_without_seeds(spark, tables_dir)
+    return _final_members(points, sample_seeds(points, k, GROUP, seed=seed), iterations)
 
 
 # ----------------------------------------------------------------------------- reference SQL
