@@ -16,7 +16,7 @@ from lexmeans.operators.ranking import sort_counts as sort_vocabulary
 from lexmeans.operators.ranking import top_counts
 from lexmeans.operators.words import count_words, tokenize
 from lexmeans.session import new_output_dir, stored
-from lexmeans.sources.corpus import corpus_lines, distinct_lines
+from lexmeans.sources.corpus import corpus_lines, distinct_lines, neighbouring_lines, part_count
 from lexmeans.sources.corpus import read_lines as corpus_as_lines
 from lexmeans.sources.count_files import good_counts, write_counts
 from lexmeans.sources.line_store import store_lines
@@ -217,17 +217,25 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: ``file_name, lines, wordless_lines, tokens, words, first_written, last_written``."""
-    lines = _lines(spark, tables_dir, "text", "file_name", "written_at")
+    lines = corpus_lines(spark, tables_dir)
+    parts = part_count(lines)
     # A line without words stays as one row without a place; other lines count by their first word.
-    placed = lines.select("file_name", "written_at", F.posexplode_outer(pieces("text")).alias("place", "piece"))
+    placed = neighbouring_lines(lines, parts, "text", "written_at").select(
+        "file_name", "chunk", "written_at", F.posexplode_outer(pieces("text")).alias("place", "piece")
+    )
     wordless = F.col("place").isNull()
-    per_word = placed.groupBy("file_name", strip_piece("piece").alias("word")).agg(
+    per_chunk = placed.groupBy("file_name", "chunk", strip_piece("piece").alias("word")).agg(
         F.count_if(wordless | (F.col("place") == 0)).alias("lines"),
         F.count_if(wordless).alias("wordless_lines"),
         F.count("place").alias("tokens"),
         F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"),
     )
+    per_word = per_chunk.repartition(parts, "file_name", "word").groupBy("file_name", "word").agg(
+        *(F.sum(c).alias(c) for c in ("lines", "wordless_lines", "tokens")),
+        F.min("first_written").alias("first_written"),
+        F.max("last_written").alias("last_written"),
+    )
     return per_word.groupBy("file_name").agg(
         F.sum("lines").alias("lines"),
         F.sum("wordless_lines").alias("wordless_lines"),
