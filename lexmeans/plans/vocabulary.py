@@ -19,7 +19,7 @@ from lexmeans.operators.text_clusters import cluster_texts
 from lexmeans.operators.words import tokenize
 from lexmeans.plans.corpus import TOKENS_SQL, WORD_COUNT_BY_FILE_SQL, WORD_COUNT_SQL, corpus_word_counts, word_count_by_file
 from lexmeans.session import new_output_dir, stored
-from lexmeans.sources.corpus import corpus_lines, distinct_lines
+from lexmeans.sources.corpus import corpus_lines, distinct_lines, neighbouring_lines, part_count
 
 
 def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,10 +69,16 @@ def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     parts whose value range holds it (see :func:`find_word`).
     """
     path = out_dir or new_output_dir(spark, "word-index")
-    lines = distinct_lines(corpus_lines(spark, tables_dir), "text", "file_name", "line_no")
-    places = tokenize(lines, "text", ["file_name", "line_no"]).distinct()
-    index = places.groupBy("word", "file_name").agg(F.array_sort(F.collect_list("line_no")).alias("line_nos"))
-    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
+    lines = corpus_lines(spark, tables_dir)
+    parts = part_count(lines)
+    words = tokenize(neighbouring_lines(lines, parts, "line_no", "text"), "text", ["file_name", "chunk", "line_no"])
+    # Chunks of a file have different line numbers, in their own order.
+    per_chunk = words.groupBy("word", "file_name", "chunk").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+    # Stored, since range bounds are sampled from the rows before they are dealt.
+    dealt = stored(per_chunk, "chunk-places").repartitionByRange(parts, "word", "file_name")
+    in_order = F.array_sort(F.collect_list(F.struct("chunk", "line_nos")))["line_nos"]
+    index = dealt.groupBy("word", "file_name").agg(F.flatten(in_order).alias("line_nos"))
+    index.sortWithinPartitions("word", "file_name").write.parquet(path)
     return spark.read.schema(index.schema).parquet(path)
 
 
