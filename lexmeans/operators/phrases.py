@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
 from lexmeans.operators.totals import running_totals
 from lexmeans.operators.words import tokenize
+from lexmeans.session import stored
+from lexmeans.sources.corpus import with_chunk
 
 # Word numbers covered by one row of the index.
 _BLOCK = 10_000
@@ -25,26 +27,41 @@ def placed_words(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``line_id, file_name, line_no, text``, each line once.  Lines follow each other
     by ``line_no``, then ``line_id``; null text has no words.  ``word_no`` counts from 1 in each
-    file, ``file_start`` is the number of words in all files before it.  Only the sizes of the
-    lines are sorted, so a very large file is spread over many tasks.
+    file, ``file_start`` is the number of words in all files before it.  Lines are numbered in
+    chunks, so a very large file is spread over many tasks.
     """
-    sizes = lines.select("line_id", "file_name", "line_no", F.size(F.coalesce(pieces("text"), F.array())).cast("long").alias("size"))
-    placed = running_totals(sizes.where("size > 0"), [F.col(c) for c in ("file_name", "line_no", "line_id")], {"before": "size"})
+    return _placed_in_chunks(lines).drop("chunk")
+
+
+def _placed_in_chunks(lines: DataFrame) -> DataFrame:
+    """:func:`placed_words` with ``chunk``; ``lines`` that are dealt by file and ``chunk`` stay where they are."""
+    if "chunk" not in lines.columns:
+        lines = with_chunk(lines)
+    size = F.size(F.coalesce(pieces("text"), F.array())).cast("long")
+    sizes = lines.groupBy("file_name", "chunk").agg(F.sum(size).alias("size"))
+    placed = running_totals(sizes.where("size > 0"), [F.col("file_name"), F.col("chunk")], {"before": "size"})
     starts = placed.groupBy("file_name").agg(F.min("before").alias("file_start"))
-    offsets = placed.join(starts, "file_name").select("line_id", "file_start", (F.col("before") - F.col("file_start")).alias("offset"))
-    words = lines.join(offsets, "line_id").select(
-        "file_name", "line_no", "file_start", "offset", F.posexplode(pieces("text")).alias("place", "piece")
+    offsets = placed.join(starts, "file_name").select("file_name", "chunk", "file_start", (F.col("before") - F.col("file_start")).alias("offset"))
+    earlier = Window.partitionBy("file_name", "chunk").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = lines.withColumn("inside", F.coalesce(F.sum(size).over(earlier), F.lit(0)))
+    words = inside.join(offsets, ["file_name", "chunk"]).select(
+        "file_name", "chunk", "line_no", "file_start", (F.col("offset") + F.col("inside")).alias("offset"), F.posexplode(pieces("text")).alias("place", "piece")
     )
     word_no = F.col("offset") + F.col("place") + 1
-    return words.select("file_name", "line_no", "file_start", word_no.alias("word_no"), strip_piece("piece").alias("word"))
+    return words.select("file_name", "chunk", "line_no", "file_start", word_no.alias("word_no"), strip_piece("piece").alias("word"))
 
 
-def write_phrase_index(lines: DataFrame, path: str) -> None:
-    """Writes the index of ``lines`` (see :func:`placed_words`) to the new folder ``path``."""
+def write_phrase_index(lines: DataFrame, path: str, parts: int | None = None) -> None:
+    """Writes the index of ``lines`` (see :func:`placed_words`) to the new folder ``path``, in ``parts`` files if given."""
     place = F.struct("word_no", "line_no")
-    blocks = placed_words(lines).groupBy("word", "file_name", F.floor((F.col("word_no") - 1) / _BLOCK).alias("block"))
-    index = blocks.agg(F.array_sort(F.collect_list(place)).alias("places"))
-    index.repartitionByRange("word", "file_name", "block").sortWithinPartitions("word", "file_name", "block").write.parquet(path)
+    keys = ["word", "file_name", "block"]
+    words = _placed_in_chunks(lines).withColumn("block", F.floor((F.col("word_no") - 1) / _BLOCK))
+    # A word's places in a chunk travel together.
+    per_chunk = words.groupBy(*keys, "chunk").agg(F.collect_list(place).alias("places"))
+    # Stored, since range bounds are sampled from the rows before they are dealt.
+    dealt = stored(per_chunk, "chunk-places").repartitionByRange(*([parts] if parts else []), *keys)
+    index = dealt.groupBy(*keys).agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("places"))
+    index.sortWithinPartitions(*keys).write.parquet(path)
 
 
 def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:

@@ -111,7 +111,9 @@ def phrase_search(spark: SparkSession, tables_dir: str, phrases: Sequence[str] =
     searches from the same ``index_dir``.
     """
     path = index_dir or new_output_dir(spark, "phrase-index")
-    write_phrase_index(distinct_lines(corpus_lines(spark, tables_dir), "file_name", "line_no", "text"), path)
+    lines = corpus_lines(spark, tables_dir)
+    parts = part_count(lines)
+    write_phrase_index(neighbouring_lines(lines, parts, "line_no", "text"), path, parts)
     return find_phrases(spark.read.parquet(path), phrases)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime
 
 import pytest
 
 from lexmeans.plans.corpus import file_token_totals
+from lexmeans.plans.vocabulary import phrase_search, word_index
 from lexmeans.sources import corpus
 
 
@@ -26,3 +28,27 @@ def test_file_totals_of_small_chunks(spark, tables, monkeypatch):
     monkeypatch.setattr(corpus, "_LINES_A_PART", 10)
     assert sorted(file_token_totals(spark, tables).collect()) == whole
     assert [(r.lines, r.wordless_lines, r.tokens, r.words) for r in whole] == [(120, 40, 140, 5)] * 2
+
+
+@pytest.mark.parametrize("job", [word_index, phrase_search])
+def test_an_index_gets_more_files_with_more_lines(spark, tables, tmp_path, monkeypatch, job):
+    place = "out_dir" if job is word_index else "index_dir"
+    whole = sorted(job(spark, tables, **{place: f"{tmp_path}/whole"}).collect())
+    monkeypatch.setattr(corpus, "_LINES_A_CHUNK", 3)
+    monkeypatch.setattr(corpus, "_LINES_A_PART", 10)
+    dealt = []
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.repartitionByRange", _noting(dealt))
+    assert sorted(job(spark, tables, **{place: f"{tmp_path}/parts"}).collect()) == whole != []
+    assert 30 in dealt and glob.glob(f"{tmp_path}/parts/part-*")
+
+
+def _noting(dealt: list):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    deal = DataFrame.repartitionByRange
+
+    def noted(self, parts, *columns):
+        dealt.append(parts)
+        return deal(self, parts, *columns)
+
+    return noted
