@@ -33,13 +33,22 @@ def word_shares(counts: DataFrame, file: str = "file_name") -> DataFrame:
     )
 
 
+def _weights(members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``(word, parts)`` and a column for each centroid: the mean share of the word in its ``sizes`` files, or null.
+
+    ``members`` has ``word, parts, share, cluster_id``.
+    """
+    means = (F.sum(F.when(F.col("cluster_id") == i, F.col("share"))) / n for i, n in sizes.items())
+    return members.groupBy("word", "parts").agg(*(mean.alias(str(i)) for i, mean in zip(sizes, means)))
+
+
 def _nearest(shares: DataFrame, centroids: DataFrame, ids: list[int], file: str) -> DataFrame:
     """``(file, cluster_id, distance)`` of the nearest centroid; ties go to the lowest id."""
 
     def squared(weight: Column) -> Column:
         return F.coalesce((weight * weight * _UNIT).cast("long"), F.lit(0))
 
-    weights = stored(centroids.groupBy("word", "parts").pivot("cluster_id", ids).agg(F.first("weight")), "weights")
+    weights = stored(centroids, "weights")
     lengths, words = (lambda r: (r[:-1], r[-1]))(weights.agg(*(F.sum(squared(F.col(str(i)))) for i in ids), F.count(F.lit(1))).first())
     # A word and its weights take about 64 bytes and 8 for each centroid.
     if words * (64 + 8 * len(ids)) <= BROADCAST_BYTE_LIMIT:
@@ -66,23 +75,22 @@ def cluster_texts(counts: DataFrame, starts: int = 10, iterations: int = 10, fil
     number, and centroids become the mean of their files; those without files are dropped.
     Iterations end early once no file moves, which gives the same result.
     """
+    counts = stored(counts, "word-counts")
     shares = stored(word_shares(counts, file), "word-shares")
     largest = counts.groupBy(file).agg(F.sum("cnt").alias("total")).orderBy(F.desc("total"), file).limit(starts).collect()
     if not largest:
         return shares.select(file, F.lit(None).cast("int").alias("cluster_id"), "share").toDF(file, "cluster_id", "distance")
     names = F.array(*(F.lit(r[0]) for r in largest))
     first = shares.withColumn("cluster_id", F.array_position(names, F.col(file)).cast("int")).where("cluster_id > 0")
-    centroids = first.select("cluster_id", "word", "parts", F.col("share").alias("weight"))
     ids = list(range(1, len(largest) + 1))
+    centroids = _weights(first, dict.fromkeys(ids, 1))
     before = None
     for _ in range(iterations):
         assigned = stored(_nearest(shares, centroids, ids, file), "assigned")
         if before is not None and assigned.join(before, [file, "cluster_id"], "left_anti").isEmpty():
             return assigned
-        sizes = {r[0]: r[1] for r in assigned.groupBy("cluster_id").count().collect()}
-        ids = sorted(sizes)
-        members = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("cluster_id"))
-        sums = shares.join(assigned.select(file, "cluster_id"), file).groupBy("cluster_id", "word", "parts").agg(F.sum("share").alias("total"))
-        centroids = sums.select("cluster_id", "word", "parts", (F.col("total") / members).alias("weight"))
+        sizes = dict(sorted((r[0], r[1]) for r in assigned.groupBy("cluster_id").count().collect()))
+        ids = list(sizes)
+        centroids = _weights(shares.join(assigned.select(file, "cluster_id"), file), sizes)
         before = assigned
     return _nearest(shares, centroids, ids, file)

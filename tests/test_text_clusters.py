@@ -33,3 +33,17 @@ def test_split_words_give_the_same_clusters(spark, monkeypatch):
     exact = [r for r in together if r["file_name"].startswith("same")]
     assert len({r["cluster_id"] for r in exact}) == 1 and [r["distance"] for r in exact] == [0.0, 0.0]
     assert cluster_texts(counts.where(F.lit(False))).count() == 0
+
+
+def test_counts_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"f{n % 4}", f"w{n % 9}", n + 1) for n in range(36)]
+    counts = spark.createDataFrame(rows, "file_name string, word string, cnt long")
+    assert cluster_texts(counts.mapInArrow(counted, counts.schema), starts=2, iterations=3).count() == 4
+    assert computed.value == len(rows)
