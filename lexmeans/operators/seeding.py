@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexmeans.operators.clustering import assign_clusters
+from lexmeans.operators.clustering import nearest_of
 
 
 def _reduced(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[int]:
@@ -46,8 +46,7 @@ def sample_seeds(points: DataFrame, k: int, group: str = "dataset", rounds: int
         candidates = {r[0]: [r[1]] for r in first.select(group, "first.features").collect()}
         done = 0
         while True:
-            rows = [(g, i, v) for g, vectors in candidates.items() for i, v in enumerate(vectors)]
-            near = assign_clusters(weighted, spark.createDataFrame(rows, schema), group)
+            near = nearest_of(weighted, {g: dict(enumerate(vectors)) for g, vectors in candidates.items()}, group)
             spread = F.col("weight") * F.col("distance") * F.col("distance")
             left = near.groupBy(group).agg(F.sum(spread).alias("left"))
             # Rounded: sums may differ in their last digits from run to run.

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lexmeans.operators.clustering import run_kmeans
+from lexmeans.operators.clustering import assign_clusters, nearest_of, run_kmeans
 from lexmeans.operators.seeding import sample_seeds
 from lexmeans.plans import points as P
 from tests.conftest import tables_dir
@@ -43,3 +43,11 @@ def test_sampled_seeds_start_nearer_to_the_points_than_hashed_ones(spark):
         errors.append({group: sse for group, _, sse, _ in run.costs})
     points.unpersist()
     assert len(errors[0]) == 3 and all(errors[0][g] < errors[1][g] for g in errors[0])
+
+
+def test_candidates_are_compared_like_centroids(spark):
+    points = spark.createDataFrame([("ab"[n % 2], [float(n % 7), float(n % 5)]) for n in range(200)], "dataset string, features array<double>")
+    centroids = {"a": {3: [0.0, 0.0], 1: [2.0, 0.0], 2: [6.0, 4.0]}, "b": {5: [1.0, 1.0]}}
+    rows = [(g, i, v) for g, own in centroids.items() for i, v in own.items()]
+    table = spark.createDataFrame(rows, "dataset string, cluster_id int, centroid array<double>")
+    assert sorted(nearest_of(points, centroids).collect()) == sorted(assign_clusters(points, table).collect())
