@@ -1,8 +1,8 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts words, then runs of three words over the whole corpus.  The counts lie in the shared
-folder as sorted arrays: word hashes, whose positions number the words, and n-grams of those
-numbers.  Workers map the files into memory and look up all n-grams of a batch of texts at once.
+folder as sorted arrays: word hashes, and n-grams of the words' numbers.  Frequent words have low
+numbers, which makes n-grams short when compressed.  Workers map the files into memory and look up all n-grams of a batch of texts at once.
 
 A trigram seen ``c`` times loses a discount that depends on ``c`` (1, 2, or more); what the
 trigrams after two words lose together goes to all words by the pair model, and what its pairs
@@ -10,8 +10,9 @@ lose goes to all words by the single-word model.  A pair counts once for each di
 before it (at the start of a text, where none stands before it, once for each text), and a word
 once for each different word before it.
 
-The parts of the model are cut by the last two words of a trigram, so the most frequent word is
-spread over all of them.  Totals by first words are summed inside a part before they are sent on.
+The parts of the model are cut by pairs of words, so the most frequent word is spread over all of
+them.  A part holds what follows its pairs, with the totals.  How many words stand before a pair is
+summed by the last two words of the trigrams, and kept with the same pair.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.llm.shared_arrays import open_array, pack, save_array, unpack
+from lexmeans.llm.shared_arrays import counts_at, find_keys, open_array, pack, save_array, save_counts, save_keys, unpack
 from lexmeans.llm.word_hashes import hashed_words, mixed
 from lexmeans.session import new_output_dir, stored
 
@@ -37,12 +38,22 @@ LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
 
+class WordFile(NamedTuple):
+    """The words of a range of hashes."""
+
+    first: int  # hash
+    numbers: np.ndarray  # for each magnitude of counts, the number of its first word here
+    hashes: str
+    counts: str
+    places: str  # of each word among those of its magnitude
+
+
 class Model(NamedTuple):
     """Paths and totals; small, whatever the size of the corpus."""
 
-    words: list[tuple[int, int, str, str]]  # first hash, first number, hashes, counts
-    grams: dict[int, tuple[str, ...]]  # part: last two words, their counts, trigrams, their counts
-    contexts: dict[int, tuple[str, ...]]  # part: first two words, totals of what follows them
+    words: list[WordFile]
+    follows: dict[int, list[list[str]]]  # part: pairs, totals of what follows them, trigrams, their counts
+    before: dict[int, list[list[str]]]  # part: counts of the same pairs, other pairs at the end of texts, their counts
     runs: dict[int, str]  # for RUN word numbers: different words before each, totals of the pairs after it
     tokens: int
     size: int
@@ -65,7 +76,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def _count_words(docs: DataFrame, folder: str) -> tuple[list[tuple[int, int, str, str]], int, int]:
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _magnitude(counts: np.ndarray) -> np.ndarray:
+    """0 for the largest counts, one more for each halving."""
+    return 64 - np.frexp(counts.astype(np.float64))[1]
+
+
+def _count_words(docs: DataFrame, folder: str) -> tuple[list[WordFile], int, int]:
     """Files of word hashes and counts, the number of different words, and of all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -85,30 +107,34 @@ def _count_words(docs: DataFrame, folder: str) -> tuple[list[tuple[int, int, str
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in b.columns] for b in batches if b.num_rows))]
         if columns:
-            row = [[int(columns[0][0])], [len(columns[0])], [int(columns[1].sum())], *([save_array(folder, c)] for c in columns)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), ["first", "size", "tokens", "keys", "counts"])
+            magnitude = _magnitude(columns[1])
+            sizes, order = np.bincount(magnitude, minlength=65), np.argsort(magnitude, kind="stable")
+            places = np.empty(len(order), np.uint32)
+            places[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            row = [[int(columns[0][0])], [sizes.tolist()], [int(columns[1].sum())], *([save_array(folder, c)] for c in (*columns, places))]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), ["first", "sizes", "tokens", "keys", "counts", "places"])
 
     counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     files = counted.repartitionByRange("word").sortWithinPartitions("word")
-    rows = sorted(files.mapInArrow(save, "first long, size long, tokens long, keys string, counts string").collect())
-    numbers = np.cumsum([0, *(r["size"] for r in rows)]).tolist()
-    return [(r["first"], n, r["keys"], r["counts"]) for r, n in zip(rows, numbers)], numbers[-1], sum(r["tokens"] for r in rows)
+    rows = sorted(files.mapInArrow(save, "first long, sizes array<long>, tokens long, keys string, counts string, places string").collect())
+    sizes = np.array([r["sizes"] for r in rows], np.int64).reshape(-1, 65)
+    # Words are numbered by magnitude, then by file.
+    ends = np.cumsum(sizes.T).reshape(65, -1).T
+    words = [WordFile(r["first"], n, r["keys"], r["counts"], r["places"]) for r, n in zip(rows, ends - sizes)]
+    return words, int(sizes.sum()), sum(r["tokens"] for r in rows)
 
 
-def word_numbers(words: list[tuple[int, int, str, str]], hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def word_numbers(words: list[WordFile], hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of each word (``size + 1`` if unknown) and its count."""
-    numbers, counts = np.full(len(hashes), size + 1, np.uint64), np.zeros(len(hashes), np.int64)
     wanted, back = np.unique(hashes.view(np.int64), return_inverse=True)
     found, seen = np.full(len(wanted), size + 1, np.uint64), np.zeros(len(wanted), np.int64)
-    edges = np.searchsorted(wanted, [w[0] for w in words]).tolist() + [len(wanted)]
-    for (_, number, keys_at, counts_at), a, b in zip(words, edges, edges[1:]):
-        keys = open_array(keys_at)
-        at = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
-        known = keys[at] == wanted[a:b]
-        found[a:b][known] = (at[known] + number).astype(np.uint64)
-        seen[a:b][known] = open_array(counts_at)[at[known]]
-    numbers[:], counts[:] = found[back], seen[back]
-    return numbers, counts
+    edges = np.searchsorted(wanted, [w.first for w in words]).tolist() + [len(wanted)]
+    for file, a, b in zip(words, edges, edges[1:]):
+        at, known = _found(open_array(file.hashes), wanted[a:b])
+        at = at[known]
+        seen[a:b][known] = counts = open_array(file.counts)[at]
+        found[a:b][known] = file.numbers[_magnitude(counts)] + open_array(file.places)[at]
+    return found[back], seen[back]
 
 
 def _discounts(kinds: np.ndarray) -> tuple[float, ...]:
@@ -136,10 +162,15 @@ def _grams_of(numbers: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
     return before << HALF | numbers, shifted(before)
 
 
-def _keyed(ends: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ``ends``, sorted, and for each trigram its place among them with its first word."""
-    different, place = np.unique(ends, return_inverse=True)
-    return different, place.astype(np.uint64) << HALF | firsts
+def _keyed(pairs: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``pairs``, sorted, and for each trigram its pair's place among them with its other word."""
+    different, place = np.unique(pairs, return_inverse=True)
+    return different, place.astype(np.uint64) << HALF | others
+
+
+def _dense(keys: np.ndarray, size: int) -> np.ndarray:
+    """``keys`` of two halves, the lower a word number, in the same order but without gaps between upper halves."""
+    return (keys >> HALF) * np.uint64(size + 2) + (keys & LOW)
 
 
 def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
@@ -148,7 +179,7 @@ def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
 
 def _by_part(pairs: np.ndarray, parts: int) -> list[np.ndarray]:
     """For each part the places of its ``pairs``, in their order."""
-    part = _part(pairs, parts)
+    part = _part(pairs, parts).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
@@ -191,13 +222,14 @@ def train(docs: DataFrame) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            ends, keys = _keyed(*(np.concatenate(c) for c in zip(*held)))
+            ends, firsts = (np.concatenate(c) for c in zip(*held))
+            pairs, keys = _keyed(firsts << HALF | ends >> HALF, ends & LOW)
             keys, counts = np.unique(keys, return_counts=True)
-            ends = ends[(keys >> HALF).astype(np.int64)]
+            pairs = pairs[(keys >> HALF).astype(np.int64)]
             blocks = []
-            for own in _by_part(ends, parts):
-                end = ends[own]
-                blocks.append(pack(np.diff(end >> HALF, prepend=np.uint64(0)), end & LOW, keys[own] & LOW, counts[own]))
+            for own in _by_part(pairs, parts):
+                pair = pairs[own]
+                blocks.append(pack(np.diff(pair >> HALF, prepend=np.uint64(0)), pair & LOW, keys[own] & LOW, counts[own]))
             return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(blocks, pa.binary())], ["part", "block"])
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -211,58 +243,71 @@ def train(docs: DataFrame) -> Model:
             yield sent(held)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
+        """Saves what follows the pairs of a part, and sends each trigram's last two words to their part."""
         columns = []
         for block in table.column("block").to_pylist():
-            before, last, first, n = unpack(block, 4)
-            columns.append((np.cumsum(before, dtype=np.uint64) << HALF | last, first.astype(np.uint64), n.astype(np.int64)))
-        ends, firsts, counts = (np.concatenate(c) for c in zip(*columns))
-        files, contexts, runs, kinds = [], [], [], [[0] * 5] * 2
-        if len(ends):
-            ends, keys = _keyed(ends, firsts)
+            first, second, last, n = unpack(block, 4)
+            columns.append((np.cumsum(first, dtype=np.uint64) << HALF | second, last.astype(np.uint64), n.astype(np.int64)))
+        pairs, lasts, counts = (np.concatenate(c) for c in zip(*columns))
+        own_part, files, kinds, blocks = key[0].as_py(), None, None, [None] * parts
+        if len(pairs):
+            pairs, keys = _keyed(pairs, lasts)
             keys, counts = _summed(keys, counts)
-            place = (keys >> HALF).astype(np.int64)
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            middle = np.where(ends >> HALF == size, np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
-            files = [save_array(folder, a) for a in (ends, _narrow(middle), keys, _narrow(counts))]
-            kinds = [_kinds(middle), _kinds(counts)]
-            pairs, totals = _totals((keys & LOW) << HALF | ends[place] >> HALF, counts)
-            for own in _by_part(pairs, parts):
-                pair = pairs[own]
-                contexts.append(_packed_totals((np.diff(pair >> HALF, prepend=np.uint64(0)), pair & LOW), totals[own]))
-            before, totals = _totals(ends >> HALF, middle)
-            last, n = np.unique(ends & LOW, return_counts=True)
-            edges = np.arange(0, size + 1 + RUN, RUN, dtype=np.uint64)
-            a, b = np.searchsorted(before, edges), np.searchsorted(last, edges)
-            for i in range(len(edges) - 1):
-                own, others = slice(a[i], a[i + 1]), slice(b[i], b[i + 1])
-                runs.append({"before": _packed_totals((before[own] % RUN,), totals[own]), "last": pack(last[others] % RUN, n[others])})
-        types = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int64())), pa.list_(pa.binary())]
+            place, totals = _totals(keys >> HALF, counts)
+            files = [save_keys(folder, _dense(pairs, size)), save_counts(folder, totals), save_keys(folder, _dense(keys, size)), save_counts(folder, counts)]
+            kinds = _kinds(counts)
+            middle = pairs[(keys >> HALF).astype(np.int64)] & LOW
+            ends, before = _summed(middle << HALF | keys & LOW, np.where(middle == size, counts, 1))
+            for part, own in enumerate(_by_part(ends, parts)):
+                end, n = ends[own], before[own]
+                blocks[part] = pack(np.diff(end >> HALF, prepend=np.uint64(0)), end & LOW, n & 0xFFFFFFFF, n >> 32)
+        rows = range(parts)
+        columns = [
+            pa.array(rows, pa.int64()), pa.array(blocks, pa.binary()),
+            pa.array([files if p == own_part else None for p in rows], pa.list_(pa.list_(pa.string()))),
+            pa.array([kinds if p == own_part else None for p in rows], pa.list_(pa.int64())),
+        ]
+        return pa.table(columns, names=["part", "block", "follows", "trigrams"])
+
+    def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
+        """Saves how many words stand before the pairs of a part, and totals by single words."""
+        columns = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for block in table.column("block").drop_null().to_pylist():
+            middle, last, n, more = unpack(block, 4)
+            columns.append((np.cumsum(middle, dtype=np.uint64) << HALF | last, n.astype(np.int64) + (more.astype(np.int64) << 32)))
+        ends, counts = _summed(*(np.concatenate(c) for c in zip(*columns)))
+        follows, trigrams = (next(iter(table.column(c).drop_null().to_pylist()), None) for c in ("follows", "trigrams"))
+        keys = _dense(ends, size)
+        at, known = find_keys(follows[0], keys) if follows else (np.zeros(len(keys), np.int64), np.zeros(len(keys), bool))
+        shared = np.zeros(len(open_array(follows[0][1])) if follows else 0, np.int64)
+        shared[at[known]] = counts[known]
+        before = [save_counts(folder, shared), save_keys(folder, keys[~known]), save_counts(folder, counts[~known])]
+        runs = []
+        firsts, totals = _totals(ends >> HALF, counts)
+        lasts, n = np.unique(ends & LOW, return_counts=True)
+        edges = np.arange(0, size + 1 + RUN, RUN, dtype=np.uint64)
+        a, b = np.searchsorted(firsts, edges), np.searchsorted(lasts, edges)
+        for i in range(len(edges) - 1):
+            own, others = slice(a[i], a[i + 1]), slice(b[i], b[i + 1])
+            runs.append({"before": _packed_totals((firsts[own] % RUN,), totals[own]), "last": pack(lasts[others] % RUN, n[others])})
+        types = [pa.int64(), *[pa.list_(pa.list_(pa.string()))] * 2, pa.list_(pa.list_(pa.int64()))]
         types.append(pa.list_(pa.struct([("before", pa.binary()), ("last", pa.binary())])))
-        row = [key[0].as_py(), files, [*kinds, [len(ends)]], contexts, runs]
-        return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["part", "files", "kinds", "contexts", "runs"])
+        row = [key[0].as_py(), follows, before, [_kinds(counts), trigrams or [0] * 5, [len(ends)]], runs]
+        return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["part", "follows", "before", "kinds", "runs"])
 
     merged = stored(
         docs.select("text")
         .mapInArrow(count, "part int, block binary")
         .groupBy("part")
+        .applyInArrow(merge, "part long, block binary, follows array<array<string>>, trigrams array<long>")
+        .groupBy("part")
         .applyInArrow(
-            merge,
-            "part long, files array<string>, kinds array<array<long>>, contexts array<binary>, runs array<struct<before: binary, last: binary>>",
+            merge_pairs,
+            "part long, follows array<array<string>>, before array<array<string>>, kinds array<array<long>>, runs array<struct<before: binary, last: binary>>",
         ),
         "merged-ngrams",
     )
 
-    def merge_contexts(key: tuple, table: pa.Table) -> pa.Table:
-        pairs, totals = [], []
-        for block in table.column("block").to_pylist():
-            (before, last), own = _unpacked_totals(block, 2)
-            pairs.append(np.cumsum(before).astype(np.uint64) << HALF | last.astype(np.uint64))
-            totals.append(own)
-        different, place = np.unique(np.concatenate(pairs), return_inverse=True)
-        sums = np.zeros((len(different), 4), np.int64)
-        np.add.at(sums, place, np.concatenate(totals))
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "files": [[save_array(folder, different), save_array(folder, _narrow(sums))]]})
-
     def merge_run(key: tuple, table: pa.Table) -> pa.Table:
         sums = np.zeros((RUN, 5), np.int64)
         for block in table.column("block").to_pylist():
@@ -272,8 +317,7 @@ def train(docs: DataFrame) -> Model:
             sums[last, 0] += n
         return pa.table({"run": pa.array([key[0].as_py()], pa.int64()), "file": [save_array(folder, _narrow(sums))], "kinds": [_kinds(sums[:, 0])]})
 
-    grams = [r for r in merged.select("part", "files", "kinds").collect() if r["files"]]
-    contexts = merged.select(F.posexplode("contexts").alias("part", "block")).groupBy("part").applyInArrow(merge_contexts, "part long, files array<string>")
+    grams = merged.drop("runs").collect()
     runs = merged.select(F.posexplode("runs").alias("run", "block")).groupBy("run").applyInArrow(merge_run, "run long, file string, kinds array<long>").collect()
     words_seen, pairs_seen, trigrams_seen = (
         np.sum(k, axis=0) for k in ([r["kinds"] for r in runs], [r["kinds"][0] for r in grams], [r["kinds"][1] for r in grams])
@@ -281,24 +325,20 @@ def train(docs: DataFrame) -> Model:
     discounts = tuple(_discounts(k[:4]) for k in (words_seen, pairs_seen, trigrams_seen))
     kinds = sum(r["kinds"][2][0] for r in grams)
     return Model(
-        words, {r["part"]: tuple(r["files"]) for r in grams}, {r["part"]: tuple(r["files"]) for r in contexts.collect()},
+        words, {r["part"]: r["follows"] for r in grams if r["follows"]}, {r["part"]: r["before"] for r in grams},
         {r["run"]: r["file"] for r in runs}, tokens, size, discounts, kinds, parts,
         float(np.dot(discounts[0][1:], words_seen[[0, 1, 4]]) / kinds),
-    )
-
-
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    )
 
 
 def _by_word(model: Model, numbers: np.ndarray) -> np.ndarray:
     out = np.zeros((len(numbers), 5), np.int64)
-    run = numbers.astype(np.int64) // RUN
-    for r in np.unique(run):
+    run, place = np.divmod(numbers.astype(np.int64), RUN)
+    order = np.argsort(run.astype(np.min_scalar_type(int(run.max(initial=0)))), kind="stable")
+    different, starts = np.unique(run[order], return_index=True)
+    for r, own in zip(different.tolist(), np.split(order, starts[1:])):
         if r in model.runs:
-            out[run == r] = open_array(model.runs[r])[numbers[run == r].astype(np.int64) % RUN]
+            out[own] = np.asarray(open_array(model.runs[r]))[place[own]]
     return out
 
 
@@ -311,23 +351,29 @@ def _interpolated(counts: np.ndarray, totals: np.ndarray, discounts: tuple[float
 
 def _probabilities(model: Model, ends: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The probability of the last word of each trigram after its first two."""
-    pair_counts, counts = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
-    for part, own in enumerate(_by_part(ends, model.parts)):
-        if len(own) and part in model.grams:
-            pairs, middle, keys, seen = map(open_array, model.grams[part])
-            at, known = _found(pairs, ends[own])
-            own, at = own[known], at[known]
-            pair_counts[own] = middle[at]
-            at, known = _found(keys, at.astype(np.uint64) << HALF | firsts[own])
-            counts[own[known]] = seen[at[known]]
-    before = firsts << HALF | ends >> HALF
-    totals = np.zeros((len(ends), 4), np.int64)
-    for part, own in enumerate(_by_part(before, model.parts)):
-        if len(own) and part in model.contexts:
-            pairs, sums = map(open_array, model.contexts[part])
-            if len(pairs):
-                at, known = _found(pairs, before[own])
-                totals[own[known]] = sums[at[known]]
+    pairs, place = np.unique(np.concatenate([firsts << HALF | ends >> HALF, ends]), return_inverse=True)
+    pair_counts, totals = np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64)
+    counts = np.zeros(len(ends), np.int64)
+    first_pair = place[: len(ends)]
+    trigrams = _by_part(pairs[first_pair], model.parts)
+    at = np.zeros(len(pairs), np.int64)
+    for part, own in enumerate(_by_part(pairs, model.parts)):
+        keys, known = _dense(pairs[own], model.size), np.zeros(len(own), bool)
+        shared, others, other_counts = model.before.get(part, (None, None, None))
+        if part in model.follows:
+            known_pairs, sums, known_trigrams, seen = model.follows[part]
+            places, known = find_keys(known_pairs, keys)
+            at[own] = np.where(known, places, -1)
+            places = places[known]
+            totals[own[known]] = counts_at(sums, (places[:, None] * 4 + np.arange(4)).ravel()).reshape(-1, 4)
+            pair_counts[own[known]] = counts_at(shared, places)
+            wanted = trigrams[part][at[first_pair[trigrams[part]]] >= 0]
+            places, found = find_keys(known_trigrams, _dense(at[first_pair[wanted]].astype(np.uint64) << HALF | ends[wanted] & LOW, model.size))
+            counts[wanted[found]] = counts_at(seen, places[found])
+        if others:
+            places, found = find_keys(others, keys[~known])
+            pair_counts[own[~known][found]] = counts_at(other_counts, places[found])
+    pair_counts, totals = pair_counts[place[len(ends) :]], totals[first_pair]
     follows = _by_word(model, ends & LOW)[:, 0]
     words, pairs, trigrams = model.discounts
     single = (follows - np.array(words)[np.minimum(follows, 3)]) / max(model.kinds, 1) + model.word_rest / (model.size + 1)

@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from lexmeans.llm import ngram_model
+from lexmeans.llm.shared_arrays import counts_at, find_keys, save_counts, save_keys
 
 ODD_TEXTS = [None, "", " \n", "one", "one", "ONE two", "x" * 30_000, "a\x85b c,d's 12", "Σίγμας İx"]
 START, END = "<start>", "<end>"
@@ -83,3 +85,25 @@ def test_a_model_of_no_texts_scores_any_text(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = ngram_model.score_texts(rows, ngram_model.train(rows.limit(0))).collect()
     assert len(found) == len(texts) and all(r.n_known == 0 and r.score <= 0 for r in found)
+
+
+def test_files_take_few_bytes_for_each_trigram(spark):
+    pick = np.random.default_rng(5)
+    texts = [(" ".join(map(str, pick.integers(0, 2000, 1000))),) for _ in range(300)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.glob("ngram-model-*"))
+    ngram_model.train(spark.createDataFrame(texts, "text string"))
+    (model,) = set(folder.glob("ngram-model-*")) - earlier
+    assert 300_000 < sum(f.stat().st_size for f in model.glob("*.npy")) < 20 * 300_000
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1000, 50_000])
+def test_short_keys_and_counts_are_found_again(tmp_path, size):
+    pick = np.random.default_rng(size)
+    keys = np.unique(pick.integers(0, 1 << 35, size, dtype=np.uint64))
+    wanted = np.concatenate([keys, keys + np.uint64(1), pick.integers(0, 1 << 36, 1000, dtype=np.uint64)])
+    at, known = find_keys(save_keys(str(tmp_path), keys), wanted)
+    assert (known == np.isin(wanted, keys)).all() and (keys[at[known]] == wanted[known]).all()
+    counts = pick.integers(0, 300, size)
+    counts[:1] = 1 << 40
+    assert (counts_at(save_counts(str(tmp_path), counts), np.arange(size)) == counts).all()
