@@ -1,9 +1,11 @@
 """The longest passage that each file shares with another file.
 
-Runs of words get names such that equal runs have equal names: first single words, then runs of
-2, 4, 8 and more words, named by the names of their halves.  Only runs that stand in two or more
-files are kept, so each table is smaller than the last.  From the longest such run of each file,
-the search then adds half the length, a quarter and so on, as long as another file still agrees.
+Runs of words get names such that equal runs have equal names.  The search starts with all runs of
+eight words, compared by hash, and keeps those that stand in two or more files: few of them, in
+most corpora.  Runs of 16, 32 and more words are named by the names of their halves.  From the
+longest such run of each file, the search then adds half the length, a quarter and so on, as long
+as another file still agrees.  Files that share no eight words are searched again for runs of four,
+then two, then one, and only their own runs are looked for in the others.
 
 Runs are compared by names, never file by file, so a passage that stands in very many files costs
 one row for each place.
@@ -11,15 +13,78 @@ one row for each place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmeans.operators.phrases import placed_words
+from lexmeans.functions.text import pieces, strip_piece
+from lexmeans.operators.phrases import placed_lines
 from lexmeans.session import stored
 
+# Words in the runs that the search starts with, and in fewer steps those of files without such a run.
+_WIDTHS = (8, 4, 2, 1)
+# Words that a task hashes together; the next few go along, for runs that cross the border.
+_BLOCK = 1 << 16
+_SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+_SHIFT = np.uint64(32)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ (values >> _SHIFT)) * _MIX
+    return values ^ (values >> _SHIFT)
+
+
+def _hashed_blocks(lines: DataFrame) -> DataFrame:
+    """The hashes of neighbouring words in one row: ``file, place`` of the first, ``own`` words and ``hashes``, which run on.
+
+    ``lines`` has ``file, place, hashes``.  A line that crosses a border is cut there.
+    """
+
+    def gather(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        place, hashes = table.column("place")[0].as_py(), table.column("hashes").combine_chunks().flatten()
+        own = min(len(hashes), (table.column("block")[0].as_py() + 1) * _BLOCK - place)
+        return pa.table({"file": table.column("file")[:1], "place": [place], "own": [own], "hashes": pa.array([hashes.to_numpy()], pa.list_(pa.int64()))})
+
+    ahead, place, end = _WIDTHS[0] - 1, F.col("place"), F.col("place") + F.size("hashes")
+    first = F.floor(F.greatest(place - ahead, F.col("file") + 1) / _BLOCK)
+    cut = lines.withColumn("block", F.explode(F.sequence(first, F.floor((end - 1) / _BLOCK))))
+    start = F.greatest(place, F.col("block") * _BLOCK)
+    size = F.least(end, (F.col("block") + 1) * _BLOCK + ahead) - start
+    own = F.slice("hashes", (start - place + 1).cast("int"), size.cast("int"))
+    return cut.select("file", "block", start.alias("place"), own.alias("hashes")).groupBy("file", "block").applyInArrow(
+        gather, "file long, place long, own long, hashes array<long>"
+    )
+
+
+def _runs(blocks: DataFrame, width: int) -> DataFrame:
+    """All runs of ``width`` words: ``file, place`` and 128 bits of hash as ``hash, more``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                file, place, own = (batch.column(c)[row].as_py() for c in range(3))
+                words = batch.column(3)[row].values.to_numpy().view(np.uint64)
+                columns = []
+                for seed in _SEEDS:
+                    runs, size = _mixed(words + seed), 1
+                    while size < width:
+                        runs = _mixed(runs[:-size] * seed + runs[size:])
+                        size *= 2
+                    columns.append(pa.array(runs[:own].view(np.int64)))
+                count = len(columns[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(count, file)), pa.array(np.arange(place, place + count)), *columns], ["file", "place", "hash", "more"]
+                )
+
+    return blocks.mapInArrow(hashed, "file long, place long, hash long, more long")
+
 
 def _shared(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``runs`` (``length, file, place`` and ``keys``) that stand in several files, with a ``name`` for equal keys."""
@@ -27,21 +92,53 @@ def _shared(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.join(names.where("low < high"), ["length", *keys]).select("length", "file", "place", "name")
 
 
-def _extended(runs: DataFrame, following: DataFrame, by: int) -> DataFrame:
-    """``runs`` made longer by the run of ``by`` words that follows each, where several files agree."""
+def _extended(runs: DataFrame, following: DataFrame, by: int, width: int) -> DataFrame:
+    """``runs`` made ``by`` words longer, where several files agree.
+
+    ``following`` has runs of ``width`` words, at least ``by``: the one that ends where the longer run ends decides.
+    """
     following = following.select("file", F.col("place").alias("end"), F.col("name").alias("next"))
-    longer = runs.withColumn("end", F.col("place") + F.col("length")).join(following, ["file", "end"])
+    longer = runs.withColumn("end", F.col("place") + F.col("length") + (by - width)).join(following, ["file", "end"])
     return _shared(longer.withColumn("length", F.col("length") + by).withColumnRenamed("name", "start"), ["start", "next"])
 
 
-def _sought(runs: DataFrame) -> DataFrame:
-    """The ``runs`` that equal one of the longest runs of some file; ``longest`` marks those of the file itself."""
-    best = runs.groupBy("file").agg(F.max("length").alias("best"))
-    marked = runs.join(best, "file").withColumn("longest", F.col("length") == F.col("best")).drop("best")
+def _sought(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``runs`` that equal one of the longest runs of some of the ``files``; ``longest`` marks those of the file itself."""
+    best = runs.join(files, "file").groupBy("file").agg(F.max("length").alias("best"))
+    marked = runs.join(best, "file", "left").withColumn("longest", F.coalesce(F.col("length") == F.col("best"), F.lit(False))).drop("best")
     wanted = marked.where("longest").select("length", "name").distinct()
     return marked.join(wanted, ["length", "name"])
 
 
+def _longest(blocks: DataFrame, files: DataFrame, width: int) -> DataFrame:
+    """The first of the longest passages of each of the ``files`` that shares ``width`` words: ``file, place, length, files``.
+
+    Below the largest width, no file may share twice as many words.
+    """
+    runs = _runs(blocks, width)
+    if width < _WIDTHS[0]:
+        own = _runs(blocks.join(files, "file").select(blocks.columns), width)
+        runs = runs.join(stored(own.select("hash").distinct(), "sought-runs"), "hash", "left_semi")
+    spread = runs.groupBy("hash").agg(F.min("file").alias("low"), F.max("file").alias("high")).where("low < high")
+    # Stored, so its size is known before the join.
+    kept = runs.join(stored(spread.select("hash"), "shared-hashes"), "hash", "left_semi")
+    kept = stored(kept.withColumn("length", F.lit(width).cast("long")), "kept-runs")
+    levels = [stored(_shared(kept, ["hash", "more"]), "shared-runs")]
+    while width == _WIDTHS[0] and not levels[-1].isEmpty():
+        size = width << (len(levels) - 1)
+        levels.append(stored(_extended(levels[-1], levels[-1], size, size), "shared-runs"))
+    found = stored(_sought(reduce(DataFrame.union, levels), files), "longest-runs")
+    steps = [(width << i, level) for i, level in enumerate(levels[:-2])][::-1]
+    steps += [(by, levels[0]) for by in _WIDTHS if by < width]
+    for by, level in steps:
+        runs = found.drop("longest")
+        longer = _extended(runs.where(F.col("length") > by), level, by, max(by, width))
+        found = stored(_sought(runs.unionByName(longer), files), "longest-runs")
+    counts = found.select("length", "name", "file").distinct().groupBy("length", "name").agg(F.count(F.lit(1)).alias("files"))
+    first = found.where("longest").groupBy("file").agg(F.min(F.struct("place", "length", "name")).alias("first")).select("file", "first.*")
+    return first.join(counts, ["length", "name"]).select("file", "place", "length", "files")
+
+
 def longest_shared_passages(lines: DataFrame) -> DataFrame:
     """One row per file that shares a word with another: ``file_name, words, line_no, passage, files``.
 
@@ -50,23 +147,25 @@ def longest_shared_passages(lines: DataFrame) -> DataFrame:
     ``line_no`` the line of the first word, and ``files`` the number of files with the passage.
     Null texts have no words, and lines without a file name belong to no file.
     """
-    words = stored(placed_words(lines).withColumn("place", F.col("file_start") + F.col("word_no")), "placed-words")
-    single = words.select(F.lit(1).cast("long").alias("length"), F.col("file_start").alias("file"), "place", "word")
-    levels = [stored(_shared(single, ["word"]), "shared-runs")]
-    while not levels[-1].isEmpty():
-        levels.append(stored(_extended(levels[-1], levels[-1], 1 << (len(levels) - 1)), "shared-runs"))
-    found = stored(_sought(reduce(DataFrame.union, levels)), "longest-runs")
-    for step in reversed(range(len(levels) - 2)):
-        runs = found.drop("longest")
-        longer = _extended(runs.where(F.col("length") > 1 << step), levels[step], 1 << step)
-        found = stored(_sought(runs.unionByName(longer)), "longest-runs")
-
-    files = found.select("length", "name", "file").distinct().groupBy("length", "name").agg(F.count(F.lit(1)).alias("files"))
-    first = found.where("longest").groupBy("file").agg(F.min(F.struct("place", "length", "name")).alias("first")).select("file", "first.*")
-    passages = first.join(files, ["length", "name"]).withColumn("at", F.explode(F.expr("sequence(place, place + length - 1)")))
-    texts = passages.join(words.select(F.col("place").alias("at"), "file_name", "line_no", "word"), "at")
+    hashes = F.transform(F.coalesce(pieces("text"), F.array()), lambda piece: F.xxhash64(strip_piece(piece)))
+    hashed = stored(lines.select("line_id", "file_name", "line_no", "text", hashes.alias("hashes")), "hashed-lines")
+    placed = placed_lines(hashed, F.size("hashes").cast("long")).where(F.size("hashes") > 0)
+    place = F.col("file_start") + F.col("offset") + 1
+    placed = stored(placed.select("file_name", "line_no", F.col("file_start").alias("file"), place.alias("place"), "text", "hashes"), "placed-lines")
+    blocks = stored(_hashed_blocks(placed), "hashed-words")
+    files = stored(blocks.select("file").distinct(), "files")
+    found = []
+    for width in _WIDTHS:
+        found.append(stored(_longest(blocks, files, width), "passages"))
+        files = stored(files.join(found[-1], "file", "left_anti"), "files")
+        if files.isEmpty():
+            break
+    passages = stored(reduce(DataFrame.union, found).withColumnRenamed("place", "start"), "passages")
+    inside = placed.join(passages, "file").where(F.expr("place < start + length and place + size(hashes) > start"))
+    words = inside.select("file_name", "line_no", "start", "length", "files", "place", F.posexplode(pieces("text")).alias("at", "piece"))
+    texts = words.withColumn("place", F.col("place") + F.col("at")).where("place between start and start + length - 1").withColumn("word", strip_piece("piece"))
     return (
         texts.groupBy("file_name", F.col("length").alias("words"), "files")
-        .agg(F.min(F.struct("at", "line_no"))["line_no"].alias("line_no"), F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("run"))
+        .agg(F.min(F.struct("place", "line_no"))["line_no"].alias("line_no"), F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("run"))
         .select("file_name", "words", "line_no", F.array_join("run", " ").alias("passage"), "files")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
@@ -33,20 +33,26 @@ def placed_words(lines: DataFrame) -> DataFrame:
     return _placed_in_chunks(lines).drop("chunk")
 
 
-def _placed_in_chunks(lines: DataFrame) -> DataFrame:
-    """:func:`placed_words` with ``chunk``; ``lines`` that are dealt by file and ``chunk`` stay where they are."""
+def placed_lines(lines: DataFrame, size: Column) -> DataFrame:
+    """``lines`` that have a file with words, with ``chunk``, ``file_start`` and ``offset``, the number of words before them in the file.
+
+    See :func:`placed_words`; ``size`` is the number of words in a line.
+    """
     if "chunk" not in lines.columns:
         lines = with_chunk(lines)
-    size = F.size(F.coalesce(pieces("text"), F.array())).cast("long")
     sizes = lines.groupBy("file_name", "chunk").agg(F.sum(size).alias("size"))
     placed = running_totals(sizes.where("size > 0"), [F.col("file_name"), F.col("chunk")], {"before": "size"})
     starts = placed.groupBy("file_name").agg(F.min("before").alias("file_start"))
     offsets = placed.join(starts, "file_name").select("file_name", "chunk", "file_start", (F.col("before") - F.col("file_start")).alias("offset"))
     earlier = Window.partitionBy("file_name", "chunk").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, -1)
     inside = lines.withColumn("inside", F.coalesce(F.sum(size).over(earlier), F.lit(0)))
-    words = inside.join(offsets, ["file_name", "chunk"]).select(
-        "file_name", "chunk", "line_no", "file_start", (F.col("offset") + F.col("inside")).alias("offset"), F.posexplode(pieces("text")).alias("place", "piece")
-    )
+    return inside.join(offsets, ["file_name", "chunk"]).withColumn("offset", F.col("offset") + F.col("inside")).drop("inside")
+
+
+def _placed_in_chunks(lines: DataFrame) -> DataFrame:
+    """:func:`placed_words` with ``chunk``; ``lines`` that are dealt by file and ``chunk`` stay where they are."""
+    placed = placed_lines(lines, F.size(F.coalesce(pieces("text"), F.array())).cast("long"))
+    words = placed.select("file_name", "chunk", "line_no", "file_start", "offset", F.posexplode(pieces("text")).alias("place", "piece"))
     word_no = F.col("offset") + F.col("place") + 1
     return words.select("file_name", "chunk", "line_no", "file_start", word_no.alias("word_no"), strip_piece("piece").alias("word"))
 

@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from lexmeans.operators import passages
 from lexmeans.operators.passages import longest_shared_passages
 from lexmeans.plans import vocabulary
+from lexmeans.session import stored
 from tests.compare import assert_same_rows, duck_records, spark_records
 from tests.conftest import tables_dir
 
@@ -49,3 +51,37 @@ def test_passages_equal_a_search_of_all_runs(spark):
     found = {r.file_name: (r.words, r.line_no, r.passage, r.files) for r in longest_shared_passages(spark.createDataFrame(lines, LINES)).collect()}
     assert found == expected
     assert longest_shared_passages(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_passages_across_the_borders_of_tasks(spark, monkeypatch):
+    """Passages of every length, from files that are hashed a few words at a time."""
+    monkeypatch.setattr(passages, "_BLOCK", 5)
+    lines, expected = [], {}
+    for size in range(1, 36):
+        shared = [f"s{size}n{i}" for i in range(size)]
+        for copy in range(2):
+            name = f"{size}-{copy}"
+            words = [f"b{size}c{copy}n{i}" for i in range(copy * size % 7)] + shared + [f"a{size}c{copy}"]
+            cut = size // 2 + copy
+            lines += [(len(lines), name, 1, " ".join(words[:cut])), (len(lines) + 1, name, 2, " ".join(words[cut:]))]
+            expected[name] = (size, 1 if words.index(shared[0]) < cut else 2, " ".join(shared), 2)
+    found = longest_shared_passages(spark.createDataFrame(lines, LINES)).collect()
+    assert {r.file_name: (r.words, r.line_no, r.passage, r.files) for r in found} == expected
+
+
+def test_few_runs_are_kept_of_files_that_share_little(spark, monkeypatch):
+    """Frequent words stand in all files here, but only one passage of ten words does in two."""
+    kept = []
+
+    def counted(rows, label):
+        kept.append((label, (out := stored(rows, label)).count()))
+        return out
+
+    monkeypatch.setattr(passages, "stored", counted)
+    pick = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(10))
+    texts = [" ".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(2000)) for _ in range(2)]
+    lines = [(i, f"f{i}", 1, f"{text} {passage}") for i, text in enumerate(texts)]
+    found = longest_shared_passages(spark.createDataFrame(lines, LINES)).collect()
+    assert [(r.words, r.passage, r.files) for r in found] == [(10, passage, 2)] * 2
+    assert max(n for label, n in kept if label in ("kept-runs", "shared-runs", "longest-runs")) < 50
