@@ -29,6 +29,9 @@ from lexmeans.session import stored
 _WIDTHS = (8, 4, 2, 1)
 # Words that a task hashes together; the next few go along, for runs that cross the border.
 _BLOCK = 1 << 16
+# Words whose runs a task compares, and hashes that every task may hold (8 bytes each).
+_WORDS_A_PART = 1 << 20
+_FEW_HASHES = 1 << 20
 _SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(32)
@@ -63,29 +66,72 @@ def _hashed_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _run_hashes(blocks: pa.RecordBatch, width: int, seeds: Sequence[np.uint64]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """For each row of ``blocks``, its number and the hashes of its runs of ``width`` words, one array for each seed."""
+    for row in range(blocks.num_rows):
+        own = blocks.column("own")[row].as_py()
+        words = blocks.column("hashes")[row].values.to_numpy().view(np.uint64)
+        columns = []
+        for seed in seeds:
+            runs, size = _mixed(words + seed), 1
+            while size < width:
+                runs = _mixed(runs[:-size] * seed + runs[size:])
+                size *= 2
+            columns.append(runs[:own].view(np.int64))
+        yield row, columns
+
+
 def _runs(blocks: DataFrame, width: int) -> DataFrame:
     """All runs of ``width`` words: ``file, place`` and 128 bits of hash as ``hash, more``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                file, place, own = (batch.column(c)[row].as_py() for c in range(3))
-                words = batch.column(3)[row].values.to_numpy().view(np.uint64)
-                columns = []
-                for seed in _SEEDS:
-                    runs, size = _mixed(words + seed), 1
-                    while size < width:
-                        runs = _mixed(runs[:-size] * seed + runs[size:])
-                        size *= 2
-                    columns.append(pa.array(runs[:own].view(np.int64)))
+            for row, columns in _run_hashes(batch, width, _SEEDS):
+                file, place = (batch.column(c)[row].as_py() for c in ("file", "place"))
                 count = len(columns[0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(count, file)), pa.array(np.arange(place, place + count)), *columns], ["file", "place", "hash", "more"]
+                    [pa.array(np.full(count, file)), pa.array(np.arange(place, place + count)), *map(pa.array, columns)], ["file", "place", "hash", "more"]
                 )
 
     return blocks.mapInArrow(hashed, "file long, place long, hash long, more long")
 
 
+def _different_runs(blocks: DataFrame, width: int) -> DataFrame:
+    """``hash, file`` of all runs of ``width`` words, each once for a block, however often it is repeated there."""
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (hashes,) in _run_hashes(batch, width, _SEEDS[:1]):
+                hashes = np.unique(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), batch.column("file")[row].as_py()))], ["hash", "file"])
+
+    return blocks.mapInArrow(different, "hash long, file long")
+
+
+def _with_hashes(runs: DataFrame, hashes: DataFrame, parts: int) -> DataFrame:
+    """The ``runs`` with one of the ``hashes``, each of which comes once.
+
+    Only hashes are held in memory, all of them if they are few, else those of one part; the runs pass by unsorted.
+    """
+    if hashes.count() <= _FEW_HASHES:
+        return runs.join(F.broadcast(hashes), "hash", "left_semi")
+    return runs.repartition(parts, "hash").join(hashes.repartition(parts, "hash").hint("shuffle_hash"), "hash", "left_semi")
+
+
+def _shared_hashes(blocks: DataFrame, files: DataFrame, width: int, parts: int) -> DataFrame:
+    """Each ``hash`` of a run of ``width`` words that stands in several files, below the largest width also in one of ``files``.
+
+    Nearly all runs differ, so they are dealt first: combining them before the shuffle would only fill memory.
+    """
+    runs = _different_runs(blocks, width)
+    if width == _WIDTHS[0]:
+        runs = runs.repartition(parts, "hash")
+    else:
+        own = _different_runs(blocks.join(files, "file", "left_semi").select(blocks.columns), width)
+        runs = _with_hashes(runs, stored(own.select("hash").repartition(parts, "hash").distinct(), "sought-runs"), parts)
+    return runs.groupBy("hash").agg(F.min("file").alias("low"), F.max("file").alias("high")).where("low < high").select("hash")
+
+
 def _shared(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``runs`` (``length, file, place`` and ``keys``) that stand in several files, with a ``name`` for equal keys."""
     names = runs.groupBy("length", *keys).agg(F.min("place").alias("name"), F.min("file").alias("low"), F.max("file").alias("high"))
@@ -110,18 +156,13 @@ def _sought(runs: DataFrame, files: DataFrame) -> DataFrame:
     return marked.join(wanted, ["length", "name"])
 
 
-def _longest(blocks: DataFrame, files: DataFrame, width: int) -> DataFrame:
+def _longest(blocks: DataFrame, files: DataFrame, width: int, parts: int) -> DataFrame:
     """The first of the longest passages of each of the ``files`` that shares ``width`` words: ``file, place, length, files``.
 
     Below the largest width, no file may share twice as many words.
     """
-    runs = _runs(blocks, width)
-    if width < _WIDTHS[0]:
-        own = _runs(blocks.join(files, "file").select(blocks.columns), width)
-        runs = runs.join(stored(own.select("hash").distinct(), "sought-runs"), "hash", "left_semi")
-    spread = runs.groupBy("hash").agg(F.min("file").alias("low"), F.max("file").alias("high")).where("low < high")
-    # Stored, so its size is known before the join.
-    kept = runs.join(stored(spread.select("hash"), "shared-hashes"), "hash", "left_semi")
+    hashes = stored(_shared_hashes(blocks, files, width, parts), "shared-hashes")
+    kept = _with_hashes(_runs(blocks, width), hashes, parts)
     kept = stored(kept.withColumn("length", F.lit(width).cast("long")), "kept-runs")
     levels = [stored(_shared(kept, ["hash", "more"]), "shared-runs")]
     while width == _WIDTHS[0] and not levels[-1].isEmpty():
@@ -154,9 +195,11 @@ def longest_shared_passages(lines: DataFrame) -> DataFrame:
     placed = stored(placed.select("file_name", "line_no", F.col("file_start").alias("file"), place.alias("place"), "text", "hashes"), "placed-lines")
     blocks = stored(_hashed_blocks(placed), "hashed-words")
     files = stored(blocks.select("file").distinct(), "files")
+    words = blocks.agg(F.sum("own")).first()[0] or 0
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, words // _WORDS_A_PART + 1)
     found = []
     for width in _WIDTHS:
-        found.append(stored(_longest(blocks, files, width), "passages"))
+        found.append(stored(_longest(blocks, files, width, parts), "passages"))
         files = stored(files.join(found[-1], "file", "left_anti"), "files")
         if files.isEmpty():
             break

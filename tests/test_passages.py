@@ -53,9 +53,12 @@ def test_passages_equal_a_search_of_all_runs(spark):
     assert longest_shared_passages(spark.createDataFrame([], LINES)).count() == 0
 
 
-def test_passages_across_the_borders_of_tasks(spark, monkeypatch):
-    """Passages of every length, from files that are hashed a few words at a time."""
+@pytest.mark.parametrize("few", [0, 1 << 20])
+def test_passages_across_the_borders_of_tasks(spark, monkeypatch, few):
+    """Passages of every length, from files that are hashed a few words at a time and compared in many parts."""
     monkeypatch.setattr(passages, "_BLOCK", 5)
+    monkeypatch.setattr(passages, "_WORDS_A_PART", 100)
+    monkeypatch.setattr(passages, "_FEW_HASHES", few)
     lines, expected = [], {}
     for size in range(1, 36):
         shared = [f"s{size}n{i}" for i in range(size)]
@@ -85,3 +88,20 @@ def test_few_runs_are_kept_of_files_that_share_little(spark, monkeypatch):
     found = longest_shared_passages(spark.createDataFrame(lines, LINES)).collect()
     assert [(r.words, r.passage, r.files) for r in found] == [(10, passage, 2)] * 2
     assert max(n for label, n in kept if label in ("kept-runs", "shared-runs", "longest-runs")) < 50
+
+
+def test_runs_are_dealt_before_they_are_compared(spark, monkeypatch):
+    """No task gathers the different runs of all that it reads."""
+    plans = []
+
+    def noted(rows, label):
+        if label == "shared-hashes":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows, label)
+
+    monkeypatch.setattr(passages, "stored", noted)
+    lines = [(i, f"f{i}", 1, "a b c d e f g h i") for i in range(2)]
+    assert longest_shared_passages(spark.createDataFrame(lines, LINES)).count() == 2
+    (plan,) = plans
+    compared, dealt = plan.split("Exchange hashpartitioning(hash")
+    assert "HashAggregate" in compared and "HashAggregate" not in dealt
