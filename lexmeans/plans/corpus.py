file_keywords: split the corpus once and deal its words once

Symptom: over 0.05 GB of corpus lines the job wrote 377 MB of shuffle and read 505 MB.
Evidence: the plan split all texts three times, and moved the words of each file twice for the score: by file and word, then by word.
Fix: words are counted in chunks of neighbouring lines, where they repeat, and dealt by word only; the number of files with a word is counted where its rows already lie, and the counts are stored for the steps that follow.
Effect: at 1 GB of input CPU 1071 -> 677 s, shuffle 4.16 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.60 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 856 -> 470 MB; at 6 GB of input CPU 5798 -> 3172 s, shuffle 30.07 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 6.39 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 1003 -> 906 MB; with hot keys, at 1 GB of input CPU 923 -> 646 s, shuffle 3.75 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.58 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 654 -> 587 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmeans.functions.text import normalize, pieces, strip_piece
 from lexmeans.operators.ranking import sort_counts as sort_vocabulary
 from lexmeans.operators.ranking import top_counts
-from lexmeans.operators.words import count_words, tokenize
+from lexmeans.operators.words import count_words, merge_counts, tokenize
 from lexmeans.session import new_output_dir, stored
 from lexmeans.sources.corpus import corpus_lines, distinct_lines, neighbouring_lines, part_count
 from lexmeans.sources.corpus import read_lines as corpus_as_lines
@@ -90,10 +90,14 @@ def sort_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per file: ``file_name, word, cnt``.
 
-    The aggregation key includes the word, so one very large file spreads over all
-    reducers; map-side partial counts shrink it before the shuffle.
+    Words are counted in each chunk of a file before they are shuffled.  They are dealt by
+    word alone, so one very large file spreads over all reducers, and jobs that compare a
+    word's files need no further shuffle.
     """
-    return count_words(_tokens(spark, tables_dir, "file_name"), ["file_name"])
+    lines = corpus_lines(spark, tables_dir)
+    parts = part_count(lines)
+    words = tokenize(neighbouring_lines(lines, parts, "text"), "text", ["file_name", "chunk"])
+    return merge_counts(count_words(words, ["file_name", "chunk"]).repartition(parts, "word"), ["file_name"])
 
 
 def hourly_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

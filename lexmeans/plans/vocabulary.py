@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmeans.functions.text import pieces, strip_piece
@@ -46,10 +46,11 @@ def file_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     The score is TF-IDF: occurrences in the file times ln(files / files with the word).
     Words found in every file are left out.
     """
-    counts = word_count_by_file(spark, tables_dir)
+    files = F.count(F.lit(1)).over(Window.partitionBy("word")).alias("files")
+    # Stored, since the number of files must be known before the first word is scored.
+    counts = stored(word_count_by_file(spark, tables_dir).select("file_name", "word", "cnt", files), "file-words")
     n_files = counts.agg(F.count_distinct("file_name")).scalar()
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).withColumn("n_files", n_files)
-    scored = counts.join(spread.where("files < n_files"), "word").withColumn(
+    scored = counts.withColumn("n_files", n_files).where("files < n_files").withColumn(
         "score", F.round(F.col("cnt") * F.ln(F.col("n_files") / F.col("files")), 6)
     )
     return scored.selectExpr(

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from lexmeans.plans import corpus
 from lexmeans.plans import incremental as I
 from lexmeans.plans import vocabulary as V
 from tests.compare import assert_same_rows, duck_records, spark_records
@@ -25,6 +26,19 @@ def test_job_matches_sql(spark, duck, scale, job, sql, key):
     assert_same_rows(spark_records(job(spark, tables_dir(scale))), duck_records(duck(scale), sql), key)
 
 
+def test_words_of_a_file_are_dealt_once(spark, tmp_path):
+    """Comparing the files of a word needs no shuffle besides those of the lines and the words."""
+    made_up = [(1, "f", 1, "a b a"), (1, "f", 1, "a b a"), (2, "f", 5000, "A"), (3, "g", 1, "b"), (4, "g", None, "c"), (5, None, 1, "b"), (6, "h", 1, None)]
+    lines = spark.createDataFrame(made_up, "line_id long, file_name string, line_no long, text string")
+    lines.write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    counts = corpus.word_count_by_file(spark, str(tmp_path))
+    assert {tuple(r) for r in counts.collect()} == {("f", "a", 3), ("f", "b", 1), ("g", "b", 1), ("g", "c", 1), (None, "b", 1)}
+    plan = counts.groupBy("word").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    found = {(r.file_name, r.rank, r.word, r.cnt) for r in V.file_keywords(spark, str(tmp_path)).collect()}
+    assert found == {("f", 1, "a", 3), ("g", 1, "c", 1)}
+
+
 def test_one_word_is_found_in_the_written_index(spark, tmp_path):
     index = V.word_index(spark, tables_dir("sf0.001"), str(tmp_path / "index"))
     found = V.find_word(spark, str(tmp_path / "index"), "the")
