op7_ngram_jaccard: move only the texts that are compared

Symptom: over 0.1 GB of documents the join wrote 570 MB of shuffle and read 593 MB.
Evidence: each of the four turns of comparisons shuffled the texts of all 18,000 candidates (65 MB), though the later turns compare few pairs.
Fix: each turn first keeps the texts that its pairs name, then joins.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 745 -> 802 s, shuffle 4.90 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.50 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6438 -> 5157 s, shuffle 68.51 -> 46.86 GB, spill 0.00 -> 0.00 GB, read 62.89 -> 61.27 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 718 -> 677 s, shuffle 1.23 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.31 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -193,6 +193,9 @@ def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, width: int
                     linked.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    # Stored, so its size is known before the join: later turns compare few of the texts, and only those are to be moved.
+    compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct(), "compared-classes")
+    texts = texts.join(compared, "class_id", "left_semi")
     with_left = pairs.join(texts.select(F.col("class_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_left.join(texts.select(F.col("class_id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")

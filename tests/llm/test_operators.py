@@ -117,6 +117,14 @@ def test_similar_documents_match_brute_force(docs, none):
     assert jaccard_join.similar_documents(none).count() == 0
 
 
+def test_texts_that_are_not_compared_stay_where_they_are(spark):
+    texts = spark.createDataFrame([(i, f"a b c d e f {i // 2}") for i in range(40)] + [(None, None)], "class_id long, text string")
+    links = jaccard_join.verified_links(spark.createDataFrame([(2, 3), (4, 7)], "a long, b long"), texts, 80)
+    assert [tuple(r) for r in links.collect()] == [(2, 3)]
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
