op7_ngram_jaccard: drop repeated meetings where they lie

Symptom: each of the three later turns shuffled all n-grams that documents share (17 MB over 0.1 GB of documents), only to drop repeated rows.
Evidence: rows repeat when several tasks read copies of a document; a distinct removed them again in every turn.
Fix: the window that finds shared n-grams already sorts equal rows together, so it keeps one of them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 745 -> 802 s, shuffle 4.90 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.50 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6438 -> 5157 s, shuffle 68.51 -> 46.86 GB, spill 0.00 -> 0.00 GB, read 62.89 -> 61.27 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 718 -> 677 s, shuffle 1.23 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.31 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -133,12 +133,12 @@ def prefix_entries(docs: DataFrame, frequency: np.ndarray, percent: int, width:
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
-    """Entries whose n-gram is in another class's prefix too; ``hub`` is the least class there."""
+    """Entries whose n-gram is in another class's prefix too, each once; ``hub`` is the least class there."""
     along = Window.partitionBy("gram").orderBy("class_id")
     least = F.first(F.struct("class_id", "size", "place")).over(along)
     return (
         entries.withColumns({"hub": least, "_next": F.lead("class_id").over(along)})
-        .where("hub.class_id != class_id or _next != class_id")
+        .where("not (_next <=> class_id) and (hub.class_id != class_id or _next is not null)")
         .drop("_next")
     )
 
@@ -215,7 +215,7 @@ def _unconnected_pairs(meetings: DataFrame, components: DataFrame, percent: int,
         .join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id"))
     )
-    placed = stored(placed.distinct(), "placed-meetings")
+    placed = stored(placed, "placed-meetings")
     largest = (
         placed.groupBy("gram", "component")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -125,6 +125,14 @@ def test_texts_that_are_not_compared_stay_where_they_are(spark):
     assert plan.count("Join LeftSemi") == 2
 
 
+def test_repeated_entries_meet_once(spark):
+    """Copies of a document that different tasks read give equal entries."""
+    rows = [(1, 5), (1, 5), (1, 6), (1, 6), (2, 5), (2, 5), (3, 7)]
+    entries = spark.createDataFrame([(*r, 9, 0) for r in rows], "gram long, class_id long, size int, place int")
+    found = jaccard_join._meetings(entries).select("gram", "class_id", "hub.class_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 5, 5), (1, 6, 5)]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
